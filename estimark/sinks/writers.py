@@ -48,6 +48,10 @@ CSV_WRITE_OPTIONS = {
 
 CSV_READ_OPTIONS = {
     "header": "true",
+    # An unquoted empty field is null and a quoted one ("") is empty text:
+    # the reader's null marker must differ from the empty string for that.
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",

@@ -197,14 +197,16 @@ def score_stream(
     )
     lines = evaluated.select("run_id", "file_name", "line_no", "project", "storypoint")
     counted = stream.join(lines, ["run_id", "file_name", "line_no"])
+    error = F.abs(F.col("storypoint") - F.col("y_pred"))
     totals = counted.groupBy("run_id", "project").agg(
         F.count(F.lit(1)).alias("test_size"),
-        F.sum(F.abs(F.col("storypoint") - F.col("y_pred"))).alias("_sum"),
+        F.sum(error).alias("_sum"),
+        F.count(error).alias("_n"),
     )
     target = os.path.join(out_dir, "metrics")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("run_id", "project", "test_size", (F.col("_sum") / F.col("test_size")).alias("mae")).write.mode(
+        batch.select("run_id", "project", "test_size", (F.col("_sum") / F.col("_n")).alias("mae")).write.mode(
             "overwrite"
         ).parquet(target)
 
