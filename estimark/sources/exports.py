@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from estimark.config import EXPORT_COLUMNS, ID_CANDIDATES
 from estimark.functions.text import project_from_filename
-from estimark.operators.guards import fail_if_empty
+from estimark.operators.guards import fail_if_any, fail_if_empty
 from estimark.operators.joins import small_side_join
 
 # Widest export header the raw CSV reader binds.
@@ -75,7 +75,8 @@ def read_export_csvs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
         .option("header", False)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("mode", "FAILFAST")
+        # A row has as many cells as its file's header; the rest read as null.
+        .option("mode", "PERMISSIVE")
         .csv(paths)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
@@ -94,6 +95,8 @@ def read_export_csvs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
         F.filter("_cells", lambda c: c.isNotNull()).alias("header"),
         "modified_at",
     )
+    too_wide = header_rows.filter(F.size("header") >= MAX_EXPORT_COLUMNS).select("file_name")
+    fail_if_any(too_wide, f"export headers wider than {MAX_EXPORT_COLUMNS - 1} columns", F.col("file_name"))
     data = rows.filter(F.col("_pos") != F.col("_first")).join(
         header_rows.select("file_name", "header"), "file_name"
     )
