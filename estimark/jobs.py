@@ -415,7 +415,7 @@ def score_supplied_model(spark: SparkSession, tables_dir: str, run_id: int | Non
     adapter per project over a shared base)."""
     inputs = _inputs(spark, tables_dir)
     cfg = inputs.run_config(_run(inputs, run_id))
-    evaluated = EV.evaluated_lines(inputs, cfg.limit_test_rows)
+    evaluated = EV.evaluated_lines(inputs, cfg.limit_test_rows, with_description=cfg.use_description)
     routed = route_op(evaluated, inputs.model_registry)
     text = eval_text_expr("title", "description", cfg.use_description)
     encoded = encode_op(routed, text, ["file_name", "line_no", "project", "base_model_id", "adapter_id"], cfg.max_len)

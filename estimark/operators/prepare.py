@@ -14,7 +14,8 @@ from estimark.functions.text import (
 )
 from estimark.operators.joins import small_side_join
 from estimark.operators.ranking import first_n_per_group
-from estimark.sources.exports import id_column_of, scan_issue_files
+from estimark.operators.guards import ValidationError
+from estimark.sources.exports import id_column_of
 
 
 def file_id_columns(issue_files: DataFrame) -> DataFrame:
@@ -27,30 +28,46 @@ def file_id_columns(issue_files: DataFrame) -> DataFrame:
     )
 
 
-def issue_lines(issue_files: DataFrame, tracker_issues: DataFrame) -> DataFrame:
+def issue_lines(issue_files: DataFrame, tracker_issues: DataFrame, file_count: int | None = None) -> DataFrame:
     """Every export line bound by its header, with project and issue id.
 
-    Columns: file_name, line_no, project, id_column, issue_id, the raw cells
-    (title, description, storypoint, split_mark) and has_description.
-    The id is taken from the file's id column only; columns are never
-    combined per row.
+    Columns: file_name, line_no, project, id_column, issue_id, the cells
+    title, description, storypoint and split_mark (null when the file's
+    header lacks them) and has_description. The id is taken from the file's
+    id column only; columns are never combined per row.
+
+    The file table (one row per export file) is joined once, by broadcast
+    after a size check; ``file_count`` skips the count when it is known.
+    Fails when there is no file.
     """
-    scanned = scan_issue_files(issue_files, tracker_issues)
-    files = file_id_columns(issue_files)
-    lines = small_side_join(scanned, files, on="file_name")
+    n_files = issue_files.count() if file_count is None else file_count
+    if n_files == 0:
+        raise ValidationError("no issue export file found")
+    files = issue_files.select(
+        "file_name",
+        "header",
+        project_from_filename("file_name").alias("project"),
+        id_column_of("header").alias("id_column"),
+        F.array_contains("header", "description").alias("has_description"),
+    )
+    joined = small_side_join(tracker_issues, files, on="file_name", known_rows=n_files)
+
+    def cell(name: str):
+        return F.when(F.array_contains("header", name), F.col(name))
+
     issue_id = F.lit(None).cast("string")
     for cand in reversed(ID_CANDIDATES):
         issue_id = F.when(F.col("id_column") == cand, F.col(cand).cast("string")).otherwise(issue_id)
-    return lines.select(
+    return joined.select(
         "file_name",
         "line_no",
         "project",
         "id_column",
         issue_id.alias("issue_id"),
-        "title",
-        "description",
-        "storypoint",
-        "split_mark",
+        cell("title").alias("title"),
+        cell("description").alias("description"),
+        cell("storypoint").cast("double").alias("storypoint"),
+        cell("split_mark").alias("split_mark"),
         "has_description",
     )
 

@@ -89,7 +89,7 @@ def validate_issue_files(
     no_model = files.join(registered, "project", "left_anti").select(
         "file_name", "project", F.lit("no_model").alias("check"), F.lit(None).cast("string").alias("detail")
     )
-    evaluated = head_per_project(lines, limit_test_rows)
+    evaluated = head_per_project(lines.select("file_name", "line_no", "project", "storypoint", "split_mark"), limit_test_rows)
     missing_label = evaluated.filter(F.col("storypoint").isNull() | F.isnan("storypoint")).select(
         "file_name",
         "project",

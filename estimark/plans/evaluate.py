@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estimark.config import PREDICTION_COLUMNS, EvalConfig
+from estimark.config import DEFAULT_SCALE, PREDICTION_COLUMNS, EvalConfig
 from estimark.operators.evidence import (
     attach_scores,
     prediction_evidence,
@@ -63,14 +63,27 @@ def evaluated_bound(inputs: Inputs, limit: int | None) -> int | None:
     return None if limit is None else limit * inputs.file_count()
 
 
-def evaluated_lines(inputs: Inputs, limit: int | None) -> DataFrame:
+# Columns of an evaluated line that evidence needs; the description (the
+# widest column) is only carried when the model reads it.
+EVALUATED_COLUMNS = ("file_name", "line_no", "project", "issue_id", "title", "storypoint", "split_mark")
+
+
+def evaluated_lines(inputs: Inputs, limit: int | None, with_description: bool = False) -> DataFrame:
     """Each project's first ``limit`` test lines (coerced), with their rank."""
-    return head_per_project(inputs.coerced, limit)
+    cols = [*EVALUATED_COLUMNS, "description"] if with_description else list(EVALUATED_COLUMNS)
+    return head_per_project(inputs.coerced.select(*cols), limit)
+
+
+def _small_evaluated(inputs: Inputs, evaluated: DataFrame, limit: int | None) -> DataFrame:
+    """Materialise bounded evaluated lines once, since both the score filter
+    and the outer side of the score join read them."""
+    bound = evaluated_bound(inputs, limit)
+    return checkpointed(evaluated) if bound is not None and bound <= DEFAULT_SCALE.broadcast_max_rows else evaluated
 
 
 def scored_lines(inputs: Inputs, run_id: int, cfg: EvalConfig, check_routes: bool = False) -> DataFrame:
     """Evaluated lines of a run, routed to their model, with the run's score."""
-    evaluated = evaluated_lines(inputs, cfg.limit_test_rows)
+    evaluated = _small_evaluated(inputs, evaluated_lines(inputs, cfg.limit_test_rows), cfg.limit_test_rows)
     routed = route_project_model(evaluated, inputs.model_registry, check=check_routes)
     return attach_scores(routed, run_scores(inputs.model_scores, run_id), evaluated_bound(inputs, cfg.limit_test_rows))
 
@@ -78,7 +91,7 @@ def scored_lines(inputs: Inputs, run_id: int, cfg: EvalConfig, check_routes: boo
 def evidence_for_run(inputs: Inputs, run_id: int) -> DataFrame:
     """Row evidence of one run (no validation beyond the row-level checks)."""
     cfg = inputs.run_config(run_id)
-    evaluated = evaluated_lines(inputs, cfg.limit_test_rows)
+    evaluated = _small_evaluated(inputs, evaluated_lines(inputs, cfg.limit_test_rows), cfg.limit_test_rows)
     scored = attach_scores(
         evaluated, run_scores(inputs.model_scores, run_id), evaluated_bound(inputs, cfg.limit_test_rows)
     )
@@ -217,7 +230,7 @@ def evaluated_lines_all_runs(inputs: Inputs, configs: dict[int, EvalConfig] | No
     if not configs:
         raise ValidationError("no recorded run")
     limits = [c.limit_test_rows for c in configs.values()]
-    test = filter_test_split(inputs.coerced)
+    test = filter_test_split(inputs.coerced.select(*EVALUATED_COLUMNS))
     if all(n is not None for n in limits) and max(limits) <= PARTIAL_LIMIT_MAX_N:
         ranked = first_n_per_group(test, ["project"], ["line_no", "file_name"], max(limits))
     else:

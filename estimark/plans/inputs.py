@@ -30,6 +30,7 @@ class Inputs:
     model_scores: DataFrame | None = None
     estimate_requests: DataFrame | None = None
     story_samples: DataFrame | None = None
+    _file_count: int | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Inputs":
@@ -48,7 +49,7 @@ class Inputs:
     @cached_property
     def lines(self) -> DataFrame:
         """Every export line bound by header, with project and issue id."""
-        return issue_lines(self.issue_files, self.tracker_issues)
+        return issue_lines(self.issue_files, self.tracker_issues, self.file_count())
 
     @cached_property
     def coerced(self) -> DataFrame:
@@ -56,7 +57,10 @@ class Inputs:
         return coerce_issue_fields(self.lines)
 
     def file_count(self) -> int:
-        return self.issue_files.count()
+        """Number of export files (one small count, kept for the job)."""
+        if self._file_count is None:
+            self._file_count = self.issue_files.count()
+        return self._file_count
 
     def run_config(self, run_id: int) -> EvalConfig:
         """Settings of one recorded run (one row of the small runs table)."""
