@@ -33,10 +33,11 @@ def fail_if_any(offences: DataFrame, what: str, describe: Column | None = None)
     """
     text = describe if describe is not None else F.to_json(F.struct(*offences.columns))
     named = offences.select(text.alias("_o"))
-    head = [r["_o"] for r in named.orderBy("_o").limit(MESSAGE_OFFENDERS).collect()]
+    head = [r["_o"] for r in named.orderBy("_o").limit(MESSAGE_OFFENDERS + 1).collect()]
     if not head:
         return
-    total = named.count()
+    total = len(head) if len(head) <= MESSAGE_OFFENDERS else named.count()
+    head = head[:MESSAGE_OFFENDERS]
     more = "" if total <= len(head) else f" (and {total - len(head)} more)"
     raise ValidationError(f"{what}: {total} offence(s): " + "; ".join(head) + more)
 

@@ -115,27 +115,34 @@ def fit_project_models(coerced: DataFrame, cfg: ModelConfig = ModelConfig()) ->
     return weights_from_statistics(token_statistics(coerced, cfg).persist(), cfg.shrinkage)
 
 
-def score_ids(rows: DataFrame, weights: DataFrame, key_cols: list[str], vocab_size: int) -> DataFrame:
+def score_ids(
+    rows: DataFrame, weights: DataFrame, key_cols: list[str], vocab_size: int, weight_keys: list[str] | None = None
+) -> DataFrame:
     """Predict every row of ``rows`` (key columns, ``project``, ``ids``).
 
-    Returns ``key_cols + [project, y_pred]``. Tokens are exploded and looked
-    up with joins: ``base`` (at most ``vocab_size`` rows) is broadcast; the
-    per-project ``delta`` table is broadcast only after a size check. Rows of
-    one text sit in one partition, so the per-text mean is folded before the
-    shuffle. A project without a bias gets a null prediction.
+    Returns ``key_cols + weight_keys + [project, y_pred]``. Tokens are
+    exploded and looked up with joins: ``base`` (at most ``vocab_size`` rows
+    per weight key) is broadcast; the per-project ``delta`` table is
+    broadcast only after a size check. Rows of one text sit in one
+    partition, so the per-text mean is folded before the shuffle. A project
+    without a bias gets a null prediction.
+
+    ``weight_keys`` name extra columns that both ``rows`` and ``weights``
+    carry (e.g. a shrinkage value), so several weight sets score in one plan.
     """
-    base = weights.filter(F.col("component") == "base").select("token_id", F.col("value").alias("_base"))
+    wk = list(weight_keys or [])
+    base = weights.filter(F.col("component") == "base").select(*wk, "token_id", F.col("value").alias("_base"))
     delta = weights.filter(F.col("component") == "delta").select(
-        "project", "token_id", F.col("value").alias("_delta")
+        *wk, "project", "token_id", F.col("value").alias("_delta")
     )
-    bias = weights.filter(F.col("component") == "bias").select("project", F.col("value").alias("_bias"))
-    occ = rows.select(*key_cols, "project", F.explode_outer("ids").alias("token_id"))
-    occ = occ.join(F.broadcast(base), "token_id", "left")
-    occ = small_side_join(occ, delta, ["project", "token_id"], how="left")
-    per_text = occ.groupBy(*key_cols, "project").agg(
+    bias = weights.filter(F.col("component") == "bias").select(*wk, "project", F.col("value").alias("_bias"))
+    occ = rows.select(*key_cols, *wk, "project", F.explode_outer("ids").alias("token_id"))
+    occ = occ.join(F.broadcast(base), [*wk, "token_id"], "left")
+    occ = small_side_join(occ, delta, [*wk, "project", "token_id"], how="left")
+    per_text = occ.groupBy(*key_cols, *wk, "project").agg(
         F.sum(F.coalesce("_base", F.lit(0.0)) + F.coalesce("_delta", F.lit(0.0))).alias("_s"),
         F.count("token_id").alias("_k"),
     )
-    scored = small_side_join(per_text, bias, "project", how="left")
+    scored = small_side_join(per_text, bias, [*wk, "project"], how="left")
     mean_weight = F.when(F.col("_k") > 0, F.col("_s") / F.col("_k")).otherwise(F.lit(0.0))
-    return scored.select(*key_cols, "project", (F.col("_bias") + mean_weight).alias("y_pred"))
+    return scored.select(*key_cols, *wk, "project", (F.col("_bias") + mean_weight).alias("y_pred"))

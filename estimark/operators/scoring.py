@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estimark.operators.joins import small_side_join
 from estimark.session import ship_package
 
 PredictFn = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -87,29 +88,38 @@ class WeightTableModel:
         self.adapters = dict(adapters)
         self.vocab_size = vocab_size
 
-    def _read(self, component: str, project: str | None) -> pd.DataFrame:
-        import pyarrow.dataset as ds
+    def _tables(self) -> tuple[np.ndarray, dict[str, float], dict[str, tuple[np.ndarray, np.ndarray]]]:
+        """Base vector, biases and per-project deltas, read once per worker."""
+        key = ("weights", self.weights_path)
+        cached = _WORKER_MODELS.get(key)
+        if cached is None:
+            import pyarrow.dataset as ds
 
-        dataset = ds.dataset(self.weights_path, format="parquet")
-        cond = ds.field("component") == component
-        if project is not None:
-            cond = cond & (ds.field("project") == project)
-        return dataset.to_table(filter=cond, columns=["token_id", "value"]).to_pandas()
+            table = ds.dataset(self.weights_path, format="parquet").to_table(
+                columns=["component", "project", "token_id", "value"]
+            ).to_pandas()
+            base = np.zeros(self.vocab_size + 1)
+            b = table[table["component"] == "base"]
+            base[b["token_id"].to_numpy(dtype=np.int64)] = b["value"].to_numpy()
+            biases = {
+                p: float(v) for p, v in table.loc[table["component"] == "bias", ["project", "value"]].itertuples(index=False)
+            }
+            d = table[table["component"] == "delta"]
+            deltas = {
+                p: (g["token_id"].to_numpy(dtype=np.int64), g["value"].to_numpy()) for p, g in d.groupby("project")
+            }
+            cached = (base, biases, deltas)
+            _WORKER_MODELS[key] = cached
+        return cached
 
     def make_predict_fn(self, base_model_id: str, adapter_id: str) -> PredictFn:
-        base_key = ("base", self.weights_path)
-        base = _WORKER_MODELS.get(base_key)
-        if base is None:
-            table = self._read("base", None)
-            base = np.zeros(self.vocab_size + 1)
-            base[table["token_id"].to_numpy()] = table["value"].to_numpy()
-            _WORKER_MODELS[base_key] = base
+        base, biases, deltas = self._tables()
         project = self.adapters[adapter_id]
-        bias_rows = self._read("bias", project)
-        bias = float(bias_rows["value"].iloc[0]) if len(bias_rows) else float("nan")
-        delta_rows = self._read("delta", project)
+        bias = biases.get(project, float("nan"))
         weight = base.copy()
-        weight[delta_rows["token_id"].to_numpy()] += delta_rows["value"].to_numpy()
+        if project in deltas:
+            ids, values = deltas[project]
+            weight[ids] += values
         weight[0] = 0.0
 
         def predict(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
@@ -132,7 +142,7 @@ def with_model(df: DataFrame, model_registry: DataFrame, project: str | None = N
     ``project`` as constants."""
     reg = model_registry.select("project", "base_model_id", "adapter_id")
     if project is None:
-        return df.join(F.broadcast(reg), "project", "left")
+        return small_side_join(df, reg, "project", how="left")
     rows = reg.filter(F.col("project") == project).limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"project {project}: expected one registered model, found {len(rows)}")

@@ -128,23 +128,26 @@ def tune_shrinkage_on_validation(
     """Validation MAE of the default model for each shrinkage value.
 
     The training statistics do not depend on the shrinkage, so they are
-    computed once; each grid value only re-derives the small weight tables.
-    Validation lines are tokenised once. Test lines are never read.
+    computed once; the small weight tables of every grid value are derived
+    from them and all grid values score the validation lines in one plan.
+    Test lines are never read.
     """
     stats = checkpointed(token_statistics(inputs.coerced, cfg))
-    valid = inputs.coerced.filter(is_validation_mark("split_mark") & is_usable_label("storypoint"))
-    rows = checkpointed(with_token_ids(valid, cfg).select(*LINE_KEYS, "project", "storypoint", "ids"))
-    results = None
+    weights = None
     for lam in grid:
-        weights = weights_from_statistics(stats, lam)
-        preds = score_ids(rows.select(*LINE_KEYS, "project", "ids"), weights, LINE_KEYS, cfg.vocab_size)
-        err = (
-            rows.join(preds.select(*LINE_KEYS, "y_pred"), LINE_KEYS)
-            .filter(F.col("y_pred").isNotNull())
-            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("storypoint") - F.col("y_pred"))).alias("mae"))
-            .select(F.lit(float(lam)).alias("lambda"), "n", "mae")
-        )
-        results = err if results is None else results.unionByName(err)
+        w = weights_from_statistics(stats, lam).withColumn("lambda", F.lit(float(lam)))
+        weights = w if weights is None else weights.unionByName(w)
+    weights = checkpointed(weights)
+    valid = inputs.coerced.filter(is_validation_mark("split_mark") & is_usable_label("storypoint"))
+    rows = with_token_ids(valid, cfg).select(*LINE_KEYS, "project", "storypoint", "ids")
+    rows = rows.withColumn("lambda", F.explode(F.array(*[F.lit(float(lam)) for lam in grid])))
+    preds = score_ids(rows.select(*LINE_KEYS, "lambda", "project", "ids"), weights, LINE_KEYS, cfg.vocab_size, ["lambda"])
+    results = (
+        rows.join(preds.select(*LINE_KEYS, "lambda", "y_pred"), [*LINE_KEYS, "lambda"])
+        .filter(F.col("y_pred").isNotNull())
+        .groupBy("lambda")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("storypoint") - F.col("y_pred"))).alias("mae"))
+    )
     # One row per grid value: ordering them all in one window is trivial.
     order = Window.orderBy(F.col("mae").asc_nulls_last(), F.col("lambda"))
     return results.withColumn("chosen", F.row_number().over(order) == 1).orderBy("lambda")
