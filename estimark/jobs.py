@@ -31,6 +31,7 @@ from estimark.operators.prepare import head_per_project as head_op
 from estimark.operators.ranking import first_n_per_group
 from estimark.operators.scoring import WeightTableModel, adapters_of, score_batches, with_model
 from estimark.operators.suggest import suggest_estimates as suggest_op
+from estimark.operators.suggest import suggestion_calibration as calibration_op
 from estimark.operators.suggest import suggestion_error_metrics as suggestion_metrics_op
 from estimark.operators.validation import check_required_columns as check_columns_op
 from estimark.operators.validation import duplicate_projects
@@ -274,6 +275,11 @@ def suggestion_error_metrics(spark: SparkSession, tables_dir: str, run_id: int |
     return suggestion_metrics_op(_evidence(spark, tables_dir, run_id))
 
 
+def suggestion_calibration(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Per project and shown suggestion: issues, mean true points and MAE."""
+    return calibration_op(_evidence(spark, tables_dir, run_id))
+
+
 def worst_predictions_per_project(
     spark: SparkSession, tables_dir: str, run_id: int | None = None, k: int = 10
 ) -> DataFrame:
@@ -301,8 +307,14 @@ def write_predictions(
 ) -> DataFrame:
     """Write a run's evidence as one CSV per project; returns the files read back."""
     out = out_dir or new_output_dir(spark, "write_predictions")
-    write_predictions_op(_evidence(spark, tables_dir, run_id), out)
-    return read_predictions(spark, out).select("issue_id", "project", "title", "y_true", "y_pred", "abs_error")
+    evidence = _evidence(spark, tables_dir, run_id)
+    write_predictions_op(evidence, out)
+    written = evidence.select(F.col("project").alias("for_project")).distinct()
+    return (
+        read_predictions(spark, out)
+        .join(written, "for_project", "left_semi")
+        .select("issue_id", "project", "title", "y_true", "y_pred", "abs_error")
+    )
 
 
 def write_project_metrics(

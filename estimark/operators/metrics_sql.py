@@ -58,6 +58,12 @@ SELECT project, count(*) AS test_size, avg(abs_error) AS mae_raw, avg(abs(y_true
        avg(CASE WHEN final = y_true THEN 1.0 ELSE 0.0 END) AS exact_share
 FROM shown GROUP BY project ORDER BY project"""
 
+SUGGESTION_CALIBRATION_SQL = f"""WITH {EVIDENCE_CTE},
+shown AS (SELECT *, {SUGGESTED_SQL_EXPR} AS suggested FROM evidence)
+SELECT project, suggested, count(*) AS n, avg(y_true) AS mean_true, avg(suggested - y_true) AS mean_error,
+       avg(abs(suggested - y_true)) AS mae
+FROM shown GROUP BY project, suggested ORDER BY project, suggested"""
+
 WORST_PREDICTIONS_PER_PROJECT_SQL = f"""WITH {EVIDENCE_CTE},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY project ORDER BY abs_error DESC, row_ord) AS rnk FROM evidence)
 SELECT project, rnk::INTEGER AS rank, row_ord, issue_id, title, y_true, y_pred, abs_error

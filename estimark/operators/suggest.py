@@ -42,3 +42,21 @@ def suggestion_error_metrics(evidence: DataFrame) -> DataFrame:
         )
         .orderBy("project")
     )
+
+
+def suggestion_calibration(evidence: DataFrame) -> DataFrame:
+    """Per project and shown suggestion (clamped, rounded to half points):
+    ``n`` issues, their ``mean_true`` points, ``mean_error`` (suggestion minus
+    truth, positive when suggestions run high) and ``mae``."""
+    final = round_to_half(clamp_nonnegative("y_pred"))
+    return (
+        evidence.withColumn("suggested", final)
+        .groupBy("project", "suggested")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("y_true").alias("mean_true"),
+            F.avg(F.col("suggested") - F.col("y_true")).alias("mean_error"),
+            F.avg(F.abs(F.col("suggested") - F.col("y_true"))).alias("mae"),
+        )
+        .orderBy("project", "suggested")
+    )

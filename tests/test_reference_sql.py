@@ -37,6 +37,7 @@ CASES = {
     "overall_error_metrics": (jobs.overall_error_metrics, msql.OVERALL_ERROR_METRICS_SQL),
     "error_by_true_points": (jobs.error_by_true_points, msql.ERROR_BY_TRUE_POINTS_SQL),
     "suggestion_error_metrics": (jobs.suggestion_error_metrics, msql.SUGGESTION_ERROR_METRICS_SQL),
+    "suggestion_calibration": (jobs.suggestion_calibration, msql.SUGGESTION_CALIBRATION_SQL),
     "worst_predictions_per_project": (jobs.worst_predictions_per_project, msql.WORST_PREDICTIONS_PER_PROJECT_SQL),
     "clamp_nonnegative": (jobs.clamp_nonnegative, msql.CLAMP_NONNEGATIVE_SQL),
     "round_to_half": (jobs.round_to_half, msql.ROUND_TO_HALF_SQL),
@@ -66,7 +67,7 @@ CASES = {
 STOPS_ON_ODD = {
     "prediction_evidence", "mae_per_project", "rmse_per_project", "accuracy_within", "mdae_per_project",
     "error_metrics_per_project", "overall_error_metrics", "error_by_true_points", "suggestion_error_metrics",
-    "worst_predictions_per_project", "evaluate_supplied_scores", "write_predictions", "write_project_metrics",
+    "worst_predictions_per_project", "suggestion_calibration", "evaluate_supplied_scores", "write_predictions", "write_project_metrics",
     "evaluate_all_runs", "best_run_per_project", "compare_run_maes", "evaluate_default_model",
     "evaluate_mean_label_baseline",
 }
