@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from estimark.operators.guards import require_number
 from estimark.operators.joins import small_side_join
+from estimark.session import checkpointed
 
 # Relative rank accuracy of the approximate percentile sketches: ranks are
 # off by at most n / APPROX_ACCURACY.
@@ -69,59 +70,115 @@ def accuracy_within(evidence: DataFrame, tolerance: float = 1.0) -> DataFrame:
     )
 
 
-def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
+# Largest band of candidate values ranked in one task per group.
+MAX_BAND_ROWS = 2_000_000
+# Rounds of narrowing before the remaining band is ranked as it is.
+MAX_NARROWING_ROUNDS = 6
+# Quantile grid of one narrowing round: each round keeps about 3 / GRID of
+# the band.
+GRID = 1000
+
+
+def exact_median(
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    out_col: str = "median",
+    max_band_rows: int = MAX_BAND_ROWS,
+) -> DataFrame:
     """Exact median of ``value_col`` per group: the middle value for odd n,
     the mean of the two middle values for even n.
 
-    A group's values are never gathered in one task. An approximate
-    percentile sketch (partial aggregate) brackets the middle ranks with
-    values ``lo`` and ``hi``; exact counts confirm that the middle ranks lie
-    in ``[lo, hi]``; only the rows inside that narrow band are ranked. Should
-    a bracket ever miss, that group falls back to ranking all of its rows, so
-    the result is exact in every case.
+    A group's values are never gathered in one task. Each group keeps a band
+    ``[lo, hi]`` known to hold its middle ranks, with ``below`` values under
+    it. While a band has more than ``max_band_rows`` rows, a mergeable
+    percentile sketch over the band proposes a narrower one around the
+    target ranks, and exact counts accept it only if the middle ranks still
+    fall inside. A band of one distinct value answers directly (heavy ties);
+    otherwise the final, small band is ranked. The result is exact.
     """
     keys = list(group_cols) or ["_all"]
-    data = df if group_cols else df.withColumn("_all", F.lit(0))
-    eps = 0.002
-    sketch = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value_col, F.array(F.lit(0.5 - eps), F.lit(0.5 + eps)), APPROX_ACCURACY).alias("_q"),
-    )
-    bounds = sketch.select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")).persist()
-    tagged = small_side_join(data.select(*keys, F.col(value_col).alias("_v")), bounds, keys)
-    counts = tagged.groupBy(*keys, "_n", "_lo", "_hi").agg(
-        F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"),
-        F.sum(((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).cast("long")).alias("_inside"),
-    )
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    ok = (F.col("_below") < k1) & (F.col("_below") + F.col("_inside") >= k2)
-    # Groups whose bracket missed rank all rows: band (-inf, inf), nothing below.
-    plan = counts.select(
+    data = (df if group_cols else df.withColumn("_all", F.lit(0))).select(*keys, F.col(value_col).alias("_v"))
+    state = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
         *keys,
-        F.when(ok, F.col("_lo")).alias("_lo"),
-        F.when(ok, F.col("_hi")).alias("_hi"),
-        (k1 - F.when(ok, F.col("_below")).otherwise(0)).alias("_r1"),
-        (k2 - F.when(ok, F.col("_below")).otherwise(0)).alias("_r2"),
+        F.floor((F.col("_n") + 1) / 2).alias("_k1"),
+        (F.floor(F.col("_n") / 2) + 1).alias("_k2"),
+        F.lit(None).cast("double").alias("_lo"),
+        F.lit(None).cast("double").alias("_hi"),
+        F.lit(0).cast("long").alias("_below"),
     )
-    band = (
-        small_side_join(data.select(*keys, F.col(value_col).alias("_v")), plan, keys)
-        .filter(
-            F.col("_lo").isNull() | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    state = checkpointed(state)
+
+    def in_band(frame: DataFrame) -> DataFrame:
+        return frame.filter(
+            (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
         )
-    )
+
+    for _ in range(MAX_NARROWING_ROUNDS):
+        band = in_band(small_side_join(data, state, keys))
+        sized = band.groupBy(*keys, "_k1", "_k2", "_lo", "_hi", "_below").agg(
+            F.count(F.lit(1)).alias("_m"), F.min("_v").alias("_min"), F.max("_v").alias("_max")
+        )
+        wide = sized.filter((F.col("_m") > max_band_rows) & (F.col("_min") < F.col("_max")))
+        if wide.isEmpty():
+            break
+        # One sketch per wide group over a fixed grid of quantiles; the grid
+        # points around the target ranks become the next band.
+        sketch = (
+            small_side_join(band, wide.select(*keys, "_m"), keys, how="inner")
+            .groupBy(*keys, "_m")
+            .agg(F.percentile_approx("_v", F.array(*[F.lit(g / GRID) for g in range(GRID + 1)]), APPROX_ACCURACY).alias("_grid"))
+        )
+        targets = small_side_join(sketch, state, keys)
+        idx_lo = F.greatest(F.floor((F.col("_k1") - F.col("_below")) / F.col("_m") * GRID) - 1, F.lit(0))
+        idx_hi = F.least(F.ceil((F.col("_k2") - F.col("_below")) / F.col("_m") * GRID) + 1, F.lit(GRID))
+        proposal = targets.select(
+            *keys,
+            F.element_at("_grid", (idx_lo + 1).cast("int")).alias("_nlo"),
+            F.element_at("_grid", (idx_hi + 1).cast("int")).alias("_nhi"),
+        )
+        checked_counts = (
+            small_side_join(band, proposal, keys)
+            .groupBy(*keys, "_nlo", "_nhi")
+            .agg(
+                F.sum((F.col("_v") < F.col("_nlo")).cast("long")).alias("_under"),
+                F.sum(((F.col("_v") >= F.col("_nlo")) & (F.col("_v") <= F.col("_nhi"))).cast("long")).alias("_inside"),
+            )
+        )
+        nxt = small_side_join(state, checked_counts, keys, how="left")
+        accept = (
+            F.col("_nlo").isNotNull()
+            & (F.col("_below") + F.col("_under") < F.col("_k1"))
+            & (F.col("_below") + F.col("_under") + F.col("_inside") >= F.col("_k2"))
+        )
+        state = checkpointed(
+            nxt.select(
+                *keys,
+                "_k1",
+                "_k2",
+                F.when(accept, F.col("_nlo")).otherwise(F.col("_lo")).alias("_lo"),
+                F.when(accept, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
+                F.when(accept, F.col("_below") + F.col("_under")).otherwise(F.col("_below")).alias("_below"),
+            )
+        )
+    band = in_band(small_side_join(data, state, keys))
+    sized = band.groupBy(*keys).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    single = sized.filter(F.col("_min") == F.col("_max")).select(*keys, F.col("_min").alias(out_col))
+    several = small_side_join(band, sized.filter(F.col("_min") < F.col("_max")).select(*keys), keys, how="left_semi")
     w = Window.partitionBy(*keys).orderBy("_v")
-    picked = (
-        band.withColumn("_r", F.row_number().over(w))
-        .filter((F.col("_r") == F.col("_r1")) | (F.col("_r") == F.col("_r2")))
+    r1 = F.col("_k1") - F.col("_below")
+    r2 = F.col("_k2") - F.col("_below")
+    ranked = (
+        several.withColumn("_r", F.row_number().over(w))
+        .filter((F.col("_r") == r1) | (F.col("_r") == r2))
         .groupBy(*keys)
         .agg(
-            (
-                (F.max(F.when(F.col("_r") == F.col("_r1"), F.col("_v"))) + F.max(F.when(F.col("_r") == F.col("_r2"), F.col("_v"))))
-                / 2
-            ).alias(out_col)
+            ((F.max(F.when(F.col("_r") == r1, F.col("_v"))) + F.max(F.when(F.col("_r") == r2, F.col("_v")))) / 2).alias(
+                out_col
+            )
         )
     )
+    picked = single.unionByName(ranked)
     return picked if group_cols else picked.drop("_all")
 
 

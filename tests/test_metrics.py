@@ -97,3 +97,19 @@ def test_block_ranking_equals_window_ranking(spark):
     assert sorted((r.project, r.rank) for r in top.collect()) == sorted(
         (p, k) for p in ("hot", "small") for k in range(1, 6)
     )
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_exact_median_narrowing_rounds(spark, seed):
+    rnd = random.Random(seed)
+    groups = {
+        "hot": [rnd.uniform(0, 1000) for _ in range(20001)],
+        "tied": [3.0] * 5000 + [rnd.uniform(0, 9) for _ in range(101)],
+        "even": [float(rnd.randint(0, 40)) for _ in range(6000)],
+        "small": [1.0, 2.0, 10.0],
+    }
+    ev = evidence(spark, groups)
+    got = M.exact_median(ev, ["project"], "abs_error", "m", max_band_rows=50)
+    assert {r.project: r.m for r in got.collect()} == {p: statistics.median(v) for p, v in groups.items()}
+    pooled = M.exact_median(ev, [], "abs_error", "m", max_band_rows=50).first().m
+    assert pooled == statistics.median([v for vs in groups.values() for v in vs])
