@@ -12,9 +12,10 @@ Exactly-once output:
 * request estimation and score evaluation write each micro-batch with
   ``foreachBatch`` into a place that a replay of the same batch replaces.
 
-De-duplication state (one key per request, line or score) lives in the state
-store in the checkpoint; for very large streams use the RocksDB state store
-provider (``spark.sql.streaming.stateStore.providerClass``).
+De-duplication state (one key per request, line or score) grows with the
+number of distinct keys, so the streams use the RocksDB state store (kept on
+local disk, backed up to the checkpoint) unless the session already names a
+state store provider.
 """
 
 from __future__ import annotations
@@ -53,6 +54,16 @@ def read_stream(spark: SparkSession, path: str, like: DataFrame, max_files_per_t
     return reader.parquet(stream_path(path))
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Choose the RocksDB state store when no provider is configured."""
+    if spark.conf.get(STATE_STORE_CONF, None) is None:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+
+
 def _drain(query) -> None:
     query.awaitTermination()
     err = query.exception()
@@ -78,6 +89,7 @@ def ingest_stream(
     ``out_dir/rejected`` with the reason. A line delivered twice with the
     same file and line number is written once.
     """
+    use_disk_state_store(spark)
     missing = check_required_columns(issue_files).select(
         "file_name", F.concat(F.lit("missing_column:"), "missing_column").alias("reason")
     )
@@ -141,6 +153,7 @@ def request_stream(
     ``out_dir/suggestions``; each micro-batch goes to its own
     ``batch_id=<n>`` folder, which a replay of that batch overwrites.
     """
+    use_disk_state_store(spark)
     like = spark.read.parquet(requests_path)
     stream = read_stream(spark, requests_path, like, max_files_per_trigger).dropDuplicates(["request_id"])
     target = os.path.join(out_dir, "suggestions")
@@ -191,6 +204,7 @@ def score_stream(
     per-project totals are kept as streaming state and the whole metrics
     table is rewritten after every micro-batch.
     """
+    use_disk_state_store(spark)
     like = spark.read.parquet(scores_path)
     stream = read_stream(spark, scores_path, like, max_files_per_trigger).dropDuplicates(
         ["run_id", "file_name", "line_no"]

@@ -194,3 +194,16 @@ def test_raw_csv_exports_bind_by_header(spark, tmp_path):
     assert got[("One.csv", 2)].title == 'say "hi"'
     assert got[("two.csv", 1)].title == "plain" and got[("two.csv", 1)].description == "multi\nline"
     assert got[("two.csv", 1)].split_mark == "test" and got[("two.csv", 1)].issuekey is None
+
+
+def test_legacy_story_sample(spark, tmp_path):
+    from estimark.sources.variants import normalize_issue_variants, read_story_sample
+
+    path = tmp_path / "sample.csv"
+    # Made-up stories; tab-separated with bare double quotes inside fields.
+    path.write_text('title\tuser_story\tpoint\nAdd "quick" filter\tAs a "user" I want\t3\nNA\t\t5\nAdd "quick" filter\tAs a "user" I want\t3\n')
+    rows = normalize_issue_variants(read_story_sample(spark, str(path)), "legacy").collect()
+    assert len(rows) == 3 and len({r.row_ord for r in rows}) == 3
+    assert rows[0].title == 'Add "quick" filter' and rows[0].description == 'As a "user" I want'
+    assert rows[1].title is None and rows[1].storypoint == 5.0
+    assert {r.project for r in rows} == {"legacy"} and all(r.split_mark is None and r.issue_id is None for r in rows)
