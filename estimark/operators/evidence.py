@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estimark.config import DEFAULT_SCALE
-from estimark.functions.text import project_from_filename
 from estimark.operators.guards import fail_if_any
 from estimark.operators.joins import small_side_join
 
@@ -95,10 +94,3 @@ def route_project_model(test_lines: DataFrame, model_registry: DataFrame, check:
             F.col("project"),
         )
     return routed
-
-
-def score_lines_projects(model_scores: DataFrame) -> DataFrame:
-    """Distinct scores with the project of their file."""
-    return model_scores.dropDuplicates(["run_id", *KEYS]).withColumn(
-        "project", project_from_filename("file_name")
-    )

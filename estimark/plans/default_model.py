@@ -23,7 +23,7 @@ from estimark.operators.model import (
     weights_from_statistics,
     with_token_ids,
 )
-from estimark.plans.evaluate import evaluated_lines, now_text, run_summary
+from estimark.plans.evaluate import evaluated_lines, now_text
 from estimark.plans.inputs import Inputs
 from estimark.operators.validation import raise_on_report, validate_issue_files
 from estimark.session import checkpointed

@@ -7,8 +7,6 @@ written as "" and null as an empty field, so both survive a round trip.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,9 +144,3 @@ def write_issues_table(issues: DataFrame, path: str, mode: str = "overwrite") ->
 
 def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
-
-
-def ensure_parent(path: str) -> None:
-    parent = os.path.dirname(path)
-    if parent and "://" not in path:
-        os.makedirs(parent, exist_ok=True)
