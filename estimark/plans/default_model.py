@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estimark.config import EvalConfig, ModelConfig
@@ -148,9 +148,12 @@ def tune_shrinkage_on_validation(
         .groupBy("lambda")
         .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("storypoint") - F.col("y_pred"))).alias("mae"))
     )
-    # One row per grid value: ordering them all in one window is trivial.
-    order = Window.orderBy(F.col("mae").asc_nulls_last(), F.col("lambda"))
-    return results.withColumn("chosen", F.row_number().over(order) == 1).orderBy("lambda")
+    best = results.agg(F.min_by("lambda", F.struct("mae", "lambda")).alias("_best"))
+    return (
+        results.join(F.broadcast(best), F.col("lambda") == F.col("_best"), "left")
+        .select("lambda", "n", "mae", F.col("_best").isNotNull().alias("chosen"))
+        .orderBy("lambda")
+    )
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

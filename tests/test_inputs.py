@@ -207,3 +207,12 @@ def test_legacy_story_sample(spark, tmp_path):
     assert rows[0].title == 'Add "quick" filter' and rows[0].description == 'As a "user" I want'
     assert rows[1].title is None and rows[1].storypoint == 5.0
     assert {r.project for r in rows} == {"legacy"} and all(r.split_mark is None and r.issue_id is None for r in rows)
+
+
+def test_malformed_label_in_raw_export_fails(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "bad.csv").write_text("title,storypoint,split_mark\nx,abc,test\n")
+    _, lines = read_export_csvs(spark, str(folder / "bad.csv"))
+    with pytest.raises(Exception, match="(?i)cast|abc"):
+        lines.collect()
