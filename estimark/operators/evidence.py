@@ -78,7 +78,9 @@ def raise_on_missing_scores(scored: DataFrame, run_id: int) -> None:
     )
 
 
-def route_project_model(test_lines: DataFrame, model_registry: DataFrame, check: bool = True) -> DataFrame:
+def route_project_model(
+    test_lines: DataFrame, model_registry: DataFrame, check: bool = True, registry_rows: int | None = None
+) -> DataFrame:
     """Each test line with its own project's registered model.
 
     The registry holds one row per project and is joined by broadcast after a
@@ -86,7 +88,7 @@ def route_project_model(test_lines: DataFrame, model_registry: DataFrame, check:
     project has no registry row fails the job naming the project.
     """
     registry = model_registry.select("project", "adapter_id", "base_model_id")
-    routed = small_side_join(test_lines, registry, on="project", how="left")
+    routed = small_side_join(test_lines, registry, on="project", how="left", known_rows=registry_rows)
     if check:
         fail_if_any(
             routed.filter(F.col("adapter_id").isNull()).select("project").distinct(),

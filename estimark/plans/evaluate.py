@@ -84,7 +84,9 @@ def _small_evaluated(inputs: Inputs, evaluated: DataFrame, limit: int | None) ->
 def scored_lines(inputs: Inputs, run_id: int, cfg: EvalConfig, check_routes: bool = False) -> DataFrame:
     """Evaluated lines of a run, routed to their model, with the run's score."""
     evaluated = _small_evaluated(inputs, evaluated_lines(inputs, cfg.limit_test_rows), cfg.limit_test_rows)
-    routed = route_project_model(evaluated, inputs.model_registry, check=check_routes)
+    routed = route_project_model(
+        evaluated, inputs.model_registry, check=check_routes, registry_rows=inputs.registry_count()
+    )
     return attach_scores(routed, run_scores(inputs.model_scores, run_id), evaluated_bound(inputs, cfg.limit_test_rows))
 
 

@@ -31,6 +31,8 @@ class Inputs:
     estimate_requests: DataFrame | None = None
     story_samples: DataFrame | None = None
     _file_count: int | None = None
+    _registry_count: int | None = None
+    _run_configs: dict | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Inputs":
@@ -62,23 +64,36 @@ class Inputs:
             self._file_count = self.issue_files.count()
         return self._file_count
 
+    def registry_count(self) -> int:
+        """Number of registered models (one small count, kept for the job)."""
+        if self._registry_count is None:
+            self._registry_count = self.model_registry.count()
+        return self._registry_count
+
     def run_config(self, run_id: int) -> EvalConfig:
-        """Settings of one recorded run (one row of the small runs table)."""
-        rows = self.runs.filter(F.col("run_id") == F.lit(run_id)).limit(2).collect()
-        if len(rows) != 1:
-            raise ValidationError(f"run {run_id}: expected one runs row, found {len(rows)}")
-        return config_of(rows[0])
+        """Settings of one recorded run."""
+        configs = self.run_configs()
+        if run_id not in configs:
+            raise ValidationError(f"run {run_id}: no such run")
+        return configs[run_id]
 
     def run_configs(self) -> dict[int, EvalConfig]:
-        """All recorded runs; the runs table holds one row per run configuration."""
-        return {r["run_id"]: config_of(r) for r in self.runs.orderBy("run_id").collect()}
+        """All recorded runs, read once per job: the runs table holds one row
+        per run configuration."""
+        if self._run_configs is None:
+            rows = self.runs.orderBy("run_id").collect()
+            ids = [r["run_id"] for r in rows]
+            if len(ids) != len(set(ids)):
+                raise ValidationError("runs: a run_id occurs twice")
+            self._run_configs = {r["run_id"]: config_of(r) for r in rows}
+        return self._run_configs
 
     def default_run_id(self) -> int:
         """The earliest recorded run."""
-        row = self.runs.agg(F.min("run_id").alias("r")).collect()[0]
-        if row["r"] is None:
+        configs = self.run_configs()
+        if not configs:
             raise ValidationError("no recorded run")
-        return int(row["r"])
+        return min(configs)
 
 
 def config_of(row) -> EvalConfig:

@@ -132,9 +132,15 @@ def read_run_summary(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def write_issues_table(issues: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """The canonical issues table as Parquet partitioned by project."""
+    """The canonical issues table as Parquet partitioned by project.
+
+    Rows are range-partitioned on (project, row_ord): a large project is
+    split over many tasks, each task holds a contiguous run of one or a few
+    projects, so files stay few and large and are sorted in file order.
+    """
     (
-        issues.repartition("project", "row_ord")
+        issues.repartitionByRange("project", "row_ord")
+        .sortWithinPartitions("project", "row_ord")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("project")
