@@ -208,7 +208,6 @@ def suggest_estimates(
     spark: SparkSession, tables_dir: str, run_id: int | None = None, clamp: bool = True, round_half: bool = True
 ) -> DataFrame:
     """Suggestions with display text for every scored line of a run."""
-    t = Tables(spark, tables_dir)
     rid = _run(_inputs(spark, tables_dir), run_id)
     scores = _distinct_scores(spark, tables_dir).filter(F.col("run_id") == rid).withColumnRenamed("y_pred", "raw")
     return suggest_op(scores, "raw", clamp, round_half).select(
