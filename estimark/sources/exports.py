@@ -14,13 +14,14 @@ tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estimark.config import EXPORT_COLUMNS, ID_CANDIDATES
 from estimark.functions.text import project_from_filename
-from estimark.operators.guards import fail_if_any, fail_if_empty
+from estimark.operators.guards import ValidationError, fail_if_any, fail_if_empty
 from estimark.operators.joins import small_side_join
 
 # Widest export header the raw CSV reader binds.
@@ -69,16 +70,25 @@ def read_export_csvs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
     columns differ in set or order are never bound by position.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if not paths:
+        raise ValidationError("no issue export file given")
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_EXPORT_COLUMNS)])
-    raw = (
+    reader = (
         spark.read.schema(schema)
         .option("header", False)
         .option("multiLine", True)
         .option("escape", '"')
         # A row has as many cells as its file's header; the rest read as null.
         .option("mode", "PERMISSIVE")
-        .csv(paths)
-        .select(
+    )
+    try:
+        parsed = reader.csv(paths)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            raise ValidationError(f"no export file matches {paths}") from err
+        raise
+    raw = (
+        parsed.select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             # multiLine parses one file in one task, so this id grows in

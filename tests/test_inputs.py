@@ -216,3 +216,8 @@ def test_malformed_label_in_raw_export_fails(spark, tmp_path):
     _, lines = read_export_csvs(spark, str(folder / "bad.csv"))
     with pytest.raises(Exception, match="(?i)cast|abc"):
         lines.collect()
+
+
+def test_no_matching_export_file_fails(spark, tmp_path):
+    with pytest.raises(ValidationError, match="no export file matches"):
+        read_export_csvs(spark, str(tmp_path / "missing" / "*.csv"))
