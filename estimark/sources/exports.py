@@ -60,18 +60,27 @@ def id_column_of(header: str = "header"):
     return expr
 
 
-def read_export_csvs(spark: SparkSession, paths: list[str] | str) -> tuple[DataFrame, DataFrame]:
-    """Read raw headered export CSVs into ``(issue_files, tracker_issues)``.
-
-    Quotes are doubled inside fields and fields may span lines, so each file
-    is parsed whole (``multiLine``); files are read in parallel. Every row is
-    read as positional cells, the first row of each file is its header, and
-    the data cells are then bound by the header's names - so files whose
-    columns differ in set or order are never bound by position.
+def read_headered_csvs(
+    spark: SparkSession,
+    paths: list[str] | str,
+    options: dict | None = None,
+    base_path: str | None = None,
+    what: str = "file",
+) -> tuple[DataFrame, DataFrame]:
+    """Read headered CSV files whose columns differ per file.
+
+    Returns ``(headers, rows)``: ``headers`` has ``file_name, header,
+    modified_at`` per file; ``rows`` has ``file_name``, ``line_no`` (1 for the
+    first data row), ``header``, the positional ``_cells`` and any partition
+    columns of the folder layout. Quotes are doubled inside fields and fields
+    may span lines, so each file is parsed whole (``multiLine``); files are
+    read in parallel. Every row is read as positional cells and the first row
+    of each file is its header, so files whose columns differ in set or order
+    are never bound by position (see ``bind_by_header``).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
-        raise ValidationError("no issue export file given")
+        raise ValidationError(f"no {what} given")
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_EXPORT_COLUMNS)])
     reader = (
         spark.read.schema(schema)
@@ -80,45 +89,63 @@ def read_export_csvs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
         .option("escape", '"')
         # A row has as many cells as its file's header; the rest read as null.
         .option("mode", "PERMISSIVE")
+        .options(**(options or {}))
     )
+    if base_path:
+        reader = reader.option("basePath", base_path)
     try:
         parsed = reader.csv(paths)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            raise ValidationError(f"no export file matches {paths}") from err
+            raise ValidationError(f"no {what} matches {paths}") from err
         raise
-    raw = (
-        parsed.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            # multiLine parses one file in one task, so this id grows in
-            # file order within a file.
-            F.monotonically_increasing_id().alias("_pos"),
-            F.array(*[F.col(f"_c{i}") for i in range(MAX_EXPORT_COLUMNS)]).alias("_cells"),
-        )
+    cell_names = {f"_c{i}" for i in range(MAX_EXPORT_COLUMNS)}
+    extra = [c for c in parsed.columns if c not in cell_names]
+    raw = parsed.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        *extra,
+        # multiLine parses one file in one task, so this id grows in file
+        # order within a file.
+        F.monotonically_increasing_id().alias("_pos"),
+        F.array(*[F.col(f"_c{i}") for i in range(MAX_EXPORT_COLUMNS)]).alias("_cells"),
     )
-    fail_if_empty(raw.select("file_name"), f"no export file matches {paths}")
-    first = raw.groupBy("file_name").agg(F.min("_pos").alias("_first"))
-    rows = raw.join(first, "file_name")
-    header_rows = rows.filter(F.col("_pos") == F.col("_first")).select(
+    fail_if_empty(raw.select("file_name"), f"no {what} matches {paths}")
+    # Files are told apart by full path: names may repeat across folders.
+    first = raw.groupBy("_path").agg(F.min("_pos").alias("_first"))
+    rows = raw.join(first, "_path")
+    headers = rows.filter(F.col("_pos") == F.col("_first")).select(
+        "_path",
         "file_name",
         F.filter("_cells", lambda c: c.isNotNull()).alias("header"),
         "modified_at",
     )
-    too_wide = header_rows.filter(F.size("header") >= MAX_EXPORT_COLUMNS).select("file_name")
-    fail_if_any(too_wide, f"export headers wider than {MAX_EXPORT_COLUMNS - 1} columns", F.col("file_name"))
-    data = rows.filter(F.col("_pos") != F.col("_first")).join(
-        header_rows.select("file_name", "header"), "file_name"
+    too_wide = headers.filter(F.size("header") >= MAX_EXPORT_COLUMNS).select("file_name")
+    fail_if_any(too_wide, f"headers wider than {MAX_EXPORT_COLUMNS - 1} columns", F.col("file_name"))
+    data = (
+        rows.filter(F.col("_pos") != F.col("_first"))
+        .join(headers.select("_path", "header"), "_path")
+        .select("file_name", *extra, (F.col("_pos") - F.col("_first")).alias("line_no"), "header", "_cells")
     )
+    return headers.drop("_path"), data
+
 
-    def cell(name: str):
-        pos = F.array_position("header", name).cast("int")
-        return F.when(pos > 0, F.element_at("_cells", pos))
+def by_header(name: str):
+    """The cell of column ``name`` of a row read by ``read_headered_csvs``;
+    null when the row's file has no such column."""
+    pos = F.array_position("header", name).cast("int")
+    return F.when(pos > 0, F.element_at("_cells", pos))
 
+
+def read_export_csvs(spark: SparkSession, paths: list[str] | str) -> tuple[DataFrame, DataFrame]:
+    """Read raw headered export CSVs into ``(issue_files, tracker_issues)``,
+    each line's cells bound by its own file's header names."""
+    headers, data = read_headered_csvs(spark, paths, what="export file")
     lines = data.select(
         "file_name",
-        (F.col("_pos") - F.col("_first")).alias("line_no"),
-        *[cell(c).alias(c) for c in EXPORT_COLUMNS if c != "storypoint"],
-        cell("storypoint").cast("double").alias("storypoint"),
+        "line_no",
+        *[by_header(c).alias(c) for c in EXPORT_COLUMNS if c != "storypoint"],
+        by_header("storypoint").cast("double").alias("storypoint"),
     ).select("file_name", "line_no", *EXPORT_COLUMNS)
-    return header_rows, lines
+    return headers, lines

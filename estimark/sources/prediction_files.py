@@ -5,20 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estimark.operators.guards import fail_if_empty
-from estimark.sinks.writers import read_predictions, read_project_metrics
+from estimark.operators.guards import ValidationError
+from estimark.sinks.writers import CSV_READ_OPTIONS, PROJECT_PARTITION, read_project_metrics
+from estimark.sources.exports import by_header, read_headered_csvs
+
+
+def read_prediction_files(spark: SparkSession, predictions_dir: str) -> DataFrame:
+    """Prediction files of a folder (one ``for_project=<p>`` folder per
+    project), each file's columns bound by its own header names."""
+    _, rows = read_headered_csvs(
+        spark,
+        predictions_dir,
+        options={k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "mode")},
+        base_path=predictions_dir,
+    )
+    text = ("issue_id", "project", "title")
+    numbers = ("y_true", "y_pred", "abs_error")
+    return rows.select(
+        PROJECT_PARTITION,
+        *[by_header(c).alias(c) for c in text],
+        *[by_header(c).cast("double").alias(c) for c in numbers],
+    )
 
 
 def metrics_from_prediction_files(spark: SparkSession, predictions_dir: str, metrics_path: str) -> DataFrame:
     """``project, test_size, mae, mae_recorded, agree`` per prediction file.
 
-    MAE is recomputed from ``y_true`` and ``y_pred`` (not from the stored
+    Files are read by header name. MAE is recomputed from ``y_true`` and ``y_pred`` (not from the stored
     error); ``agree`` is true when the metrics file has the project and the
     two differ by at most 1e-9 relative.
     """
-    preds = read_predictions(spark, predictions_dir)
-    fail_if_empty(preds.select("for_project").limit(1), f"no prediction file under {predictions_dir}")
-    recomputed = preds.groupBy(F.col("for_project").alias("project")).agg(
+    try:
+        preds = read_prediction_files(spark, predictions_dir)
+    except ValidationError as err:
+        raise ValidationError(f"no prediction file under {predictions_dir}") from err
+    recomputed = preds.groupBy(F.col(PROJECT_PARTITION).alias("project")).agg(
         F.count(F.lit(1)).alias("test_size"),
         F.avg(F.abs(F.col("y_true") - F.col("y_pred"))).alias("mae"),
     )

@@ -221,3 +221,21 @@ def test_malformed_label_in_raw_export_fails(spark, tmp_path):
 def test_no_matching_export_file_fails(spark, tmp_path):
     with pytest.raises(ValidationError, match="no export file matches"):
         read_export_csvs(spark, str(tmp_path / "missing" / "*.csv"))
+
+
+def test_prediction_files_bind_by_header(spark, tmp_path):
+    from estimark.sources.prediction_files import metrics_from_prediction_files
+
+    folder = tmp_path / "out"
+    for project, body in {
+        "a": 'issue_id,project,title,y_true,y_pred,abs_error\nK-1,a,"x, ""y""",3.0,1.0,2.0\n,a,"",1.0,1.5,0.5\n',
+        # Columns in another order, as a hand-edited file might have them.
+        "b": "y_pred,y_true,project,title,issue_id,abs_error\n4.0,2.0,b,t,K-9,2.0\n",
+    }.items():
+        (folder / "predictions" / f"for_project={project}").mkdir(parents=True)
+        (folder / "predictions" / f"for_project={project}" / "part-0.csv").write_text(body)
+    (folder / "metrics").mkdir()
+    (folder / "metrics" / "part-0.csv").write_text("project,test_size,mae\na,2,1.25\nb,1,2.5\n")
+    got = {r.project: tuple(r) for r in metrics_from_prediction_files(
+        spark, str(folder / "predictions"), str(folder / "metrics")).collect()}
+    assert got == {"a": ("a", 2, 1.25, 1.25, True), "b": ("b", 1, 2.0, 2.5, False)}
