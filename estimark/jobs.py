@@ -434,6 +434,19 @@ def score_supplied_model(spark: SparkSession, tables_dir: str, run_id: int | Non
     return score_batches(encoded, model.make_predict_fn, ["file_name", "line_no", "project"], cfg.batch_size)
 
 
+def evaluate_supplied_model(
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Evaluate a user model end to end with a recorded run's settings
+    (here: the default estimator's written weights served as one adapter per
+    project); writes predictions, metrics and summary."""
+    inputs = _inputs(spark, tables_dir)
+    cfg = inputs.run_config(_run(inputs, run_id))
+    model = _weight_model(spark, inputs, "evaluate_supplied_model")
+    out = out_dir or new_output_dir(spark, "evaluate_supplied_model")
+    return EV.evaluate_model(inputs, model.make_predict_fn, cfg, out)
+
+
 def score_requests_supplied_model(
     spark: SparkSession, tables_dir: str, project: str = "harborview", batch_size: int = 16, max_len: int = 20
 ) -> DataFrame:

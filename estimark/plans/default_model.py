@@ -23,7 +23,7 @@ from estimark.operators.model import (
     weights_from_statistics,
     with_token_ids,
 )
-from estimark.plans.evaluate import evaluated_lines, now_text
+from estimark.plans.evaluate import evaluated_lines, now_text, summary_of_config
 from estimark.plans.inputs import Inputs
 from estimark.operators.validation import raise_on_report, validate_issue_files
 from estimark.session import checkpointed
@@ -86,18 +86,8 @@ def evaluate_default_model(
     metrics_path = os.path.join(out_dir, "metrics")
     write_project_metrics(mae_per_project(evidence), metrics_path)
     metrics = read_project_metrics(inputs.spark, metrics_path)
-    summary = (
-        inputs.spark.range(1)
-        .select(
-            F.lit(cfg.max_len).cast("int").alias("max_len"),
-            F.lit(EvalConfig().batch_size).cast("int").alias("batch_size"),
-            F.lit(cfg.use_description).alias("use_description"),
-            F.lit(limit).cast("int").alias("limit_test_rows"),
-            F.lit(metrics.count()).cast("long").alias("projects_evaluated"),
-            F.lit(generated_at or now_text()).alias("generated_at"),
-            F.lit(EvalConfig().base_model_id).alias("base_model_id"),
-        )
-    )
+    run_cfg = EvalConfig(max_len=cfg.max_len, use_description=cfg.use_description, limit_test_rows=limit)
+    summary = summary_of_config(inputs.spark, run_cfg, metrics.count(), generated_at or now_text())
     write_run_summary(summary, os.path.join(out_dir, "summary"))
     return metrics.orderBy("project")
 

@@ -65,6 +65,10 @@ rows AS (SELECT file_name || '#' || line_no AS row_key, project, storypoint, {to
 SELECT r.project, count(*) AS test_size, avg(abs(r.storypoint - p.y_pred)) AS mae
 FROM rows r JOIN pred p USING (row_key) GROUP BY r.project ORDER BY r.project"""
 
+# The supplied-model evaluation served with the default estimator's weights,
+# under the earliest run's settings (20 tokens, titles only, 100 lines).
+EVALUATE_SUPPLIED_MODEL_SQL = EVALUATE_DEFAULT_MODEL_SQL
+
 EVALUATE_MEAN_LABEL_BASELINE_SQL = f"""WITH {COERCED_CTE},
 {TEST_RANKED_CTE},
 means AS (SELECT project, avg(storypoint) AS m FROM coerced

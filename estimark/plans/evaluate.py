@@ -151,6 +151,60 @@ def write_run_reports(
     return metrics.orderBy("project")
 
 
+def summary_of_config(spark, cfg: EvalConfig, projects_evaluated: int, generated_at: str) -> DataFrame:
+    """The one-row summary of an evaluation with settings ``cfg``."""
+    return spark.range(1).select(
+        F.lit(cfg.max_len).cast("int").alias("max_len"),
+        F.lit(cfg.batch_size).cast("int").alias("batch_size"),
+        F.lit(cfg.use_description).cast("boolean").alias("use_description"),
+        F.lit(cfg.limit_test_rows).cast("int").alias("limit_test_rows"),
+        F.lit(projects_evaluated).cast("long").alias("projects_evaluated"),
+        F.lit(generated_at).alias("generated_at"),
+        F.lit(cfg.base_model_id).alias("base_model_id"),
+    )
+
+
+def evaluate_model(
+    inputs: Inputs, make_predict_fn, cfg: EvalConfig, out_dir: str, generated_at: str | None = None
+) -> DataFrame:
+    """Evaluate a model the user supplies, end to end.
+
+    Validates the inputs, takes each project's first ``cfg.limit_test_rows``
+    test lines, routes each project to its registered adapter, encodes the
+    text to ``cfg.max_len`` token ids and scores it in ``cfg.batch_size``
+    micro-batches with ``make_predict_fn(base_model_id, adapter_id)``, then
+    writes predictions, metrics and a summary like ``evaluate_run``.
+    Returns ``project, test_size, mae``.
+    """
+    from estimark.functions.text import compose_eval_text
+    from estimark.operators.encode import encode_fixed_length
+    from estimark.operators.scoring import score_batches
+
+    report = validate_issue_files(
+        inputs.issue_files, inputs.lines, inputs.tracker_issues, inputs.model_registry, cfg.limit_test_rows
+    )
+    raise_on_report(report, "model evaluation failed validation")
+    evaluated = _small_evaluated(
+        inputs, evaluated_lines(inputs, cfg.limit_test_rows, with_description=cfg.use_description), cfg.limit_test_rows
+    )
+    routed = route_project_model(evaluated, inputs.model_registry, registry_rows=inputs.registry_count())
+    text = compose_eval_text("title", "description", cfg.use_description)
+    encoded = encode_fixed_length(
+        routed, text, ["file_name", "line_no", "base_model_id", "adapter_id"], cfg.max_len
+    )
+    scores = score_batches(encoded, make_predict_fn, ["file_name", "line_no"], cfg.batch_size)
+    scored = checkpointed(evaluated.join(scores, ["file_name", "line_no"], "left"))
+    raise_on_missing_scores(scored, 0)
+    evidence = prediction_evidence(scored)
+    write_predictions(evidence, os.path.join(out_dir, "predictions"))
+    metrics_path = os.path.join(out_dir, "metrics")
+    write_project_metrics(mae_per_project(evidence), metrics_path)
+    metrics = read_project_metrics(inputs.spark, metrics_path)
+    summary = summary_of_config(inputs.spark, cfg, metrics.count(), generated_at or now_text())
+    write_run_summary(summary, os.path.join(out_dir, "summary"))
+    return metrics.orderBy("project")
+
+
 # --- resuming a stopped run -------------------------------------------------
 
 

@@ -56,6 +56,7 @@ CASES = {
     "fit_project_models": (jobs.fit_project_models, dsql.FIT_PROJECT_MODELS_SQL),
     "score_default_model": (jobs.score_default_model, dsql.SCORE_DEFAULT_MODEL_SQL),
     "evaluate_default_model": (jobs.evaluate_default_model, dsql.EVALUATE_DEFAULT_MODEL_SQL),
+    "evaluate_supplied_model": (jobs.evaluate_supplied_model, dsql.EVALUATE_SUPPLIED_MODEL_SQL),
     "evaluate_mean_label_baseline": (jobs.evaluate_mean_label_baseline, dsql.EVALUATE_MEAN_LABEL_BASELINE_SQL),
     "tune_shrinkage_on_validation": (jobs.tune_shrinkage_on_validation, dsql.TUNE_SHRINKAGE_ON_VALIDATION_SQL),
     "estimate_backlog_requests": (jobs.estimate_backlog_requests, dsql.ESTIMATE_BACKLOG_REQUESTS_SQL),
@@ -68,7 +69,7 @@ STOPS_ON_ODD = {
     "prediction_evidence", "mae_per_project", "rmse_per_project", "accuracy_within", "mdae_per_project",
     "error_metrics_per_project", "overall_error_metrics", "error_by_true_points", "suggestion_error_metrics",
     "worst_predictions_per_project", "suggestion_calibration", "evaluate_supplied_scores", "write_predictions", "write_project_metrics",
-    "evaluate_all_runs", "best_run_per_project", "compare_run_maes", "evaluate_default_model",
+    "evaluate_all_runs", "best_run_per_project", "compare_run_maes", "evaluate_default_model", "evaluate_supplied_model",
     "evaluate_mean_label_baseline",
 }
 

@@ -80,3 +80,14 @@ def test_all_runs_equal_single_runs(spark, sf_small, run_index):
                 for r in EV.all_run_metrics(EV.all_runs_evidence(inputs)).filter(F.col("run_id") == run_id).collect()}
     alone = {(r.project, r.test_size, round(r.mae, 9)) for r in jobs.mae_per_project(spark, sf_small, run_id).collect()}
     assert together == alone
+
+
+def test_supplied_model_evaluation_equals_default_model_evaluation(spark, sf_small):
+    inputs = Inputs.from_tables(spark, sf_small)
+    cfg = inputs.run_config(inputs.default_run_id())
+    assert (cfg.max_len, cfg.use_description) == (20, False)
+    supplied = {(r.project, r.test_size): r.mae for r in jobs.evaluate_supplied_model(spark, sf_small).collect()}
+    default = {(r.project, r.test_size): r.mae
+               for r in jobs.evaluate_default_model(spark, sf_small, n=cfg.limit_test_rows).collect()}
+    assert supplied.keys() == default.keys()
+    assert all(math.isclose(v, default[k], rel_tol=1e-9, abs_tol=1e-12) for k, v in supplied.items())
