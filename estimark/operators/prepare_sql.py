@@ -80,8 +80,10 @@ SELECT file_name, line_no, issuekey, issue_id, id, key, title, description, stor
 
 PROJECT_FROM_FILENAME_SQL = f"SELECT file_name, {PROJECT_SQL_EXPR} AS project FROM issue_files"
 
-CHECK_REQUIRED_COLUMNS_SQL = """SELECT file_name, c AS missing_column
-FROM issue_files, (VALUES ('title'), ('storypoint'), ('split_mark')) AS r(c)
+REQUIRED_COLUMNS_SQL_LIST = "['title', 'storypoint', 'split_mark']"
+
+CHECK_REQUIRED_COLUMNS_SQL = f"""SELECT file_name, c AS missing_column
+FROM (SELECT file_name, header, unnest({REQUIRED_COLUMNS_SQL_LIST}) AS c FROM issue_files)
 WHERE NOT list_contains(header, c)"""
 
 FILTER_TEST_SPLIT_SQL = """SELECT file_name, line_no, split_mark FROM tracker_issues
@@ -113,8 +115,9 @@ VALIDATE_ISSUE_FILES_SQL = f"""WITH {COERCED_CTE},
 run AS (SELECT * FROM runs WHERE run_id = (SELECT min(run_id) FROM runs)),
 evaluated AS (SELECT * FROM test_ranked
   WHERE (SELECT limit_test_rows FROM run) IS NULL OR rnk <= (SELECT limit_test_rows FROM run))
-SELECT f.file_name, f.project, 'missing_column' AS "check", r.c AS detail
-  FROM files f, (VALUES ('title'), ('storypoint'), ('split_mark')) AS r(c) WHERE NOT list_contains(f.header, r.c)
+SELECT file_name, project, 'missing_column' AS "check", c AS detail
+  FROM (SELECT file_name, project, header, unnest({REQUIRED_COLUMNS_SQL_LIST}) AS c FROM files)
+  WHERE NOT list_contains(header, c)
 UNION ALL
 SELECT file_name, project, 'same_project', NULL FROM files
   WHERE project IN (SELECT project FROM files GROUP BY project HAVING count(*) > 1)

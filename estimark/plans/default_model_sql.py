@@ -12,37 +12,37 @@ from estimark.operators.prepare_sql import (
 )
 
 
-def _weights_ctes(lambdas: str = "(VALUES (1.0)) AS l(lam)") -> str:
-    """Training lines, statistics and weights for each shrinkage value."""
+def _weights_ctes(lambdas: str = "[1.0]") -> str:
+    """Training lines, statistics and weights for each shrinkage value in the
+    DuckDB list ``lambdas``."""
     return f"""{COERCED_CTE},
 train AS (
   SELECT project, storypoint AS y, {token_ids_sql('title')} AS ids FROM coerced
   WHERE trim(lower(split_mark)) = 'train' AND storypoint IS NOT NULL AND NOT isnan(storypoint)),
 bias AS (SELECT project, count(*) AS n, avg(y) AS bias FROM train GROUP BY project),
 occ AS (SELECT t.project, t.y - b.bias AS r, unnest(t.ids) AS token_id FROM train t JOIN bias b USING (project)),
-lams AS (SELECT lam FROM {lambdas}),
-base AS (
-  SELECT l.lam, o.token_id, count(*) AS n, sum(o.r) / (count(*) + l.lam) AS base
-  FROM occ o, lams l GROUP BY l.lam, o.token_id),
+occ_lam AS (SELECT *, unnest({lambdas}) AS lam FROM occ),
+base AS (SELECT lam, token_id, count(*) AS n, sum(r) / (count(*) + lam) AS base FROM occ_lam GROUP BY lam, token_id),
 delta AS (
-  SELECT b.lam, o.project, o.token_id, count(*) AS n, sum(o.r - b.base) / (count(*) + b.lam) AS value
-  FROM occ o JOIN base b USING (token_id) GROUP BY b.lam, o.project, o.token_id)"""
+  SELECT o.lam, o.project, o.token_id, count(*) AS n, sum(o.r - b.base) / (count(*) + o.lam) AS value
+  FROM occ_lam o JOIN base b USING (lam, token_id) GROUP BY o.lam, o.project, o.token_id)"""
 
 
-def _score_ctes(rows: str, key: str) -> str:
+def _score_ctes(rows: str, key: str, lambdas: str = "[1.0]") -> str:
     """Per-row predictions ``pred(lam, <key>, project, y_pred)`` for ``rows``
     holding the key, project and ids."""
-    return f"""row_occ AS (SELECT {key}, project, unnest(ids) AS token_id FROM {rows}),
+    return f"""rows_lam AS (SELECT *, unnest({lambdas}) AS lam FROM {rows}),
+row_occ AS (SELECT lam, {key}, project, unnest(ids) AS token_id FROM rows_lam),
 row_weight AS (
-  SELECT l.lam, o.{key}, sum(coalesce(b.base, 0) + coalesce(d.value, 0)) AS s, count(*) AS k
-  FROM row_occ o CROSS JOIN lams l
-  LEFT JOIN base b ON b.lam = l.lam AND b.token_id = o.token_id
-  LEFT JOIN delta d ON d.lam = l.lam AND d.project = o.project AND d.token_id = o.token_id
-  GROUP BY l.lam, o.{key}),
+  SELECT o.lam, o.{key}, sum(coalesce(b.base, 0) + coalesce(d.value, 0)) AS s, count(*) AS k
+  FROM row_occ o
+  LEFT JOIN base b ON b.lam = o.lam AND b.token_id = o.token_id
+  LEFT JOIN delta d ON d.lam = o.lam AND d.project = o.project AND d.token_id = o.token_id
+  GROUP BY o.lam, o.{key}),
 pred AS (
-  SELECT l.lam, r.{key}, r.project, bias.bias + coalesce(w.s / w.k, 0) AS y_pred
-  FROM {rows} r CROSS JOIN lams l
-  LEFT JOIN row_weight w ON w.lam = l.lam AND w.{key} = r.{key}
+  SELECT r.lam, r.{key}, r.project, bias.bias + coalesce(w.s / w.k, 0) AS y_pred
+  FROM rows_lam r
+  LEFT JOIN row_weight w ON w.lam = r.lam AND w.{key} = r.{key}
   LEFT JOIN bias ON bias.project = r.project)"""
 
 
@@ -77,12 +77,14 @@ means AS (SELECT project, avg(storypoint) AS m FROM coerced
 SELECT t.project, count(*) AS test_size, avg(abs(t.storypoint - m.m)) AS mae
 FROM test_ranked t JOIN means m USING (project) WHERE t.rnk <= 100 GROUP BY t.project ORDER BY t.project"""
 
-TUNE_SHRINKAGE_ON_VALIDATION_SQL = f"""WITH {_weights_ctes("(VALUES (0.1), (1.0), (10.0), (100.0)) AS l(lam)")},
+GRID_SQL = "[0.1, 1.0, 10.0, 100.0]"
+
+TUNE_SHRINKAGE_ON_VALIDATION_SQL = f"""WITH {_weights_ctes(GRID_SQL)},
 rows AS (SELECT file_name || '#' || line_no AS row_key, project, storypoint, {token_ids_sql('title')} AS ids
          FROM coerced
          WHERE starts_with(trim(lower(split_mark)), 'valid') AND storypoint IS NOT NULL AND NOT isnan(storypoint)
            AND project IN (SELECT project FROM bias)),
-{_score_ctes('rows', 'row_key')},
+{_score_ctes('rows', 'row_key', GRID_SQL)},
 per_lam AS (
   SELECT p.lam, count(*) AS n, avg(abs(r.storypoint - p.y_pred)) AS mae
   FROM rows r JOIN pred p USING (row_key) GROUP BY p.lam)
