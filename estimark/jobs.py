@@ -40,7 +40,7 @@ from estimark.operators.validation import validate_issue_files as validate_op
 from estimark.plans import default_model as DM
 from estimark.plans import evaluate as EV
 from estimark.plans.inputs import Inputs
-from estimark.session import new_output_dir
+from estimark.session import checkpointed, new_output_dir
 from estimark.sinks.writers import (
     read_predictions,
     read_project_metrics,
@@ -224,9 +224,12 @@ def raw_score_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- evidence and metrics of one run ----------------------------------------
 
 
-def _evidence(spark: SparkSession, tables_dir: str, run_id: int | None) -> DataFrame:
+def _evidence(spark: SparkSession, tables_dir: str, run_id: int | None, passes: int = 1) -> DataFrame:
+    """Evidence of a run; materialised once when a metric reads it in
+    several passes (the exact median)."""
     inputs = _inputs(spark, tables_dir)
-    return EV.evidence_for_run(inputs, _run(inputs, run_id))
+    evidence = EV.evidence_for_run(inputs, _run(inputs, run_id))
+    return checkpointed(evidence) if passes > 1 else evidence
 
 
 def prediction_evidence(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
@@ -247,7 +250,7 @@ def accuracy_within(spark: SparkSession, tables_dir: str, run_id: int | None = N
 
 
 def mdae_per_project(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
-    return M.mdae_per_project(_evidence(spark, tables_dir, run_id))
+    return M.mdae_per_project(_evidence(spark, tables_dir, run_id, passes=3))
 
 
 def approx_mdae_per_project(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
@@ -259,11 +262,11 @@ def approx_error_quantiles(spark: SparkSession, tables_dir: str, run_id: int | N
 
 
 def error_metrics_per_project(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
-    return M.error_metrics_per_project(_evidence(spark, tables_dir, run_id))
+    return M.error_metrics_per_project(_evidence(spark, tables_dir, run_id, passes=3))
 
 
 def overall_error_metrics(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
-    return M.overall_error_metrics(_evidence(spark, tables_dir, run_id))
+    return M.overall_error_metrics(_evidence(spark, tables_dir, run_id, passes=3))
 
 
 def error_by_true_points(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:

@@ -138,6 +138,8 @@ def tune_shrinkage_on_validation(
         .groupBy("lambda")
         .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("storypoint") - F.col("y_pred"))).alias("mae"))
     )
+    # One row per grid value, read twice below: materialise it once.
+    results = checkpointed(results)
     best = results.agg(F.min_by("lambda", F.struct("mae", "lambda")).alias("_best"))
     return (
         results.join(F.broadcast(best), F.col("lambda") == F.col("_best"), "left")
