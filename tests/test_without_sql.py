@@ -91,3 +91,27 @@ def test_supplied_model_evaluation_equals_default_model_evaluation(spark, sf_sma
                for r in jobs.evaluate_default_model(spark, sf_small, n=cfg.limit_test_rows).collect()}
     assert supplied.keys() == default.keys()
     assert all(math.isclose(v, default[k], rel_tol=1e-9, abs_tol=1e-12) for k, v in supplied.items())
+
+
+def test_jobs_write_their_outputs(spark, sf_small, out_dir):
+    import glob
+    import json
+
+    inputs = Inputs.from_tables(spark, sf_small)
+    runs = sorted(inputs.run_configs())
+    all_out = os.path.join(out_dir, "all")
+    metrics = jobs.evaluate_all_runs(spark, sf_small, out_dir=all_out).collect()
+    projects = {r.project for r in metrics}
+    for run_id in runs:
+        folders = {os.path.basename(p) for p in glob.glob(os.path.join(all_out, "predictions", f"run_id={run_id}", "*"))}
+        assert folders == {f"for_project={p}" for p in projects}
+        for folder in folders:
+            assert len(glob.glob(os.path.join(all_out, "predictions", f"run_id={run_id}", folder, "*.csv"))) == 1
+        assert len(glob.glob(os.path.join(all_out, "metrics", f"run_id={run_id}", "*.csv"))) == 1
+        (summary_file,) = glob.glob(os.path.join(all_out, "summary", f"run_id={run_id}", "*.json"))
+        summary = json.loads(open(summary_file).read())
+        assert len(summary) == 7 and summary["limit_test_rows"] == inputs.run_config(run_id).limit_test_rows
+    default_out = os.path.join(out_dir, "default")
+    jobs.evaluate_default_model(spark, sf_small, out_dir=default_out).collect()
+    for part in ("weights", "predictions", "metrics", "summary"):
+        assert glob.glob(os.path.join(default_out, part, "*")), part
