@@ -474,6 +474,18 @@ def score_requests_supplied_model(
 # --- profiles of the inputs -------------------------------------------------
 
 
+def score_shift_between_runs(
+    spark: SparkSession, tables_dir: str, run_a: int | None = None, run_b: int | None = None
+) -> DataFrame:
+    """How two runs' raw scores differ per project on the lines both scored
+    (default: the two earliest runs)."""
+    inputs = _inputs(spark, tables_dir)
+    ids = sorted(inputs.run_configs())
+    a = ids[0] if run_a is None else run_a
+    b = (ids[1] if len(ids) > 1 else ids[0]) if run_b is None else run_b
+    return P.score_shift_between_runs(inputs.model_scores, a, b)
+
+
 def split_counts_per_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.split_counts_per_project(_inputs(spark, tables_dir).lines)
 

@@ -121,3 +121,13 @@ REPEATED_ISSUE_KEYS_SQL = f"""WITH {LINES_CTE}
 SELECT project, issue_id, count(*) AS n_lines, count(DISTINCT storypoint) AS n_labels, min(line_no) AS first_line,
        count(DISTINCT storypoint) > 1 AS conflicting
 FROM lines WHERE issue_id IS NOT NULL GROUP BY project, issue_id HAVING count(*) > 1 ORDER BY project, issue_id"""
+
+SCORE_SHIFT_BETWEEN_RUNS_SQL = f"""WITH ids AS (SELECT run_id, row_number() OVER (ORDER BY run_id) AS k FROM runs),
+a AS (SELECT DISTINCT file_name, line_no, y_pred FROM model_scores
+      WHERE run_id = (SELECT run_id FROM ids WHERE k = 1) AND NOT isnan(y_pred)),
+b AS (SELECT DISTINCT file_name, line_no, y_pred FROM model_scores
+      WHERE run_id = (SELECT run_id FROM ids WHERE k = 2) AND NOT isnan(y_pred)),
+both_runs AS (SELECT a.file_name, b.y_pred - a.y_pred AS shift FROM a JOIN b USING (file_name, line_no))
+SELECT {PROJECT_SQL_EXPR} AS project, count(*) AS n_common, avg(shift) AS mean_shift, avg(abs(shift)) AS mean_abs_shift,
+       max(abs(shift)) AS max_abs_shift
+FROM both_runs GROUP BY ALL ORDER BY project"""

@@ -90,3 +90,30 @@ def raw_score_anomalies(model_scores: DataFrame, tracker_issues: DataFrame) -> D
         )
         .orderBy("run_id", "project")
     )
+
+
+def score_shift_between_runs(model_scores: DataFrame, run_a: int, run_b: int) -> DataFrame:
+    """Per project, how run ``run_b``'s raw scores differ from run
+    ``run_a``'s on the lines both scored: ``n_common``, ``mean_shift`` (b - a),
+    ``mean_abs_shift`` and ``max_abs_shift``. Retried score writes count
+    once; NaN scores are left out. The runs are joined on the line key."""
+    def run(rid: int, name: str) -> DataFrame:
+        return (
+            model_scores.filter((F.col("run_id") == F.lit(rid)) & ~F.isnan("y_pred"))
+            .select("file_name", "line_no", F.col("y_pred").alias(name))
+            .dropDuplicates(["file_name", "line_no"])
+        )
+
+    both = run(run_a, "_a").join(run(run_b, "_b"), ["file_name", "line_no"])
+    shift = F.col("_b") - F.col("_a")
+    return (
+        both.withColumn("project", project_from_filename("file_name"))
+        .groupBy("project")
+        .agg(
+            F.count(F.lit(1)).alias("n_common"),
+            F.avg(shift).alias("mean_shift"),
+            F.avg(F.abs(shift)).alias("mean_abs_shift"),
+            F.max(F.abs(shift)).alias("max_abs_shift"),
+        )
+        .orderBy("project")
+    )

@@ -46,6 +46,7 @@ CASES = {
     "split_counts_per_project": (jobs.split_counts_per_project, msql.SPLIT_COUNTS_PER_PROJECT_SQL),
     "story_point_distribution": (jobs.story_point_distribution, msql.STORY_POINT_DISTRIBUTION_SQL),
     "repeated_issue_keys": (jobs.repeated_issue_keys, msql.REPEATED_ISSUE_KEYS_SQL),
+    "score_shift_between_runs": (jobs.score_shift_between_runs, msql.SCORE_SHIFT_BETWEEN_RUNS_SQL),
     "evaluate_supplied_scores": (jobs.evaluate_supplied_scores, esql.EVALUATE_SUPPLIED_SCORES_SQL),
     "write_predictions": (jobs.write_predictions, esql.WRITE_PREDICTIONS_SQL),
     "write_project_metrics": (jobs.write_project_metrics, esql.WRITE_PROJECT_METRICS_SQL),
