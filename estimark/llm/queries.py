@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estimark.llm.decontamination import benchmark_overlaps
+from estimark.llm.language_model import score_texts
 from estimark.llm.licences import licence_notices
 from estimark.llm.mixing import mixing_report
 from estimark.llm.near_duplicates import near_duplicate_classes
@@ -42,6 +43,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k_products(finite.selectExpr("vec_id", "transform(x, v -> floor(256 * v)) AS vector"), "vec_id % 50 = 0")
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each text is to a model of six in seven of the documents. The
+    others, by a checksum of the id, are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(read_table(spark, tables_dir, "documents"), held_out)
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the source mix takes."""
     return mixing_report(read_table(spark, tables_dir, "documents")).drop("copies")
