@@ -71,7 +71,7 @@ def _bits(token: np.ndarray, first: np.ndarray, ranked: np.ndarray, rank: np.nda
     begin = np.repeat(first[:-1], np.diff(first))
     language = np.where(common > begin, value[common - 1], 0)
     contexts = [before.astype(np.uint64) * _A, (language + (1 << 20)).astype(np.uint64) * _A]
-    size = np.frexp(value.astype(np.float64))[1] - 1  # bits after the leading one
+    size = np.frexp(value.astype(np.float64))[1].astype(np.int64) - 1  # bits after the leading one
 
     def places(node: np.ndarray, of: np.ndarray | slice) -> tuple[np.ndarray, ...]:
         by = node.view(np.uint64) * _B
