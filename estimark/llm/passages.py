@@ -213,7 +213,11 @@ def repeated_ranges(docs: DataFrame, size: int = 50, max_bucket: int = 1000) ->
         .mapInArrow(_sorted_buckets(size), ranges)
     )
     windows = packed.filter("common").select("doc_id", "start", "text").mapInArrow(_windows(size), "high long, low long, doc_id long, begin int")
-    firsts = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"))
+    # Written first, so that the join deals both sides itself and can split a
+    # window that a large part of the rows has.
+    firsts = checkpointed(
+        windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last")
+    )
     common = windows.join(firsts, ["high", "low"]).filter("doc_id > first").select("doc_id", "begin", (F.col("begin") + size).alias("end"))
     whole = copies.select("doc_id", F.lit(0).alias("begin"), F.lit(None).cast("int").alias("end"))
     return usual.unionByName(common).unionByName(whole)
