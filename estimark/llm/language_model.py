@@ -117,7 +117,7 @@ def _step(odds: np.ndarray) -> np.ndarray:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, limit=16 << 20):
+    for piece in pieces(batches, limit=8 << 20):
         word, n = np.unique(_tokens(piece.column("text"))[0], return_counts=True)
         yield pa.record_batch({"word": word.view(np.int64), "n": n})
 
@@ -127,9 +127,9 @@ def _count_bits(ranked: np.ndarray, rank: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [np.zeros(2 * SLOTS, dtype=np.int32) for _ in range(3)]
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=2 << 20):
             token, first, _ = _tokens(piece.column("text"))
-            found = zip(*([2 * place + bit for place in places] for _, _, bit, places in _bits(token, first, ranked, rank)))
+            found = zip(*([(2 * place + bit).astype(np.int32) for place in places] for _, _, bit, places in _bits(token, first, ranked, rank)))
             for table, places in zip(tables, found):
                 table += np.bincount(np.concatenate(places), minlength=len(table)).astype(np.int32)
         for k, table in enumerate(tables):
@@ -180,7 +180,7 @@ def _score(shared):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: BitModel = shared.value
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=2 << 20):
             token, first, words = _tokens(piece.column("text"))
             cost = np.zeros(len(token))
             for gate, which, bit, places in _bits(token, first, model.ranked, model.rank):
