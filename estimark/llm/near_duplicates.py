@@ -123,16 +123,18 @@ def _verify(similarity: float):
     return run
 
 
-def near_duplicate_links(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(a, b), a < b: verified links among distinct ``texts`` (doc_id, text).
+def near_duplicate_links(docs: DataFrame, distinct: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """(a, b), a < b: verified links among the ``docs`` (doc_id, text) listed in
+    ``distinct`` (doc_id), whose texts should all differ.
 
     Within the texts that share a sketch, each is compared with ``PIVOTS`` of
     them, those that share most sketches with most texts: the centre of a group
     of near copies. So pairs grow with the number of texts and not with the
     square of a group; groups of up to ``PIVOTS`` + 1 texts are compared in full.
     """
-    ship_package(texts.sparkSession)
-    found = checkpointed(texts.select("doc_id", "text").mapInArrow(sketches, "doc_id long, sketch long"))
+    ship_package(docs.sparkSession)
+    text = docs.select("doc_id", "text")
+    found = checkpointed(text.mapInArrow(sketches, "doc_id long, sketch long").join(distinct, "doc_id", "left_semi"))
     sizes = found.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1")
     shared = checkpointed(found.join(sizes, "sketch"))
     central = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
@@ -149,7 +151,6 @@ def near_duplicate_links(texts: DataFrame, similarity: float = 0.8) -> DataFrame
         .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
         .distinct()
     )
-    text = texts.select("doc_id", "text")
     both = pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(similarity), "a long, b long")
 
@@ -166,8 +167,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     known = docs.filter("doc_id IS NOT NULL")
     digests = docs.select("doc_id", F.md5("text").alias("digest"))
     first = checkpointed(digests.filter("doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first")))
-    texts = known.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    classes = connected_components(near_duplicate_links(texts, similarity))
+    classes = connected_components(near_duplicate_links(known, first.select(F.col("first").alias("doc_id")), similarity))
     named = first.join(classes, first["first"] == classes["id"], "left").select("digest", F.coalesce("component", "first").alias("class_id"))
     return digests.join(named, "digest", "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
 
