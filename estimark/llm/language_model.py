@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -136,7 +137,7 @@ def _count_bits(ranked: np.ndarray, rank: np.ndarray):
             for begin in range(0, len(table), _BLOCK):
                 block = table[begin : begin + _BLOCK]
                 if block.any():
-                    yield pa.record_batch({"block": [k * len(table) + begin], "counts": pa.array([block.tobytes()], pa.binary())})
+                    yield pa.record_batch({"block": [k * len(table) + begin], "counts": pa.array([block.astype(np.float32).tobytes()], pa.binary())})
 
     return run
 
@@ -145,10 +146,10 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-            more = np.frombuffer(counts.as_buffer(), dtype=np.int32)
-            total[block] = total[block] + more if block in total else more.astype(np.int64)
+            more = np.frombuffer(counts.as_buffer(), dtype=np.float32)
+            total[block] = total[block] + more if block in total else more.copy()
     for block, counts in total.items():
-        yield pa.record_batch({"block": [block], "counts": pa.array([counts.astype(np.float32).tobytes()], pa.binary())})
+        yield pa.record_batch({"block": [block], "counts": pa.array([counts.tobytes()], pa.binary())})
 
 
 def _tune(model: BitModel, counts: list[np.ndarray], texts: list[str]) -> None:
@@ -213,6 +214,16 @@ def _score(shared):
     return run
 
 
+def _most_frequent(counts: DataFrame, n: int) -> pd.DataFrame:
+    """The ``n`` words of largest count, ties by hash. Only words about as
+    frequent as the last of them are sorted, not each task's best ``n``."""
+    level = F.floor(8 * F.log2("c"))
+    levels = counts.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
+    enough = levels["level"][levels["count"].cumsum() >= n]
+    some = counts.filter(level >= int(enough.iloc[0])) if len(enough) else counts
+    return some.orderBy(F.desc("c"), "word").limit(n).toPandas()
+
+
 def score_texts(docs: DataFrame, held_out, tuning_docs: int = TUNING_DOCS) -> DataFrame:
     """Score all ``docs`` (doc_id, text) with a model of those not ``held_out``.
 
@@ -229,13 +240,15 @@ def score_texts(docs: DataFrame, held_out, tuning_docs: int = TUNING_DOCS) -> Da
     training = docs.filter("NOT held_out").select("doc_id", "text")
     counts = checkpointed(training.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("c")))
     total, distinct = (x or 0 for x in counts.agg(F.sum("c"), F.count("*")).first())
-    top = counts.orderBy(F.desc("c"), "word").limit(RANKED).toPandas()
+    top = _most_frequent(counts, RANKED)
     if top.empty:  # nothing to learn from: every word is unknown
         top.loc[0] = [int(END.view(np.int64)), 0]
     ranked, order = np.sort(top["word"].to_numpy(np.int64).view(np.uint64)), np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))
 
     blocks = training.select("text").mapInArrow(_count_bits(ranked, order), "block long, counts binary")
-    blocks = blocks.repartition("block").mapInArrow(_add_blocks, "block long, counts binary")
+    # Two turns, so that no task reads a block from every other one.
+    for keys in ((F.col("block"), F.spark_partition_id() % 16), (F.col("block"),)):
+        blocks = blocks.repartition(*keys).mapInArrow(_add_blocks, "block long, counts binary")
     bits = np.zeros(6 * SLOTS, dtype=np.float32)
     for row in blocks.toLocalIterator():
         block = np.frombuffer(row["counts"], dtype=np.float32)
