@@ -163,20 +163,33 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50).astype(np.float64)))
 
 
-def fit_linear(feature: np.ndarray, first: np.ndarray, target: np.ndarray, turns: int = 200) -> np.ndarray:
+def _parts(features: pa.ChunkedArray, docs: int = 1024) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(document, feature) pairs of a few documents at a time."""
+    done = 0
+    for chunk in features.chunks:
+        for begin in range(0, len(chunk), docs):
+            part = chunk.slice(begin, docs)
+            many = part.value_lengths().to_numpy(zero_copy_only=False)
+            yield np.repeat(np.arange(done, done + len(part), dtype=np.int32), many), part.flatten().to_numpy()
+            done += len(part)
+
+
+def fit_linear(features: pa.ChunkedArray, target: np.ndarray, turns: int = 200) -> np.ndarray:
     """Weights of a logistic model over sets of features.
 
     Features whose mean target is within four standard errors of the overall
     mean are left out; the others are fitted by accelerated gradient steps,
     scaled by how common each is."""
-    many = np.diff(first)
-    count = np.bincount(feature, minlength=FEATURES)
-    mean = np.bincount(feature, np.repeat(target, many), FEATURES) / np.maximum(count, 1)
+    count, mean = np.zeros(FEATURES), np.zeros(FEATURES)
+    for doc, feature in _parts(features):
+        count += np.bincount(feature, minlength=FEATURES)
+        mean += np.bincount(feature, target[doc], FEATURES)
+    mean /= np.maximum(count, 1)
     spread = np.sqrt(max(target.var(), 1e-6) / np.maximum(count, 1))
     telling = (count > 2) & (np.abs(mean - target.mean()) > 4 * spread) | (count == len(target))
-    used = telling[feature]
-    doc = np.repeat(np.arange(len(target)), many)[used]
-    names, feature = np.unique(feature[used], return_inverse=True)
+    kept = [(doc[telling[feature]], feature[telling[feature]]) for doc, feature in _parts(features)]
+    doc, feature = (np.concatenate(x) for x in zip(*kept))
+    names, feature = np.unique(feature, return_inverse=True)
     count = count[names]
     step = 4 * len(target) / np.bincount(doc).max() / count
     weight = ahead = np.zeros(len(names))
@@ -248,15 +261,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DO
     counted = texts.mapInArrow(votes, "junk long, abuse long").groupBy("junk", "abuse").count().toPandas()
     part = min(1.0, sample_docs / max(int(counted["count"].sum()), 1))
     chosen = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(part * (1 << 20))).limit(2 * sample_docs)
-    rows = chosen.mapInArrow(examples, "junk long, abuse long, features array<int>").toArrow().combine_chunks()
+    rows = chosen.mapInArrow(examples, "junk long, abuse long, features array<int>").toArrow()
     weights = np.zeros((2, FEATURES), dtype=np.float32)
     if rows.num_rows:
-        lists = rows.column("features").combine_chunks()
-        feature = lists.flatten().to_numpy().astype(np.int64)
-        first = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
         for k, (name, labellers, false_alarms) in enumerate((("junk", len(JUNK_LABELLERS), 0.001), ("abuse", len(ABUSE_LABELLERS), 0.01))):
             model = fit_label_model(_votes_of(counted[name].to_numpy(), labellers), counted["count"].to_numpy(), false_alarms)
-            weights[k] = fit_linear(feature, first, model.probability(_votes_of(rows.column(name).to_numpy(), labellers)))
+            weights[k] = fit_linear(rows.column("features"), model.probability(_votes_of(rows.column(name).to_numpy(), labellers)))
     return QualityModel(weights, typical)
 
 
