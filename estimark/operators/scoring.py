@@ -1,6 +1,7 @@
 """Scoring with a model the user supplies, in Arrow micro-batches.
 
-The user gives ``make_predict_fn(base_model_id, adapter_id)`` returning
+The user gives a ``SuppliedModel``, which loads a base and attaches adapters to
+it, or one function ``make_predict_fn(base_model_id, adapter_id)``. Both end in
 ``predict(input_ids, attention_mask) -> scores`` on NumPy arrays of shape
 ``(rows, max_len)``. Rows stay in their partitions (no grouping by project,
 which would cap parallelism at the project count and hold a whole project in
@@ -11,7 +12,10 @@ per worker and adapters load on first use.
 
 from __future__ import annotations
 
+import uuid
+from collections import OrderedDict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,41 +29,84 @@ from estimark.session import ship_package
 PredictFn = Callable[[np.ndarray, np.ndarray], np.ndarray]
 MakePredictFn = Callable[[str, str], PredictFn]
 
-_WORKER_MODELS: dict[tuple, PredictFn] = {}
+# Models and adapters that a Python worker keeps; the least recently used go.
+KEPT_MODELS = 2
+KEPT_ADAPTERS = 32
 
 
-def _cached(make_predict_fn: MakePredictFn, base_model_id: str, adapter_id: str) -> PredictFn:
-    key = (id(make_predict_fn), base_model_id, adapter_id)
-    fn = _WORKER_MODELS.get(key)
-    if fn is None:
-        fn = make_predict_fn(base_model_id, adapter_id)
-        _WORKER_MODELS[key] = fn
-    return fn
+@dataclass(frozen=True)
+class SuppliedModel:
+    """A model in two steps, so that adapters share a loaded base:
+    ``load_base(base_model_id)`` and ``attach(base, adapter_id)``, which returns
+    the predict function."""
+
+    load_base: Callable[[str], object]
+    attach: Callable[[object, str], PredictFn]
+
+
+class _Loaded:
+    """Bases and adapters of one model in this worker."""
+
+    def __init__(self, model: SuppliedModel):
+        self.model = model
+        self.bases: dict[str, object] = {}
+        self.adapters: OrderedDict[tuple[str, str], PredictFn] = OrderedDict()
+
+    def predict_fn(self, base_model_id: str, adapter_id: str) -> PredictFn:
+        key = (base_model_id, adapter_id)
+        if key not in self.adapters:
+            if base_model_id not in self.bases:
+                self.bases[base_model_id] = self.model.load_base(base_model_id)
+            self.adapters[key] = self.model.attach(self.bases[base_model_id], adapter_id)
+            if len(self.adapters) > KEPT_ADAPTERS:
+                self.adapters.popitem(last=False)
+        self.adapters.move_to_end(key)
+        return self.adapters[key]
+
+
+_WORKER_MODELS: OrderedDict[str, _Loaded] = OrderedDict()
+
+
+def _loaded(key: str, model: SuppliedModel) -> _Loaded:
+    """The worker's copy of the model that the driver gave ``key``."""
+    if key not in _WORKER_MODELS:
+        _WORKER_MODELS[key] = _Loaded(model)
+        if len(_WORKER_MODELS) > KEPT_MODELS:
+            _WORKER_MODELS.popitem(last=False)
+    _WORKER_MODELS.move_to_end(key)
+    return _WORKER_MODELS[key]
 
 
 def score_batches(
     encoded: DataFrame,
-    make_predict_fn: MakePredictFn,
+    model: SuppliedModel | MakePredictFn,
     key_cols: list[str],
     batch_size: int = 16,
 ) -> DataFrame:
     """``key_cols + [y_pred]`` for rows carrying ``base_model_id``,
     ``adapter_id``, ``input_ids`` and ``attention_mask``.
 
-    The score of a row does not depend on the batch size or partitioning.
+    ``model`` is a ``SuppliedModel`` or a ``make_predict_fn``. The score of a row
+    does not depend on the batch size or partitioning.
     """
     ship_package(encoded.sparkSession)
+    if not isinstance(model, SuppliedModel):
+        make = model
+        model = SuppliedModel(lambda base_model_id: base_model_id, lambda base, adapter_id: make(base, adapter_id))
+    # Made here once per call: functions that are unpickled have no identity.
+    key = uuid.uuid4().hex
     cols = [*key_cols, "base_model_id", "adapter_id", "input_ids", "attention_mask"]
     src = encoded.select(*cols)
     out_schema = T.StructType([*[src.schema[c] for c in key_cols], T.StructField("y_pred", T.DoubleType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        loaded = _loaded(key, model)
         for pdf in batches:
             if pdf.empty:
                 continue
             preds = np.empty(len(pdf), dtype=np.float64)
             for (base, adapter), idx in pdf.groupby(["base_model_id", "adapter_id"], sort=False).indices.items():
-                fn = _cached(make_predict_fn, base, adapter)
+                fn = loaded.predict_fn(base, adapter)
                 ids = np.stack(pdf["input_ids"].iloc[idx].to_numpy()).astype(np.int64)
                 mask = np.stack(pdf["attention_mask"].iloc[idx].to_numpy()).astype(np.int64)
                 for start in range(0, len(idx), batch_size):
@@ -76,11 +123,9 @@ class WeightTableModel:
     """A per-project model read from written weight tables of the default
     estimator (``component, project, token_id, n, value`` Parquet).
 
-    ``make_predict_fn(base_model_id, adapter_id)`` loads the shared ``base``
-    weights once per worker and a project's ``bias`` and ``delta`` weights
-    when that adapter is first used. Adapter ids map to projects through
-    ``adapters`` (adapter_id -> project). Both tables are bounded by the
-    vocabulary size, so they fit in a worker's memory.
+    The shared ``base`` weights load once per worker. Attaching an adapter reads
+    its own project's ``bias`` and ``delta`` weights only, which are bounded by
+    the vocabulary. Adapter ids map to projects through ``adapters``.
     """
 
     def __init__(self, weights_path: str, adapters: dict[str, str], vocab_size: int):
@@ -88,38 +133,31 @@ class WeightTableModel:
         self.adapters = dict(adapters)
         self.vocab_size = vocab_size
 
-    def _tables(self) -> tuple[np.ndarray, dict[str, float], dict[str, tuple[np.ndarray, np.ndarray]]]:
-        """Base vector, biases and per-project deltas, read once per worker."""
-        key = ("weights", self.weights_path)
-        cached = _WORKER_MODELS.get(key)
-        if cached is None:
-            import pyarrow.dataset as ds
-
-            table = ds.dataset(self.weights_path, format="parquet").to_table(
-                columns=["component", "project", "token_id", "value"]
-            ).to_pandas()
-            base = np.zeros(self.vocab_size + 1)
-            b = table[table["component"] == "base"]
-            base[b["token_id"].to_numpy(dtype=np.int64)] = b["value"].to_numpy()
-            biases = {
-                p: float(v) for p, v in table.loc[table["component"] == "bias", ["project", "value"]].itertuples(index=False)
-            }
-            d = table[table["component"] == "delta"]
-            deltas = {
-                p: (g["token_id"].to_numpy(dtype=np.int64), g["value"].to_numpy()) for p, g in d.groupby("project")
-            }
-            cached = (base, biases, deltas)
-            _WORKER_MODELS[key] = cached
-        return cached
-
-    def make_predict_fn(self, base_model_id: str, adapter_id: str) -> PredictFn:
-        base, biases, deltas = self._tables()
+    @property
+    def supplied(self) -> SuppliedModel:
+        return SuppliedModel(self.load_base, self.attach)
+
+    def _read(self, component: str, project: str | None = None) -> pd.DataFrame:
+        import pyarrow.dataset as ds
+
+        wanted = ds.field("component") == component
+        if project is not None:
+            wanted &= ds.field("project") == project
+        table = ds.dataset(self.weights_path, format="parquet").to_table(columns=["token_id", "value"], filter=wanted)
+        return table.to_pandas()
+
+    def load_base(self, base_model_id: str) -> np.ndarray:
+        base = np.zeros(self.vocab_size + 1)
+        rows = self._read("base")
+        base[rows["token_id"].to_numpy(dtype=np.int64)] = rows["value"].to_numpy()
+        return base
+
+    def attach(self, base: np.ndarray, adapter_id: str) -> PredictFn:
         project = self.adapters[adapter_id]
-        bias = biases.get(project, float("nan"))
+        biases, deltas = self._read("bias", project)["value"], self._read("delta", project)
+        bias = float(biases.iloc[0]) if len(biases) else float("nan")
         weight = base.copy()
-        if project in deltas:
-            ids, values = deltas[project]
-            weight[ids] += values
+        weight[deltas["token_id"].to_numpy(dtype=np.int64)] += deltas["value"].to_numpy()
         weight[0] = 0.0
 
         def predict(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:

@@ -95,7 +95,7 @@ def test_batch_scorer_agrees_with_join_scorer(spark, tables, tmp_path, batch_siz
     ).repartition(3)
     model = WeightTableModel(path, {"p": "p", "q": "q"}, cfg.vocab_size)
     batched = {(r.file_name, r.line_no): r.y_pred
-               for r in score_batches(enc, model.make_predict_fn, ["file_name", "line_no"], batch_size).collect()}
+               for r in score_batches(enc, model.supplied, ["file_name", "line_no"], batch_size).collect()}
     assert batched.keys() == joined.keys()
     assert all(math.isclose(batched[k], joined[k], rel_tol=1e-9, abs_tol=1e-12) for k in joined)
 
