@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estimark.session import new_output_dir
+
 
 class ValidationError(ValueError):
     """Raised when input fails a check; the message names the offenders."""
 
 
-# How many offenders a failure message spells out; the count is always exact.
-MESSAGE_OFFENDERS = 50
+# A longer list of offenders goes to a file that the message names.
+MESSAGE_OFFENDERS = 1000
 
 
 def fail_if_empty(df: DataFrame, message: str) -> None:
@@ -28,18 +30,20 @@ def fail_if_empty(df: DataFrame, message: str) -> None:
 def fail_if_any(offences: DataFrame, what: str, describe: Column | None = None) -> None:
     """Raise when ``offences`` has a row, naming the offenders.
 
-    The exact count comes from one aggregate; up to ``MESSAGE_OFFENDERS``
-    offenders are spelled out, ordered, so the message is stable.
+    All are named in order. Over ``MESSAGE_OFFENDERS`` of them are written as
+    text to the shared folder, and the message says where.
     """
     text = describe if describe is not None else F.to_json(F.struct(*offences.columns))
     named = offences.select(text.alias("_o"))
     head = [r["_o"] for r in named.orderBy("_o").limit(MESSAGE_OFFENDERS + 1).collect()]
     if not head:
         return
-    total = len(head) if len(head) <= MESSAGE_OFFENDERS else named.count()
-    head = head[:MESSAGE_OFFENDERS]
-    more = "" if total <= len(head) else f" (and {total - len(head)} more)"
-    raise ValidationError(f"{what}: {total} offence(s): " + "; ".join(head) + more)
+    if len(head) <= MESSAGE_OFFENDERS:
+        raise ValidationError(f"{what}: {len(head)} offence(s): " + "; ".join(head))
+    path = new_output_dir(offences.sparkSession, "offences")
+    named.orderBy("_o").write.text(path)
+    total = offences.sparkSession.read.text(path).count()
+    raise ValidationError(f"{what}: {total} offence(s), all listed in {path}: " + "; ".join(head[:MESSAGE_OFFENDERS]) + "; ...")
 
 
 def require_number(c: Column, label: Column | str) -> Column:

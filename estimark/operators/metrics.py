@@ -64,13 +64,10 @@ def accuracy_within(evidence: DataFrame, tolerance: float = 1.0) -> DataFrame:
     )
 
 
-# Largest band of candidate values ranked in one task per group.
-MAX_BAND_ROWS = 2_000_000
-# Rounds of narrowing before the remaining band is ranked as it is.
-MAX_NARROWING_ROUNDS = 6
-# Quantile grid of one narrowing round: each round keeps about 3 / GRID of
-# the band.
-GRID = 1000
+# Distinct values of one group that a single task may put in order.
+MAX_BAND_ROWS = 1_000_000
+# Equal parts into which a wider band is cut.
+BAND_PARTS = 4096
 
 
 def exact_median(
@@ -83,96 +80,41 @@ def exact_median(
     """Exact median of ``value_col`` per group: the middle value for odd n,
     the mean of the two middle values for even n.
 
-    A group's values are never gathered in one task. Each group keeps a band
-    ``[lo, hi]`` known to hold its middle ranks, with ``below`` values under
-    it. While a band has more than ``max_band_rows`` rows, a mergeable
-    percentile sketch over the band proposes a narrower one around the
-    target ranks, and exact counts accept it only if the middle ranks still
-    fall inside. A band of one distinct value answers directly (heavy ties);
-    otherwise the final, small band is ranked. The result is exact.
+    Values are counted first, so a value costs one row however often it occurs.
+    Where a group has more than ``max_band_rows`` distinct values, their range is
+    cut into equal parts, and the counts of the parts tell which one holds the
+    middle rank; that part is cut again until it is small enough. The values
+    left are ranked by running counts.
     """
     keys = list(group_cols) or ["_all"]
     data = (df if group_cols else df.withColumn("_all", F.lit(0))).select(*keys, F.col(value_col).alias("_v"))
-    state = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
-        *keys,
-        F.floor((F.col("_n") + 1) / 2).alias("_k1"),
-        (F.floor(F.col("_n") / 2) + 1).alias("_k2"),
-        F.lit(None).cast("double").alias("_lo"),
-        F.lit(None).cast("double").alias("_hi"),
-        F.lit(0).cast("long").alias("_below"),
-    )
+    counts = checkpointed(data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    # One row for each of the two middle ranks: ``_k`` counts within the band.
+    middle = F.array(F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)
+    state = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_m")
+    ).select(*keys, F.posexplode(middle).alias("_which", "_k"), "_lo", "_hi", "_m")
     state = checkpointed(state)
-
-    def in_band(frame: DataFrame) -> DataFrame:
-        return frame.filter(
-            (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
-        )
-
-    for _ in range(MAX_NARROWING_ROUNDS):
-        band = in_band(small_side_join(data, state, keys))
-        sized = band.groupBy(*keys, "_k1", "_k2", "_lo", "_hi", "_below").agg(
-            F.count(F.lit(1)).alias("_m"), F.min("_v").alias("_min"), F.max("_v").alias("_max")
-        )
-        wide = sized.filter((F.col("_m") > max_band_rows) & (F.col("_min") < F.col("_max")))
-        if wide.isEmpty():
+    each = [*keys, "_which"]
+    while True:
+        band = small_side_join(counts, state, keys).filter("_v BETWEEN _lo AND _hi")
+        if state.filter((F.col("_m") > max_band_rows) & (F.col("_lo") < F.col("_hi"))).isEmpty():
             break
-        # One sketch per wide group over a fixed grid of quantiles; the grid
-        # points around the target ranks become the next band.
-        sketch = (
-            small_side_join(band, wide.select(*keys, "_m"), keys, how="inner")
-            .groupBy(*keys, "_m")
-            .agg(F.percentile_approx("_v", F.array(*[F.lit(g / GRID) for g in range(GRID + 1)]), APPROX_ACCURACY).alias("_grid"))
-        )
-        targets = small_side_join(sketch, state, keys)
-        idx_lo = F.greatest(F.floor((F.col("_k1") - F.col("_below")) / F.col("_m") * GRID) - 1, F.lit(0))
-        idx_hi = F.least(F.ceil((F.col("_k2") - F.col("_below")) / F.col("_m") * GRID) + 1, F.lit(GRID))
-        proposal = targets.select(
-            *keys,
-            F.element_at("_grid", (idx_lo + 1).cast("int")).alias("_nlo"),
-            F.element_at("_grid", (idx_hi + 1).cast("int")).alias("_nhi"),
-        )
-        checked_counts = (
-            small_side_join(band, proposal, keys)
-            .groupBy(*keys, "_nlo", "_nhi")
-            .agg(
-                F.sum((F.col("_v") < F.col("_nlo")).cast("long")).alias("_under"),
-                F.sum(((F.col("_v") >= F.col("_nlo")) & (F.col("_v") <= F.col("_nhi"))).cast("long")).alias("_inside"),
-            )
-        )
-        nxt = small_side_join(state, checked_counts, keys, how="left")
-        accept = (
-            F.col("_nlo").isNotNull()
-            & (F.col("_below") + F.col("_under") < F.col("_k1"))
-            & (F.col("_below") + F.col("_under") + F.col("_inside") >= F.col("_k2"))
+        # Halves keep the width finite for any pair of values.
+        share = (F.col("_v") / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)
+        part = F.when(F.col("_lo") < F.col("_hi"), F.least(F.floor(share * BAND_PARTS), F.lit(BAND_PARTS - 1))).otherwise(0)
+        parts = band.groupBy(*each, "_k", part.alias("_part")).agg(
+            F.sum("_c").alias("_in"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_m")
         )
+        upto = F.sum("_in").over(Window.partitionBy(*each).orderBy("_part"))
         state = checkpointed(
-            nxt.select(
-                *keys,
-                "_k1",
-                "_k2",
-                F.when(accept, F.col("_nlo")).otherwise(F.col("_lo")).alias("_lo"),
-                F.when(accept, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
-                F.when(accept, F.col("_below") + F.col("_under")).otherwise(F.col("_below")).alias("_below"),
-            )
+            parts.withColumn("_upto", upto)
+            .filter("_upto >= _k AND _upto - _in < _k")
+            .select(*each, (F.col("_k") - F.col("_upto") + F.col("_in")).alias("_k"), "_lo", "_hi", "_m")
         )
-    band = in_band(small_side_join(data, state, keys))
-    sized = band.groupBy(*keys).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    single = sized.filter(F.col("_min") == F.col("_max")).select(*keys, F.col("_min").alias(out_col))
-    several = small_side_join(band, sized.filter(F.col("_min") < F.col("_max")).select(*keys), keys, how="left_semi")
-    w = Window.partitionBy(*keys).orderBy("_v")
-    r1 = F.col("_k1") - F.col("_below")
-    r2 = F.col("_k2") - F.col("_below")
-    ranked = (
-        several.withColumn("_r", F.row_number().over(w))
-        .filter((F.col("_r") == r1) | (F.col("_r") == r2))
-        .groupBy(*keys)
-        .agg(
-            ((F.max(F.when(F.col("_r") == r1, F.col("_v"))) + F.max(F.when(F.col("_r") == r2, F.col("_v")))) / 2).alias(
-                out_col
-            )
-        )
-    )
-    picked = single.unionByName(ranked)
+    upto = F.sum("_c").over(Window.partitionBy(*each).orderBy("_v"))
+    found = band.withColumn("_upto", upto).filter("_upto >= _k AND _upto - _c < _k")
+    picked = found.groupBy(*keys).agg(F.avg("_v").alias(out_col))
     return picked if group_cols else picked.drop("_all")
 
 

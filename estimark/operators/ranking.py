@@ -28,8 +28,12 @@ PARTIAL_LIMIT_MAX_N = 1000
 def first_n_per_group(
     df: DataFrame, group_cols: list[str], order_cols: list, n: int, rank_col: str = "rank"
 ) -> DataFrame:
-    """Rows with rank 1..n per group in ``order_cols`` order, rank attached."""
-    if n is not None and n <= PARTIAL_LIMIT_MAX_N:
+    """Rows with rank 1..n per group in ``order_cols`` order, rank attached.
+
+    Above ``PARTIAL_LIMIT_MAX_N`` rows are ranked in blocks, if the first order
+    column is given by name: it then holds whole numbers, ascending.
+    """
+    if n is not None and (n <= PARTIAL_LIMIT_MAX_N or not isinstance(order_cols[0], str)):
         w = Window.partitionBy(*group_cols).orderBy(*order_cols)
         return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
     ranked = rank_within_groups(df, group_cols, order_cols[0], order_cols[1:], rank_col)
