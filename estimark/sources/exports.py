@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estimark.config import EXPORT_COLUMNS, ID_CANDIDATES
+from estimark.config import EXPORT_COLUMNS, ID_CANDIDATES, MISSING_VALUE_WORDS
 from estimark.functions.text import project_from_filename
-from estimark.operators.guards import ValidationError, fail_if_any, fail_if_empty
+from estimark.operators.guards import ValidationError, fail_if_empty
 from estimark.operators.joins import small_side_join
 
-# Widest export header the raw CSV reader binds.
-MAX_EXPORT_COLUMNS = 64
+# Cells per row that the raw CSV reader starts with; wider files double it.
+EXPORT_COLUMNS_READ = 64
 
 
 def scan_issue_files(issue_files: DataFrame, tracker_issues: DataFrame) -> DataFrame:
@@ -66,6 +66,8 @@ def read_headered_csvs(
     options: dict | None = None,
     base_path: str | None = None,
     what: str = "file",
+    partitions: tuple[str, ...] = (),
+    width: int = EXPORT_COLUMNS_READ,
 ) -> tuple[DataFrame, DataFrame]:
     """Read headered CSV files whose columns differ per file.
 
@@ -76,12 +78,16 @@ def read_headered_csvs(
     may span lines, so each file is parsed whole (``multiLine``); files are
     read in parallel. Every row is read as positional cells and the first row
     of each file is its header, so files whose columns differ in set or order
-    are never bound by position (see ``bind_by_header``).
+    are never bound by position (see ``by_header``). A blank header cell stays in
+    ``header`` as an empty name, so the names after it keep their places.
+    ``partitions`` names the partition columns, which are read as text.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         raise ValidationError(f"no {what} given")
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_EXPORT_COLUMNS)])
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    for name in partitions:
+        schema = schema.add(name, T.StringType())
     reader = (
         spark.read.schema(schema)
         .option("header", False)
@@ -99,7 +105,7 @@ def read_headered_csvs(
         if "PATH_NOT_FOUND" in str(err):
             raise ValidationError(f"no {what} matches {paths}") from err
         raise
-    cell_names = {f"_c{i}" for i in range(MAX_EXPORT_COLUMNS)}
+    cell_names = {f"_c{i}" for i in range(width)}
     extra = [c for c in parsed.columns if c not in cell_names]
     raw = parsed.select(
         F.col("_metadata.file_path").alias("_path"),
@@ -109,20 +115,22 @@ def read_headered_csvs(
         # multiLine parses one file in one task, so this id grows in file
         # order within a file.
         F.monotonically_increasing_id().alias("_pos"),
-        F.array(*[F.col(f"_c{i}") for i in range(MAX_EXPORT_COLUMNS)]).alias("_cells"),
+        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_cells"),
+        F.col(f"_c{width - 1}").isNotNull().alias("_full"),
     )
     fail_if_empty(raw.select("file_name"), f"no {what} matches {paths}")
     # Files are told apart by full path: names may repeat across folders.
     first = raw.groupBy("_path").agg(F.min("_pos").alias("_first"))
     rows = raw.join(first, "_path")
+    named = F.transform("_cells", lambda c, i: F.when(F.trim(c) != "", i + 1).otherwise(0))
     headers = rows.filter(F.col("_pos") == F.col("_first")).select(
         "_path",
         "file_name",
-        F.filter("_cells", lambda c: c.isNotNull()).alias("header"),
+        F.transform(F.slice("_cells", F.lit(1), F.array_max(named)), lambda c: F.coalesce(c, F.lit(""))).alias("header"),
         "modified_at",
     )
-    too_wide = headers.filter(F.size("header") >= MAX_EXPORT_COLUMNS).select("file_name")
-    fail_if_any(too_wide, f"headers wider than {MAX_EXPORT_COLUMNS - 1} columns", F.col("file_name"))
+    if not raw.filter("_full").isEmpty():  # there may be more cells than were read
+        return read_headered_csvs(spark, paths, options, base_path, what, partitions, 2 * width)
     data = (
         rows.filter(F.col("_pos") != F.col("_first"))
         .join(headers.select("_path", "header"), "_path")
@@ -146,6 +154,6 @@ def read_export_csvs(spark: SparkSession, paths: list[str] | str) -> tuple[DataF
         "file_name",
         "line_no",
         *[by_header(c).alias(c) for c in EXPORT_COLUMNS if c != "storypoint"],
-        by_header("storypoint").cast("double").alias("storypoint"),
+        F.when(~by_header("storypoint").isin(*MISSING_VALUE_WORDS), by_header("storypoint")).cast("double").alias("storypoint"),
     ).select("file_name", "line_no", *EXPORT_COLUMNS)
     return headers, lines

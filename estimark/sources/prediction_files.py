@@ -18,6 +18,7 @@ def read_prediction_files(spark: SparkSession, predictions_dir: str) -> DataFram
         predictions_dir,
         options={k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "mode")},
         base_path=predictions_dir,
+        partitions=(PROJECT_PARTITION,),
     )
     text = ("issue_id", "project", "title")
     numbers = ("y_true", "y_pred", "abs_error")
