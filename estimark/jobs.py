@@ -141,8 +141,10 @@ def ingest_issue_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
     fail_if_any(missing.unionByName(shared), "issue export files rejected", F.col("o"))
     out = os.path.join(out_dir or new_output_dir(spark, "ingest_issue_files"), "issues")
-    write_issues_table(canonical_issues(inputs.lines), out)
-    return spark.read.parquet(out).select(
+    issues = canonical_issues(inputs.lines)
+    write_issues_table(issues, out)
+    # The schema keeps project names that look like numbers as text.
+    return spark.read.schema(issues.schema).parquet(out).select(
         "project", "row_ord", "issue_id", "title", "description", "storypoint", "split_mark"
     )
 
@@ -324,7 +326,8 @@ def write_project_metrics(
 ) -> DataFrame:
     """Write a run's per-project metrics as one CSV; returns it read back."""
     out = out_path or os.path.join(new_output_dir(spark, "write_project_metrics"), "metrics")
-    write_metrics_op(mae_per_project(spark, tables_dir, run_id), out)
+    inputs = _inputs(spark, tables_dir)
+    write_metrics_op(M.mae_per_project(EV.validated_evidence(inputs, _run(inputs, run_id))), out)
     return read_project_metrics(spark, out)
 
 
@@ -335,7 +338,7 @@ def write_run_summary(
     """Write a run's one-object JSON summary; returns it read back."""
     inputs = _inputs(spark, tables_dir)
     rid = _run(inputs, run_id)
-    n = mae_per_project(spark, tables_dir, rid).count()
+    n = checkpointed(M.mae_per_project(EV.validated_evidence(inputs, rid))).count()
     out = out_path or os.path.join(new_output_dir(spark, "write_run_summary"), "summary")
     write_summary_op(EV.run_summary(inputs, rid, n, generated_at or EV.now_text()), out)
     return read_run_summary(spark, out, EV.SUMMARY_SCHEMA)
@@ -359,7 +362,7 @@ def compare_run_maes(
     ids = sorted(inputs.run_configs())
     a = ids[0] if run_a is None else run_a
     b = (ids[1] if len(ids) > 1 else ids[0]) if run_b is None else run_b
-    return EV.compare_run_maes(EV.all_run_metrics(EV.all_runs_evidence(inputs)), a, b)
+    return EV.compare_run_maes(EV.all_run_metrics(EV.all_runs_evidence(inputs, sorted({a, b}))), a, b)
 
 
 # --- the default estimator --------------------------------------------------
@@ -434,7 +437,7 @@ def score_supplied_model(spark: SparkSession, tables_dir: str, run_id: int | Non
     text = eval_text_expr("title", "description", cfg.use_description)
     encoded = encode_op(routed, text, ["file_name", "line_no", "project", "base_model_id", "adapter_id"], cfg.max_len)
     model = _weight_model(spark, inputs, "score_supplied_model")
-    return score_batches(encoded, model.make_predict_fn, ["file_name", "line_no", "project"], cfg.batch_size)
+    return score_batches(encoded, model.supplied, ["file_name", "line_no", "project"], cfg.batch_size)
 
 
 def evaluate_supplied_model(
@@ -447,7 +450,7 @@ def evaluate_supplied_model(
     cfg = inputs.run_config(_run(inputs, run_id))
     model = _weight_model(spark, inputs, "evaluate_supplied_model")
     out = out_dir or new_output_dir(spark, "evaluate_supplied_model")
-    return EV.evaluate_model(inputs, model.make_predict_fn, cfg, out)
+    return EV.evaluate_model(inputs, model.supplied, cfg, out)
 
 
 def score_requests_supplied_model(
@@ -464,7 +467,7 @@ def score_requests_supplied_model(
         max_len,
     )
     model = _weight_model(spark, inputs, "score_requests_supplied_model")
-    raw = score_batches(encoded, model.make_predict_fn, ["request_id"], batch_size).withColumnRenamed("y_pred", "raw")
+    raw = score_batches(encoded, model.supplied, ["request_id"], batch_size).withColumnRenamed("y_pred", "raw")
     return suggest_op(raw, "raw").select(
         "request_id", F.lit(project).alias("project"), "raw", F.col("final").alias("estimate"), "raw_text",
         F.col("final_text").alias("estimate_text"),

@@ -70,10 +70,10 @@ def missing_scores(scored: DataFrame) -> DataFrame:
     return scored.filter(F.col("y_pred").isNull()).select("file_name", "line_no", "project")
 
 
-def raise_on_missing_scores(scored: DataFrame, run_id: int) -> None:
+def raise_on_missing_scores(scored: DataFrame, run_id: int | None = None) -> None:
     fail_if_any(
         missing_scores(scored),
-        f"run {run_id}: evaluated lines without a score",
+        ("" if run_id is None else f"run {run_id}: ") + "evaluated lines without a score",
         F.concat_ws(":", "file_name", F.col("line_no").cast("string")),
     )
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from estimark.config import ModelConfig
 from estimark.functions.text import compose_eval_text, is_train_mark, is_usable_label, token_ids
 from estimark.operators.joins import small_side_join
+from estimark.session import checkpointed
 
 WEIGHT_COLUMNS = ("component", "project", "token_id", "n", "value")
 
@@ -112,7 +113,7 @@ def fit_project_models(coerced: DataFrame, cfg: ModelConfig = ModelConfig()) ->
     ``coerced`` holds project, title, description (as ``coerce_issue_fields``),
     storypoint and split_mark.
     """
-    return weights_from_statistics(token_statistics(coerced, cfg).persist(), cfg.shrinkage)
+    return weights_from_statistics(checkpointed(token_statistics(coerced, cfg)), cfg.shrinkage)
 
 
 def score_ids(

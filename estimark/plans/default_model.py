@@ -53,7 +53,7 @@ def score_default_model(inputs: Inputs, weights: DataFrame, cfg: ModelConfig, li
 
 def default_model_evidence(inputs: Inputs, weights: DataFrame, cfg: ModelConfig, limit: int | None) -> DataFrame:
     """Evidence of the default model on each project's first ``limit`` test lines."""
-    evaluated = evaluated_lines(inputs, limit, with_description=cfg.use_description)
+    evaluated = checkpointed(evaluated_lines(inputs, limit, with_description=cfg.use_description))
     preds = score_default_model(inputs, weights, cfg, evaluated).select(*LINE_KEYS, "y_pred")
     scored = evaluated.join(preds, LINE_KEYS, "left")
     where = F.concat(F.lit("project "), F.col("project"), F.lit(" has no training line"))

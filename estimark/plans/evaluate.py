@@ -32,6 +32,7 @@ from estimark.operators.validation import raise_on_report, validate_issue_files
 from estimark.plans.inputs import Inputs
 from estimark.session import checkpointed
 from estimark.sinks.writers import (
+    CSV_READ_OPTIONS,
     CSV_WRITE_OPTIONS,
     PROJECT_PARTITION,
     read_predictions,
@@ -121,6 +122,15 @@ def run_summary(inputs: Inputs, run_id: int, projects_evaluated: int, generated_
     )
 
 
+def validated_evidence(inputs: Inputs, run_id: int) -> DataFrame:
+    """Row evidence of a run whose inputs and scores pass every check."""
+    cfg = inputs.run_config(run_id)
+    validate_run(inputs, run_id, cfg)
+    scored = checkpointed(scored_lines(inputs, run_id, cfg))
+    raise_on_missing_scores(scored, run_id)
+    return prediction_evidence(scored)
+
+
 def evaluate_run(
     inputs: Inputs, run_id: int, out_dir: str, generated_at: str | None = None
 ) -> DataFrame:
@@ -130,11 +140,7 @@ def evaluate_run(
     (one CSV) and ``out_dir/summary`` (one JSON object); returns the metrics
     ``project, test_size, mae`` as written, sorted by project.
     """
-    cfg = inputs.run_config(run_id)
-    validate_run(inputs, run_id, cfg)
-    scored = checkpointed(scored_lines(inputs, run_id, cfg))
-    raise_on_missing_scores(scored, run_id)
-    evidence = prediction_evidence(scored)
+    evidence = validated_evidence(inputs, run_id)
     write_predictions(evidence, os.path.join(out_dir, "predictions"))
     return write_run_reports(inputs, run_id, evidence, out_dir, generated_at)
 
@@ -194,7 +200,7 @@ def evaluate_model(
     )
     scores = score_batches(encoded, make_predict_fn, ["file_name", "line_no"], cfg.batch_size)
     scored = checkpointed(evaluated.join(scores, ["file_name", "line_no"], "left"))
-    raise_on_missing_scores(scored, 0)
+    raise_on_missing_scores(scored)
     evidence = prediction_evidence(scored)
     write_predictions(evidence, os.path.join(out_dir, "predictions"))
     metrics_path = os.path.join(out_dir, "metrics")
@@ -238,13 +244,23 @@ def finished_projects(inputs: Inputs, evidence: DataFrame, predictions_dir: str)
                 F.count(F.lit(1)).alias("_n"),
                 F.sum(_row_digest()).alias("_d"),
                 F.countDistinct("_file").alias("_files"),
+                F.min(F.regexp_extract("_file", "^(.*)/", 1)).alias("_folder"),
                 F.sum(F.col("_corrupt").isNotNull().cast("long")).alias("_bad"),
                 F.sum((F.col("project") != F.col("for_project")).cast("long")).alias("_moved"),
             )
             .filter("_files = 1 AND _bad = 0 AND _moved = 0")
-            .select(F.col("for_project").alias("project"), "_n", "_d")
+            .select(F.col("for_project").alias("project"), "_n", "_d", "_folder")
         )
         found.count()
+        # An unreadable file next to a complete one has no rows above, but it is
+        # in the listing, which reads no file.
+        folder = F.regexp_extract("_file", "^(.*)/", 1)
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(predictions_dir)
+        single = (
+            listed.select(F.col("_metadata.file_path").alias("_file"))
+            .groupBy(folder.alias("_folder")).count().filter("count = 1").select("_folder")
+        )
+        found = found.join(single, "_folder", "left_semi").drop("_folder")
     except Exception as err:  # no readable predictions yet: nothing is finished
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
             return expected.select("project").limit(0)
@@ -260,11 +276,7 @@ def resume_run(inputs: Inputs, run_id: int, out_dir: str, generated_at: str | No
     written once, at the end. Restarting at any point gives the same folder
     as an uninterrupted ``evaluate_run``.
     """
-    cfg = inputs.run_config(run_id)
-    validate_run(inputs, run_id, cfg)
-    scored = checkpointed(scored_lines(inputs, run_id, cfg))
-    raise_on_missing_scores(scored, run_id)
-    evidence = prediction_evidence(scored)
+    evidence = validated_evidence(inputs, run_id)
     predictions_dir = os.path.join(out_dir, "predictions")
     done = finished_projects(inputs, evidence, predictions_dir)
     todo = evidence.join(F.broadcast(done), "project", "left_anti")
@@ -305,14 +317,19 @@ def evaluated_lines_all_runs(inputs: Inputs, configs: dict[int, EvalConfig] | No
     )
 
 
-def all_runs_evidence(inputs: Inputs) -> DataFrame:
-    """Evidence rows of every recorded run, tagged with ``run_id``.
+def all_runs_evidence(inputs: Inputs, run_ids: list[int] | None = None) -> DataFrame:
+    """Evidence rows of every recorded run, or of ``run_ids``, tagged with ``run_id``.
 
     A run failing validation, or lacking a score for an evaluated line,
     fails the job naming the run.
     """
     configs = inputs.run_configs()
-    per_run = evaluated_lines_all_runs(inputs, configs)
+    if run_ids is not None:
+        if unknown := sorted(set(run_ids) - set(configs)):
+            raise ValidationError(f"no recorded run {', '.join(map(str, unknown))}")
+        configs = {r: configs[r] for r in run_ids}
+    # Ranked once, for the checks and for scoring.
+    per_run = checkpointed(evaluated_lines_all_runs(inputs, configs))
     _validate_runs(inputs, configs, per_run)
     scores = inputs.model_scores.select("run_id", "file_name", "line_no", "y_pred").dropDuplicates(
         ["run_id", "file_name", "line_no"]
@@ -392,7 +409,7 @@ def evaluate_all_runs(inputs: Inputs, out_dir: str, generated_at: str | None = N
         metrics.repartition("run_id")
         .sortWithinPartitions("run_id", "project")
         .write.mode("overwrite")
-        .option("header", "true")
+        .options(**CSV_WRITE_OPTIONS)
         .partitionBy("run_id")
         .csv(metrics_dir)
     )
@@ -417,7 +434,7 @@ def evaluate_all_runs(inputs: Inputs, out_dir: str, generated_at: str | None = N
     )
     schema = "project STRING, test_size BIGINT, mae DOUBLE, run_id BIGINT"
     return (
-        spark.read.option("header", "true")
+        spark.read.options(**CSV_READ_OPTIONS)
         .schema(schema)
         .csv(metrics_dir)
         .select("run_id", "project", "test_size", "mae")

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +83,8 @@ def ingest_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the ingest stream; returns the two streaming queries.
+    """Start the ingest stream; returns its streaming queries: one for
+    accepted lines, unless every file is rejected, and one for rejected ones.
 
     Lines of files that pass validation are appended to ``out_dir/issues``
     (partitioned by project); lines of rejected files go to
@@ -102,26 +104,30 @@ def ingest_stream(
     bad = verdicts.filter(F.col("reason").isNotNull()).select("file_name", "reason")
 
     like = spark.read.parquet(lines_path)
-    stream = read_stream(spark, lines_path, like, max_files_per_trigger).dropDuplicates(["file_name", "line_no"])
-
-    canonical = canonical_issues(issue_lines(good, stream))
+    arriving = read_stream(spark, lines_path, like, max_files_per_trigger)
+    key = ["file_name", "line_no"]
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    accepted = (
-        canonical.writeStream.format("parquet")
-        .partitionBy("project")
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "issues"))
-        .trigger(**trigger)
-        .start(os.path.join(out_dir, "issues"))
-    )
-    rejected_lines = stream.join(F.broadcast(bad), "file_name").select("file_name", "line_no", "reason")
-    rejected = (
+    started = []
+    if not good.isEmpty():
+        canonical = canonical_issues(issue_lines(good, arriving.dropDuplicates(key)))
+        # A batch makes one file per project and million lines, not one per task.
+        canonical = canonical.repartition("project", F.floor(F.col("row_ord") / 1_000_000))
+        started.append(
+            canonical.writeStream.format("parquet")
+            .partitionBy("project")
+            .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "issues"))
+            .trigger(**trigger)
+            .start(os.path.join(out_dir, "issues"))
+        )
+    rejected_lines = arriving.join(F.broadcast(bad), "file_name").select(*key, "reason").dropDuplicates(key)
+    started.append(
         rejected_lines.writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "rejected"))
         .trigger(**trigger)
         .start(os.path.join(out_dir, "rejected"))
     )
-    return accepted, rejected
+    return started
 
 
 def stream_ingest_issue_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,7 +136,13 @@ def stream_ingest_issue_files(spark: SparkSession, tables_dir: str, out_dir: str
     out = out_dir or new_output_dir(spark, "stream_ingest_issue_files")
     for q in ingest_stream(spark, t.issue_files, t.path("tracker_issues"), out):
         _drain(q)
-    return spark.read.parquet(os.path.join(out, "issues")).select(*ISSUE_COLUMNS)
+    schema = canonical_issues(issue_lines(t.issue_files, t.tracker_issues)).schema
+    try:
+        return spark.read.schema(schema).parquet(os.path.join(out, "issues")).select(*ISSUE_COLUMNS)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema).select(*ISSUE_COLUMNS)  # every file was rejected
 
 
 # --- estimate requests --------------------------------------------------------
@@ -176,7 +188,13 @@ def stream_estimate_requests(spark: SparkSession, tables_dir: str, out_dir: str
     """Estimate requests as they arrive, each request exactly once."""
     inputs = Inputs.from_tables(spark, tables_dir)
     out = out_dir or new_output_dir(spark, "stream_estimate_requests")
-    weights = DM.fit_and_write_weights(inputs, ModelConfig(), os.path.join(out, "weights"))
+    path = os.path.join(out, "weights")
+    try:  # a restarted stream goes on with the model it began with
+        weights = spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        weights = DM.fit_and_write_weights(inputs, ModelConfig(), path)
     _drain(request_stream(spark, weights, Tables(spark, tables_dir).path("estimate_requests"), out))
     return read_suggestions(spark, out)
 
