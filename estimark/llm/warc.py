@@ -36,7 +36,7 @@ _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One WARC 1.1 record. Bytes that may not stand in a header are escaped."""
-    uri = re.sub(rb"[^\x21-\x7e]", lambda m: b"%%%02X" % m[0], (url or "").encode()).decode()
+    uri = re.sub(rb"[^\x21-\x7e]", lambda m: b"%%%02X" % ord(m[0]), (url or "").encode()).decode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     head = [
