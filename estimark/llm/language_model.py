@@ -258,7 +258,9 @@ def score_texts(docs: DataFrame, held_out, tuning_docs: int = TUNING_DOCS) -> Da
         ranked, order, top["c"].to_numpy()[order], [_stretch(t).astype(np.float32) for t in tables],
         np.full((GATES, 3), 0.35), np.zeros((GATES, STEPS), np.float32),
     )
-    sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(tuning_docs).select("text").toPandas()["text"]
+    # Only ids are sorted, so that no task sends texts that are not chosen.
+    chosen = training.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(tuning_docs)
+    sample = training.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text").toPandas()["text"]
     _tune(model, tables, [t or "" for t in sample])
 
     found = docs.mapInArrow(
