@@ -50,6 +50,11 @@ def is_blank(c: Column | str) -> Column:
     return ~_col(c).rlike(NON_BLANK_PATTERN)
 
 
+def without_white_space(c: Column | str) -> Column:
+    """The text without the characters that ``is_blank`` ignores."""
+    return F.regexp_replace(_col(c), r"(?U)[\s\x{1c}-\x{1f}]+", "")
+
+
 def compose_eval_text(title: Column | str, description: Column | str, use_description: bool) -> Column:
     """Text a model reads in evaluation.
 

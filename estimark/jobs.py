@@ -2,7 +2,8 @@
 
 ``tables_dir`` holds the input tables as Parquet (``issue_files``,
 ``tracker_issues``, ``model_registry``, ``runs``, ``model_scores``,
-``estimate_requests``, ``story_samples``). Run parameters are keyword
+``estimate_requests``, ``story_samples``, ``issue_variants``,
+``score_adapters``). Run parameters are keyword
 arguments with the defaults of the recorded evaluation setup; a job that
 evaluates "one run" takes the earliest recorded run unless told otherwise.
 Jobs that write outputs put them in ``out_dir`` or, when none is given, in a
@@ -21,8 +22,10 @@ from estimark.functions.numeric import clamp_nonnegative as clamp_expr
 from estimark.functions.numeric import round_to_half as round_expr
 from estimark.functions.text import compose_eval_text as eval_text_expr
 from estimark.functions.text import compose_request_text as request_text_expr
+from estimark.functions.text import is_usable_label
 from estimark.operators import metrics as M
 from estimark.operators import profile as P
+from estimark.operators.adapters import check_scoring_adapters as check_adapters_op
 from estimark.operators.encode import encode_fixed_length as encode_op
 from estimark.operators.evidence import route_project_model as route_op
 from estimark.operators.guards import ValidationError, fail_if_any
@@ -30,6 +33,7 @@ from estimark.operators.prepare import canonical_issues, filter_test_split as fi
 from estimark.operators.prepare import head_per_project as head_op
 from estimark.operators.ranking import first_n_per_group
 from estimark.operators.scoring import WeightTableModel, adapters_of, score_batches, with_model
+from estimark.operators.similar import similar_past_issues as similar_op
 from estimark.operators.suggest import suggest_estimates as suggest_op
 from estimark.operators.suggest import suggestion_calibration as calibration_op
 from estimark.operators.suggest import suggestion_error_metrics as suggestion_metrics_op
@@ -52,7 +56,7 @@ from estimark.sinks.writers import (
 )
 from estimark.sources.exports import file_projects, scan_issue_files as scan_op
 from estimark.sources.tables import Tables
-from estimark.sources.variants import normalize_issue_variants as normalize_op
+from estimark.sources.variants import canonical_variants, normalize_issue_variants as normalize_op, with_originals
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> Inputs:
@@ -154,6 +158,22 @@ def normalize_issue_variants(spark: SparkSession, tables_dir: str, project: str
     return normalize_op(Tables(spark, tables_dir).story_samples, project)
 
 
+def ingest_issue_variants(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copies of issues with renamed columns or merged text, written as a
+    canonical issues table, each line checked against the original exports."""
+    issues = canonical_variants(Tables(spark, tables_dir).issue_variants)
+    checked = with_originals(issues, _inputs(spark, tables_dir).coerced).select(
+        "project", F.col("line_no").alias("row_ord"), F.lit(None).cast("string").alias("issue_id"),
+        "title", "description", "storypoint", "split_mark", "file_name", "originals", "same_label",
+    )
+    out = os.path.join(out_dir or new_output_dir(spark, "ingest_issue_variants"), "issues")
+    write_issues_table(checked, out)
+    return spark.read.schema(checked.schema).parquet(out).select(
+        "file_name", F.col("row_ord").alias("line_no"), "project", "title", "description", "storypoint", "split_mark",
+        "originals", "same_label",
+    )
+
+
 # --- text and encoding ------------------------------------------------------
 
 
@@ -223,6 +243,12 @@ def raw_score_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.raw_score_anomalies(t.model_scores, t.tracker_issues)
 
 
+def check_scoring_adapters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which adapters produced each run's scores, and whether they are the projects' own."""
+    t = Tables(spark, tables_dir)
+    return check_adapters_op(t.model_scores, t.score_adapters, t.model_registry)
+
+
 # --- evidence and metrics of one run ----------------------------------------
 
 
@@ -416,6 +442,32 @@ def score_requests(spark: SparkSession, tables_dir: str, project: str = "harborv
     return DM.score_requests(inputs, weights, project)
 
 
+def estimate_story_samples(spark: SparkSession, tables_dir: str, project: str = "harborview") -> DataFrame:
+    """Suggestions for every story of the legacy sample with one project's model."""
+    inputs = _inputs(spark, tables_dir)
+    path = os.path.join(new_output_dir(spark, "estimate_story_samples"), "weights")
+    return DM.estimate_story_samples(inputs.story_samples, DM.fit_and_write_weights(inputs, ModelConfig(), path), project)
+
+
+def evaluate_default_model_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default estimator with each recorded run's settings, next to the
+    error of that run's own scores."""
+    return DM.evaluate_default_model_by_run(_inputs(spark, tables_dir), new_output_dir(spark, "evaluate_default_model_by_run"))
+
+
+def cross_project_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each project's model estimates every project's test lines."""
+    return DM.cross_project_errors(_inputs(spark, tables_dir), new_output_dir(spark, "cross_project_errors"))
+
+
+def similar_past_issues(spark: SparkSession, tables_dir: str, k: int = 5, min_similarity: float = 0.3) -> DataFrame:
+    """For each distinct request, the labelled issues of its project with the
+    most similar titles."""
+    inputs = _inputs(spark, tables_dir)
+    requests = DM.distinct_requests(inputs.estimate_requests).withColumn("project", F.lower(F.trim("project")))
+    return similar_op(requests, inputs.coerced.filter(is_usable_label("storypoint")), k, min_similarity)
+
+
 # --- a model the user supplies ----------------------------------------------
 
 

@@ -169,3 +169,60 @@ SELECT file_name, line_no, {_encode_select('ids')} FROM enc"""
 ENCODE_REQUESTS_SQL = f"""WITH {DISTINCT_REQUESTS_CTE},
 enc AS (SELECT request_id, {token_ids_sql(REQUEST_TEXT_SQL_EXPR)} AS ids FROM requests)
 SELECT request_id, {_encode_select('ids')} FROM enc"""
+
+WHITE_SPACE_CLASS_SQL = "[" + NON_BLANK_CLASS_SQL.removeprefix("[^")
+
+
+def _known_text(*columns: str) -> str:
+    """The first of ``columns`` that is neither null nor a missing-value word."""
+    return "coalesce(" + ", ".join(f"CASE WHEN {c} NOT IN ({MISSING_WORDS_SQL_LIST}) THEN {c} END" for c in columns) + ")"
+
+
+def _compact_sql(title: str, description: str) -> str:
+    return f"regexp_replace(coalesce({title}, '') || coalesce({description}, ''), '{WHITE_SPACE_CLASS_SQL}', '', 'g')"
+
+
+INGEST_ISSUE_VARIANTS_SQL = f"""WITH {COERCED_CTE},
+variants AS (
+  SELECT file_name, line_no, project, {_known_text('title', 'concat')} AS title,
+    {_known_text('description', 'user_story')} AS description, coalesce(story_points, point) AS storypoint, split_mark
+  FROM issue_variants),
+known AS (SELECT project, {_compact_sql('title', 'description')} AS text, storypoint FROM coerced),
+matches AS (
+  SELECT v.file_name, v.line_no, count(*) AS n,
+    bool_or(coalesce(k.storypoint = v.storypoint AND NOT isnan(v.storypoint), false)) AS same
+  FROM variants v JOIN known k ON k.project = v.project AND k.text = {_compact_sql('v.title', 'v.description')}
+  GROUP BY v.file_name, v.line_no)
+SELECT v.*, coalesce(m.n, 0) AS originals, m.same AS same_label
+FROM variants v LEFT JOIN matches m USING (file_name, line_no)"""
+
+CHECK_SCORING_ADAPTERS_SQL = f"""WITH scores AS (SELECT DISTINCT run_id, file_name, line_no FROM model_scores),
+records AS (SELECT DISTINCT run_id, file_name, line_no, adapter_id FROM score_adapters),
+counts AS (
+  SELECT run_id, {PROJECT_SQL_EXPR} AS project, adapter_id, count(*) AS n_scores
+  FROM scores LEFT JOIN records USING (run_id, file_name, line_no) GROUP BY ALL)
+SELECT run_id, project, adapter_id, n_scores,
+  CASE WHEN adapter_id IS NULL THEN 'none'
+       WHEN EXISTS (SELECT 1 FROM model_registry r WHERE r.project = c.project AND r.adapter_id = c.adapter_id) THEN 'own'
+       WHEN EXISTS (SELECT 1 FROM model_registry r WHERE r.adapter_id = c.adapter_id) THEN 'other'
+       ELSE 'unknown' END AS status
+FROM counts c"""
+
+
+def _title_words_sql(title: str) -> str:
+    return f"list_distinct(regexp_extract_all(lower({title}), '[\\p{{L}}\\p{{N}}]+'))"
+
+
+SIMILAR_PAST_ISSUES_SQL = f"""WITH {COERCED_CTE},
+{DISTINCT_REQUESTS_CTE},
+asked AS (SELECT request_id, lower(trim(project)) AS project, {_title_words_sql('title')} AS a FROM requests),
+past AS (SELECT project, file_name, line_no, storypoint, {_title_words_sql('title')} AS b FROM coerced
+         WHERE storypoint IS NOT NULL AND NOT isnan(storypoint)),
+pairs AS (
+  SELECT request_id, file_name, line_no, storypoint,
+    len(list_intersect(a, b)) / (len(a) + len(b) - len(list_intersect(a, b))) AS similarity
+  FROM asked JOIN past USING (project) WHERE len(a) > 0 AND len(b) > 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY similarity DESC, line_no, file_name) AS rnk
+  FROM pairs WHERE similarity >= 0.3)
+SELECT request_id, rnk::INTEGER AS rank, file_name, line_no, similarity, storypoint FROM ranked WHERE rnk <= 5"""

@@ -119,6 +119,48 @@ def score_batches(
     return src.mapInPandas(run, out_schema)
 
 
+def cross_model_errors(
+    encoded: DataFrame, model: SuppliedModel, base_model_id: str, adapters: dict[str, str], batch_size: int = 256
+) -> DataFrame:
+    """``model_project, project, test_size, mae``: every row of ``encoded``
+    (project, storypoint, input_ids, attention_mask) predicted with every
+    adapter of one shared base. ``adapters`` maps adapter ids to projects.
+
+    Errors are summed where the rows are, so only sums per pair of projects
+    move. Each pass over the rows uses as many adapters as a worker keeps.
+    """
+    ship_package(encoded.sparkSession)
+    key = uuid.uuid4().hex
+    columns = "model_project string, project string, n long, total double"
+
+    def errors(block: list[tuple[str, str]]):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            loaded = _loaded(key, model)
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                ids = np.stack(pdf["input_ids"].to_numpy()).astype(np.int64)
+                mask = np.stack(pdf["attention_mask"].to_numpy()).astype(np.int64)
+                for adapter_id, project in block:
+                    fn = loaded.predict_fn(base_model_id, adapter_id)
+                    preds = [fn(ids[k : k + batch_size], mask[k : k + batch_size]) for k in range(0, len(ids), batch_size)]
+                    error = (pdf["storypoint"] - np.concatenate(preds)).abs().groupby(pdf["project"])
+                    sums = error.agg(["size", "sum"]).reset_index()
+                    sums.columns = ["project", "n", "total"]
+                    yield sums.assign(model_project=project)[["model_project", "project", "n", "total"]]
+
+        return run
+
+    listed = sorted(adapters.items())
+    src = encoded.select("project", "storypoint", "input_ids", "attention_mask")
+    sums = encoded.sparkSession.createDataFrame([], columns)
+    for begin in range(0, len(listed), KEPT_ADAPTERS):
+        sums = sums.unionByName(src.mapInPandas(errors(listed[begin : begin + KEPT_ADAPTERS]), columns))
+    return sums.groupBy("model_project", "project").agg(
+        F.sum("n").alias("test_size"), (F.sum("total") / F.sum("n")).alias("mae")
+    )
+
+
 class WeightTableModel:
     """A per-project model read from written weight tables of the default
     estimator (``component, project, token_id, n, value`` Parquet).

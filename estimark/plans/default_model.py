@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from estimark.config import EvalConfig, ModelConfig
 from estimark.functions.numeric import clamp_nonnegative, format_fixed, round_to_half
-from estimark.functions.text import compose_request_text, is_usable_label, is_validation_mark, token_ids
+from estimark.functions.text import (
+    compose_eval_text,
+    compose_request_text,
+    empty_if_missing,
+    is_usable_label,
+    is_validation_mark,
+    token_ids,
+)
+from estimark.operators.encode import encode_fixed_length
 from estimark.operators.evidence import prediction_evidence
 from estimark.operators.guards import ValidationError, fail_if_any
 from estimark.operators.joins import small_side_join
@@ -23,7 +31,16 @@ from estimark.operators.model import (
     weights_from_statistics,
     with_token_ids,
 )
-from estimark.plans.evaluate import evaluated_lines, now_text, summary_of_config
+from estimark.operators.prepare import filter_test_split
+from estimark.operators.scoring import WeightTableModel, cross_model_errors
+from estimark.plans.evaluate import (
+    all_run_metrics,
+    evaluated_lines,
+    evidence_with_run,
+    now_text,
+    scored_lines_all_runs,
+    summary_of_config,
+)
 from estimark.plans.inputs import Inputs
 from estimark.operators.validation import raise_on_report, validate_issue_files
 from estimark.session import checkpointed
@@ -195,10 +212,88 @@ def estimate_backlog_requests(inputs: Inputs, out_dir: str, cfg: ModelConfig = M
     return inputs.spark.read.parquet(out)
 
 
+def weights_of_project(weights: DataFrame, project: str) -> DataFrame:
+    """The shared weights and those of one project; fails if it has none."""
+    if weights.filter((F.col("component") == "bias") & (F.col("project") == project)).isEmpty():
+        raise ValidationError(f"project {project} has no training line")
+    return weights.filter(F.col("project").isNull() | (F.col("project") == project))
+
+
 def score_requests(inputs: Inputs, weights: DataFrame, project: str = "harborview", cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """``request_id, raw``: every distinct request scored with ``project``'s
     model, whatever project the request names."""
-    if weights.filter((F.col("component") == "bias") & (F.col("project") == project)).isEmpty():
-        raise ValidationError(f"project {project} has no training line")
     rows = request_rows(distinct_requests(inputs.estimate_requests), cfg, F.lit(project))
-    return score_ids(rows, weights, ["request_id"], cfg.vocab_size).select("request_id", F.col("y_pred").alias("raw"))
+    return score_ids(rows, weights_of_project(weights, project), ["request_id"], cfg.vocab_size).select("request_id", F.col("y_pred").alias("raw"))
+
+
+def estimate_story_samples(
+    samples: DataFrame, weights: DataFrame, project: str = "harborview", cfg: ModelConfig = ModelConfig()
+) -> DataFrame:
+    """``title, user_story, point, raw, estimate`` for every row of a legacy
+    story sample, with ``project``'s model.
+
+    Rows with the same token ids are scored once, and ``point`` is never read.
+    """
+    text = compose_request_text(empty_if_missing("title"), "user_story")
+    rows = samples.select("title", "user_story", "point", token_ids(text, cfg.vocab_size, cfg.max_len).alias("ids"))
+    texts = rows.select("ids").distinct().withColumn("project", F.lit(project))
+    scores = score_ids(texts, weights_of_project(weights, project), ["ids"], cfg.vocab_size)
+    return rows.join(scores, "ids").select(
+        "title", "user_story", "point", F.col("y_pred").alias("raw"), round_to_half(clamp_nonnegative("y_pred")).alias("estimate")
+    )
+
+
+def evaluate_default_model_by_run(inputs: Inputs, out_dir: str) -> DataFrame:
+    """``run_id, project, test_size, default_mae, supplied_mae``: the default
+    estimator with each recorded run's settings, next to the run's own scores
+    on the same lines.
+
+    Runs with equal text settings share one fit and one scoring of their lines.
+    Fails where a run's evaluation would, or when an evaluated project has no
+    training line.
+    """
+    scored = scored_lines_all_runs(inputs)
+    settings: dict[tuple[int, bool], list[int]] = {}
+    for run_id, run in inputs.run_configs().items():
+        settings.setdefault((run.max_len, run.use_description), []).append(run_id)
+    supplied, default = evidence_with_run(scored), None
+    for n, ((max_len, use_description), run_ids) in enumerate(settings.items()):
+        cfg = ModelConfig(max_len=max_len, use_description=use_description)
+        weights = fit_and_write_weights(inputs, cfg, os.path.join(out_dir, f"weights-{n}"))
+        lines = scored.filter(F.col("run_id").isin(run_ids)).drop("y_pred")
+        trained = weights.filter(F.col("component") == "bias").select("project")
+        fail_if_any(
+            lines.select("run_id", "project").distinct().join(trained, "project", "left_anti"),
+            "projects without training lines",
+            F.concat(F.lit("run "), F.col("run_id").cast("string"), F.lit(" "), F.col("project")),
+        )
+        texts = inputs.coerced.join(lines.select(*LINE_KEYS).distinct(), LINE_KEYS, "left_semi")
+        preds = score_default_model(inputs, weights, cfg, texts).select(*LINE_KEYS, "y_pred")
+        part = evidence_with_run(lines.join(preds, LINE_KEYS, "left"))
+        default = part if default is None else default.unionByName(part)
+    ours = all_run_metrics(default).withColumnRenamed("mae", "default_mae")
+    theirs = all_run_metrics(supplied).select("run_id", "project", F.col("mae").alias("supplied_mae"))
+    return ours.join(theirs, ["run_id", "project"]).select("run_id", "project", "test_size", "default_mae", "supplied_mae")
+
+
+def cross_project_errors(inputs: Inputs, out_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
+    """``model_project, project, test_size, mae``: every test line predicted
+    with the model of every project that has training lines."""
+    path = os.path.join(out_dir, "weights")
+    weights = fit_and_write_weights(inputs, cfg, path)
+    projects = [r["project"] for r in weights.filter(F.col("component") == "bias").select("project").collect()]
+    model = WeightTableModel(path, {p: p for p in projects}, cfg.vocab_size)
+    return cross_model_errors(encoded_test_lines(inputs, cfg), model.supplied, "default", {p: p for p in projects})
+
+
+def encoded_test_lines(inputs: Inputs, cfg: ModelConfig = ModelConfig()) -> DataFrame:
+    """``project, storypoint, input_ids, attention_mask`` of all test lines;
+    fails, naming the lines, when a label is null or NaN."""
+    test = filter_test_split(inputs.coerced)
+    fail_if_any(
+        test.filter(~is_usable_label("storypoint")),
+        "test lines without a label",
+        F.concat_ws(":", "file_name", F.col("line_no").cast("string")),
+    )
+    text = compose_eval_text("title", "description", cfg.use_description)
+    return encode_fixed_length(test, text, ["project", "storypoint"], cfg.max_len, cfg.vocab_size)

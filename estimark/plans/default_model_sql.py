@@ -6,6 +6,7 @@ from __future__ import annotations
 from estimark.operators.prepare_sql import (
     COERCED_CTE,
     DISTINCT_REQUESTS_CTE,
+    MISSING_WORDS_SQL_LIST,
     REQUEST_TEXT_SQL_EXPR,
     TEST_RANKED_CTE,
     token_ids_sql,
@@ -109,3 +110,26 @@ SCORE_REQUESTS_SQL = f"""WITH {_weights_ctes()},
 rows AS (SELECT request_id, 'harborview' AS project, ids FROM sent),
 {_score_ctes('rows', 'request_id')}
 SELECT request_id, y_pred AS raw FROM pred"""
+
+ESTIMATE_STORY_SAMPLES_SQL = f"""WITH {_weights_ctes()},
+samples AS (
+  SELECT row_number() OVER () AS row_key, title, user_story, point,
+    CASE WHEN title IN ({MISSING_WORDS_SQL_LIST}) THEN '' ELSE title END AS shown FROM story_samples),
+rows AS (
+  SELECT row_key, 'harborview' AS project,
+    {token_ids_sql("shown || CASE WHEN length(user_story) > 0 THEN chr(10) || chr(10) || user_story ELSE '' END")} AS ids
+  FROM samples),
+{_score_ctes('rows', 'row_key')}
+SELECT s.title, s.user_story, s.point, p.y_pred AS raw,
+  round_even((CASE WHEN isnan(p.y_pred) OR p.y_pred < 0 THEN 0.0 ELSE p.y_pred END) * 2, 0) / 2 AS estimate
+FROM samples s JOIN pred p USING (row_key)"""
+
+CROSS_PROJECT_ERRORS_SQL = f"""WITH {_weights_ctes()},
+rows AS (
+  SELECT c.file_name || '#' || c.line_no || '#' || b.project AS row_key, c.project AS line_project, c.storypoint,
+    b.project, {token_ids_sql('c.title')} AS ids
+  FROM coerced c CROSS JOIN bias b WHERE contains(lower(c.split_mark), 'test')),
+{_score_ctes('rows', 'row_key')}
+SELECT r.project AS model_project, r.line_project AS project, count(*) AS test_size,
+  avg(abs(r.storypoint - p.y_pred)) AS mae
+FROM rows r JOIN pred p USING (row_key) GROUP BY r.project, r.line_project"""

@@ -318,7 +318,12 @@ def evaluated_lines_all_runs(inputs: Inputs, configs: dict[int, EvalConfig] | No
 
 
 def all_runs_evidence(inputs: Inputs, run_ids: list[int] | None = None) -> DataFrame:
-    """Evidence rows of every recorded run, or of ``run_ids``, tagged with ``run_id``.
+    """Evidence rows of every recorded run, or of ``run_ids``, tagged with ``run_id``."""
+    return evidence_with_run(scored_lines_all_runs(inputs, run_ids))
+
+
+def scored_lines_all_runs(inputs: Inputs, run_ids: list[int] | None = None) -> DataFrame:
+    """Evaluated lines of every recorded run, or of ``run_ids``, with the run's scores.
 
     A run failing validation, or lacking a score for an evaluated line,
     fails the job naming the run.
@@ -340,7 +345,7 @@ def all_runs_evidence(inputs: Inputs, run_ids: list[int] | None = None) -> DataF
         "runs with evaluated lines lacking a score",
         F.col("run_id").cast("string"),
     )
-    return evidence_with_run(scored)
+    return scored
 
 
 def evidence_with_run(scored: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checking written prediction files against the written metrics file."""
+"""Reading prediction files, and checking them against a metrics file."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from estimark.operators.guards import ValidationError
 from estimark.sinks.writers import CSV_READ_OPTIONS, PROJECT_PARTITION, read_project_metrics
-from estimark.sources.exports import by_header, read_headered_csvs
+from estimark.sources.exports import by_header, id_column_of, read_headered_csvs
+
+_HEADERED = {k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "mode")}
 
 
 def read_prediction_files(spark: SparkSession, predictions_dir: str) -> DataFrame:
@@ -16,7 +18,7 @@ def read_prediction_files(spark: SparkSession, predictions_dir: str) -> DataFram
     _, rows = read_headered_csvs(
         spark,
         predictions_dir,
-        options={k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "mode")},
+        options=_HEADERED,
         base_path=predictions_dir,
         partitions=(PROJECT_PARTITION,),
     )
@@ -29,6 +31,27 @@ def read_prediction_files(spark: SparkSession, predictions_dir: str) -> DataFram
     )
 
 
+def read_recorded_results(spark: SparkSession, results_dir: str) -> DataFrame:
+    """All ``predictions_<project>.csv`` files of a results folder as one table.
+
+    ``project, id_column, issue_id, title, y_true, y_pred, abs_error``. Each
+    file's columns are bound by its own header, in which the id column keeps
+    its source name or is absent. An id written as 'nan' or empty is null.
+    Other files of the folder are not read; a folder without predictions fails.
+    """
+    options = _HEADERED | {"pathGlobFilter": "predictions_*.csv"}
+    _, rows = read_headered_csvs(spark, results_dir, options=options, what="predictions file")
+    rows = rows.withColumn("id_column", id_column_of("header"))
+    issue_id = F.element_at("_cells", F.array_position("header", F.col("id_column")).cast("int"))
+    return rows.select(
+        by_header("project").alias("project"),
+        "id_column",
+        F.when(F.col("id_column").isNotNull() & ~issue_id.isin("nan", ""), issue_id).alias("issue_id"),
+        F.coalesce(by_header("title"), F.lit("")).alias("title"),
+        *[by_header(c).cast("double").alias(c) for c in ("y_true", "y_pred", "abs_error")],
+    )
+
+
 def metrics_from_prediction_files(spark: SparkSession, predictions_dir: str, metrics_path: str) -> DataFrame:
     """``project, test_size, mae, mae_recorded, agree`` per prediction file.
 

@@ -14,6 +14,8 @@ TABLE_NAMES = (
     "model_scores",
     "estimate_requests",
     "story_samples",
+    "issue_variants",
+    "score_adapters",
 )
 
 

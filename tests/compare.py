@@ -15,7 +15,8 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_NAMES:
         path = os.path.join(tables_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

@@ -63,6 +63,11 @@ CASES = {
     "estimate_backlog_requests": (jobs.estimate_backlog_requests, dsql.ESTIMATE_BACKLOG_REQUESTS_SQL),
     "stream_estimate_requests": (stream_jobs.stream_estimate_requests, ssql.STREAM_ESTIMATE_REQUESTS_SQL),
     "score_requests": (jobs.score_requests, dsql.SCORE_REQUESTS_SQL),
+    "ingest_issue_variants": (jobs.ingest_issue_variants, psql.INGEST_ISSUE_VARIANTS_SQL),
+    "check_scoring_adapters": (jobs.check_scoring_adapters, psql.CHECK_SCORING_ADAPTERS_SQL),
+    "similar_past_issues": (jobs.similar_past_issues, psql.SIMILAR_PAST_ISSUES_SQL),
+    "estimate_story_samples": (jobs.estimate_story_samples, dsql.ESTIMATE_STORY_SAMPLES_SQL),
+    "cross_project_errors": (jobs.cross_project_errors, dsql.CROSS_PROJECT_ERRORS_SQL),
 }
 
 # Jobs that must stop on the dirty tables (null labels among evaluated lines).
@@ -71,7 +76,7 @@ STOPS_ON_ODD = {
     "error_metrics_per_project", "overall_error_metrics", "error_by_true_points", "suggestion_error_metrics",
     "worst_predictions_per_project", "suggestion_calibration", "evaluate_supplied_scores", "write_predictions", "write_project_metrics",
     "evaluate_all_runs", "best_run_per_project", "compare_run_maes", "evaluate_default_model", "evaluate_supplied_model",
-    "evaluate_mean_label_baseline",
+    "evaluate_mean_label_baseline", "cross_project_errors",
 }
 
 
