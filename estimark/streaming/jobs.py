@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estimark.config import ModelConfig
+from estimark.operators.guards import require_number
 from estimark.operators.prepare import canonical_issues, issue_lines
 from estimark.operators.validation import check_required_columns, duplicate_projects
 from estimark.plans import default_model as DM
@@ -218,7 +219,8 @@ def score_stream(
 
     ``evaluated`` holds each run's evaluated lines (run_id, file_name,
     line_no, project, storypoint). A score counts once (repeats are dropped
-    by key) and only when its line is evaluated for its run. The per-run,
+    by key) and only when its line is evaluated for its run; if its value or
+    label is null or NaN the stream fails, naming run, file and line. The per-run,
     per-project totals are kept as streaming state and the whole metrics
     table is rewritten after every micro-batch.
     """
@@ -229,16 +231,13 @@ def score_stream(
     )
     lines = evaluated.select("run_id", "file_name", "line_no", "project", "storypoint")
     counted = stream.join(lines, ["run_id", "file_name", "line_no"])
-    error = F.abs(F.col("storypoint") - F.col("y_pred"))
-    totals = counted.groupBy("run_id", "project").agg(
-        F.count(F.lit(1)).alias("test_size"),
-        F.sum(error).alias("_sum"),
-        F.count(error).alias("_n"),
-    )
+    where = F.format_string("score or label of run %d, %s line %d", "run_id", "file_name", "line_no")
+    error = F.abs(require_number(F.col("storypoint"), where) - require_number(F.col("y_pred"), where))
+    totals = counted.groupBy("run_id", "project").agg(F.count(F.lit(1)).alias("test_size"), F.sum(error).alias("_sum"))
     target = os.path.join(out_dir, "metrics")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("run_id", "project", "test_size", (F.col("_sum") / F.col("_n")).alias("mae")).write.mode(
+        batch.select("run_id", "project", "test_size", (F.col("_sum") / F.col("test_size")).alias("mae")).write.mode(
             "overwrite"
         ).parquet(target)
 

@@ -10,7 +10,7 @@ STREAM_INGEST_ISSUE_FILES_SQL = INGEST_ISSUE_FILES_SQL
 
 STREAM_ESTIMATE_REQUESTS_SQL = ESTIMATE_BACKLOG_REQUESTS_SQL
 
-# Only scored evaluated lines count; the mean skips a line without a label.
+# Only scored evaluated lines count.
 STREAM_EVALUATE_SCORES_SQL = f"""WITH {COERCED_CTE},
 {TEST_RANKED_CTE},
 per_run AS (

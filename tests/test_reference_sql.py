@@ -76,7 +76,7 @@ STOPS_ON_ODD = {
     "error_metrics_per_project", "overall_error_metrics", "error_by_true_points", "suggestion_error_metrics",
     "worst_predictions_per_project", "suggestion_calibration", "evaluate_supplied_scores", "write_predictions", "write_project_metrics",
     "evaluate_all_runs", "best_run_per_project", "compare_run_maes", "evaluate_default_model", "evaluate_supplied_model",
-    "evaluate_mean_label_baseline", "cross_project_errors",
+    "evaluate_mean_label_baseline", "cross_project_errors", "stream_evaluate_scores",
 }
 
 
