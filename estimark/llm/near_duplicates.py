@@ -6,6 +6,11 @@ shingles of least hash and keeps them in text order, so it agrees between texts
 that have the same passages in the same order. Texts that share a sketch are
 candidates, and a banded alignment of their words decides.
 
+A large group of texts with one sketch is first compared with a few central
+texts. That joins near copies of one text. What such a group still holds of
+different classes, as when unrelated texts quote one passage, is compared
+wherever two texts share one of their rarest shingles, as all near duplicates do.
+
 Texts are near duplicates when at least ``similarity`` of all their distinct
 shingles are in both (Jaccard) and the aligned words make up that share too.
 """
@@ -69,6 +74,21 @@ def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": piece.column("doc_id").take(pa.array(text)), "sketch": sketch.view(np.int64)})
 
 
+def distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, shingle, size): every shingle of each text once, and how many it has."""
+    for piece in pieces(batches):
+        words = split_words(piece.column("text"))
+        at = window_starts(words, SHINGLE)
+        text, shingle = words.text[at], shingle_hashes(word_hashes(words), SHINGLE)[at]
+        order = np.lexsort((shingle, text))
+        text, shingle = text[order], shingle[order]
+        new = np.ones(len(text), dtype=bool)
+        new[1:] = (text[1:] != text[:-1]) | (shingle[1:] != shingle[:-1])
+        text, shingle = text[new], shingle[new]
+        size = np.bincount(text, minlength=piece.num_rows)[text]
+        yield pa.record_batch({"doc_id": piece.column("doc_id").take(pa.array(text)), "shingle": shingle.view(np.int64), "size": size})
+
+
 def aligned_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
     """Words of ``a`` matched in order with words of ``b``, no further than
     ``band`` positions off; after a difference the nearest pair of equal words
@@ -123,20 +143,9 @@ def _verify(similarity: float):
     return run
 
 
-def near_duplicate_links(docs: DataFrame, distinct: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(a, b), a < b: verified links among the ``docs`` (doc_id, text) listed in
-    ``distinct`` (doc_id), whose texts should all differ.
-
-    Within the texts that share a sketch, each is compared with ``PIVOTS`` of
-    them, those that share most sketches with most texts: the centre of a group
-    of near copies. So pairs grow with the number of texts and not with the
-    square of a group; groups of up to ``PIVOTS`` + 1 texts are compared in full.
-    """
-    ship_package(docs.sparkSession)
-    text = docs.select("doc_id", "text")
-    found = checkpointed(text.mapInArrow(sketches, "doc_id long, sketch long").join(distinct, "doc_id", "left_semi"))
-    sizes = found.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = checkpointed(found.join(sizes, "sketch"))
+def _central_pairs(shared: DataFrame) -> DataFrame:
+    """Each text of ``shared`` (doc_id, sketch) with ``PIVOTS`` of those that
+    share a sketch with it: the ones that share most sketches with most texts."""
     central = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
     first = Window.partitionBy("sketch").orderBy(F.desc("met"), F.xxhash64("doc_id"), "doc_id")
     pivots = (
@@ -145,14 +154,74 @@ def near_duplicate_links(docs: DataFrame, distinct: DataFrame, similarity: float
         .filter(F.col("place") <= PIVOTS)
         .select("sketch", F.col("doc_id").alias("pivot"))
     )
-    pairs = checkpointed(
+    return (
         shared.join(pivots, "sketch")
         .filter("doc_id <> pivot")
         .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
         .distinct()
     )
-    both = pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(similarity), "a long, b long")
+
+
+def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
+    classes = connected_components(links).toDF("doc_id", "component")
+    return rows.join(classes, "doc_id", "left").select(*rows.columns, F.coalesce("component", "doc_id").alias("class"))
+
+
+def _rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, shingle, size, rest): as many of the rarest shingles of each text as
+    it takes for any two near duplicates to have one in common. ``size`` counts
+    the text's shingles and ``rest`` those from this one on, rarest first."""
+    every = checkpointed(texts.mapInArrow(distinct_shingles, "doc_id long, shingle long, size long"))
+    common = every.groupBy("shingle").agg(F.count("*").alias("texts"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("texts", "shingle"))
+    needed = F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1
+    return every.join(common, "shingle").withColumn("rank", rank).filter(F.col("rank") <= needed).filter("texts > 1").selectExpr("doc_id", "shingle", "size", "size - rank + 1 AS rest")
+
+
+def _pairs_between_classes(rows: DataFrame, similarity: float) -> DataFrame:
+    """Texts of ``rows`` (doc_id, class, shingle, size, rest) that share a shingle
+    and not a class. If it is the rarest that they share, they have no more than
+    ``rest`` in common, which has to be enough for a link. One of the two is
+    always outside the largest class of the shingle, so a large class is never
+    laid against itself."""
+    enough = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+    sizes = rows.groupBy("shingle", "class").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
+    mixed = largest.filter("classes > 1").drop("classes")
+    rest = rows.join(mixed, "shingle").filter("class <> largest").select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "class", "size", "rest")))
+    return (
+        rest.join(rows, "shingle")
+        .filter("class <> other_class")
+        .filter(F.least("rest", "other_rest") >= enough)
+        .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+        .distinct()
+    )
+
+
+def near_duplicate_links(docs: DataFrame, distinct: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """(a, b), a < b: verified links among the ``docs`` (doc_id, text) listed in
+    ``distinct`` (doc_id), whose texts should all differ. Texts that are linked
+    through others need no link of their own.
+
+    Groups of up to ``PIVOTS`` + 1 texts with one sketch are compared in full.
+    """
+    ship_package(docs.sparkSession)
+    text = docs.select("doc_id", "text")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = checkpointed(pairs).join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
+        return checkpointed(both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(similarity), "a long, b long"))
+
+    found = checkpointed(text.mapInArrow(sketches, "doc_id long, sketch long").join(distinct, "doc_id", "left_semi"))
+    sizes = found.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = checkpointed(found.join(sizes, "sketch"))
+    links = verified(_central_pairs(shared))
+
+    large = checkpointed(_with_class(shared.filter(F.col("n") > PIVOTS + 1), links))
+    mixed = large.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    unsettled = checkpointed(large.join(mixed, "sketch", "left_semi").select("doc_id", "class").distinct())
+    rare = _rarest_shingles(text.join(unsettled, "doc_id", "left_semi"), similarity)
+    return links.union(verified(_pairs_between_classes(checkpointed(rare.join(unsettled, "doc_id")), similarity)))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

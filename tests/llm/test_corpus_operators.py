@@ -74,6 +74,18 @@ def test_near_duplicates(docs, texts):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_texts_that_quote_one_passage(spark):
+    """Forty texts are mostly one passage, but only near duplicates of their own partner."""
+    rnd = random.Random(8)
+    passage, rows, want = words(rnd, 200), [], {}
+    for k in range(40):
+        both = words(rnd, 20) + passage
+        rows += [(k, " ".join(words(rnd, 20) + both)), (k + 100, " ".join(words(rnd, 20) + both))]
+        want |= {k: k, k + 100: k}
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == want
+
+
 def test_benchmark_overlaps(spark, docs, texts):
     rnd = random.Random(6)
     item = dict((t[0], t[1]) for t in texts)[7].split()[60:90]
