@@ -4,6 +4,9 @@ A spaced seed hashes some of the words in a short span and ignores the others,
 at fixed positions. The seeds of all benchmark items are looked up among those
 of the documents. Around each hit the item is laid over the document and equal
 words are counted, so substituted words don't hide a passage.
+
+Words are compared in lower case and without punctuation and symbols. Texts are
+read twice: with the words that are nothing but those, and without them.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,27 @@ MASKS = ("110111", "11010011")
 PASSAGE = 13
 
 
+def _readings(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+    """(words, their hashes, their places in their text), first of all words and
+    then without those that are only punctuation and symbols."""
+    # In upper case first: Greek has two small sigmas.
+    lower = pc.utf8_lower(pc.utf8_upper(texts))
+    words = split_words(lower)
+    dotted = split_words(pc.replace_substring_regex(lower, r"[\p{P}\p{S}]", "."))
+    kept = dotted.data != ord(".")
+    at = np.append(0, np.cumsum(kept))
+    start, end = at[dotted.start], at[dotted.end]
+    bare, whole = np.flatnonzero(start < end), np.flatnonzero(start == end)
+    first = np.searchsorted(bare, words.first)
+    spoken = Words(dotted.data[kept], start[bare], end[bare], first)
+    hashes = np.empty(len(words), dtype=np.uint64)
+    hashes[bare] = word_hashes(spoken)
+    hashes[whole] = word_hashes(Words(words.data, words.start[whole], words.end[whole], words.first))
+    inside = np.arange(len(words)) - words.first[words.text]
+    yield words, hashes, inside
+    yield spoken, hashes[bare], inside[bare]
+
+
 def _seeds(words: Words, hashes: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     at = window_starts(words, len(mask))
     out = np.zeros(len(at), dtype=np.uint64)
@@ -50,37 +75,37 @@ def _overlap(doc: np.ndarray, item: np.ndarray, shift: int, similarity: float) -
 
 def _search(items: list[tuple[int, str]], similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tests = split_words(pa.array([t for _, t in items], pa.string()))
-        test_hashes = word_hashes(tests)
-        tables = []
-        for mask in MASKS:
-            at, seed = _seeds(tests, test_hashes, mask)
-            order = np.argsort(seed)
-            sieve = np.zeros(1 << 22, dtype=bool)
-            sieve[seed >> np.uint64(42)] = True
-            tables.append((mask, seed[order], at[order], sieve))
-        item_of = tests.text
+        known = []
+        for tests, test_hashes, _ in _readings(pa.array([t for _, t in items], pa.string())):
+            tables = []
+            for mask in MASKS:
+                at, seed = _seeds(tests, test_hashes, mask)
+                order = np.argsort(seed)
+                sieve = np.zeros(1 << 22, dtype=bool)
+                sieve[seed >> np.uint64(42)] = True
+                tables.append((mask, seed[order], at[order], sieve))
+            known.append((tests, test_hashes, tests.text, tables))
         for piece in pieces(batches):
-            words = split_words(piece.column("text"))
-            hashes, doc_of = word_hashes(words), words.text
-            found = []
-            for mask, known, places, sieve in tables:
-                at, seed = _seeds(words, hashes, mask)
-                maybe = np.flatnonzero(sieve[seed >> np.uint64(42)])
-                at, seed = at[maybe], seed[maybe]
-                left, right = np.searchsorted(known, seed), np.searchsorted(known, seed, side="right")
-                many = right - left
-                place = places[np.repeat(left, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)]
-                at = np.repeat(at, many)
-                doc, item = doc_of[at], item_of[place]
-                found.append(np.stack([doc, item, (at - words.first[doc]) - (place - tests.first[item])], axis=1))
             best: dict[tuple[int, int], tuple[int, int, int]] = {}
-            for doc, item, shift in np.unique(np.concatenate(found), axis=0).tolist():
-                whole = hashes[words.first[doc] : words.first[doc + 1]]
-                test = test_hashes[tests.first[item] : tests.first[item + 1]]
-                hit = _overlap(whole, test, shift, similarity)
-                if hit and hit[2] > best.get((doc, item), (0, 0, 0))[2]:
-                    best[doc, item] = hit
+            for (tests, test_hashes, item_of, tables), (words, hashes, which) in zip(known, _readings(piece.column("text"))):
+                doc_of, found = words.text, []
+                for mask, seeds_known, places, sieve in tables:
+                    at, seed = _seeds(words, hashes, mask)
+                    maybe = np.flatnonzero(sieve[seed >> np.uint64(42)])
+                    at, seed = at[maybe], seed[maybe]
+                    left, right = np.searchsorted(seeds_known, seed), np.searchsorted(seeds_known, seed, side="right")
+                    many = right - left
+                    place = places[np.repeat(left, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)]
+                    at = np.repeat(at, many)
+                    doc, item = doc_of[at], item_of[place]
+                    found.append(np.stack([doc, item, (at - words.first[doc]) - (place - tests.first[item])], axis=1))
+                for doc, item, shift in np.unique(np.concatenate(found), axis=0).tolist():
+                    whole = slice(words.first[doc], words.first[doc + 1])
+                    test = test_hashes[tests.first[item] : tests.first[item + 1]]
+                    hit = _overlap(hashes[whole], test, shift, similarity)
+                    if hit and hit[2] > best.get((doc, item), (0, 0, 0))[2]:
+                        begin, end = which[whole][[hit[0], hit[0] + hit[1] - 1]].tolist()
+                        best[doc, item] = begin, end - begin + 1, hit[2]
             at = [k[0] for k in best]
             yield pa.record_batch(
                 {
@@ -112,7 +137,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float
 
     ``docs`` has (doc_id, text) and ``benchmark`` (item_id, text). An overlap has
     13 words in a row, or the whole item if that is shorter, of which
-    ``similarity`` are equal in place. Items under 6 words are too common to be
+    ``similarity`` are equal in place, whatever their case and punctuation.
+    ``begin`` and ``n_words`` count all words of the document. Items under 6 words are too common to be
     evidence and take no part, nor do null texts. A larger benchmark is searched
     in blocks of ``block_chars``, each over all documents.
     """

@@ -98,6 +98,22 @@ def test_benchmark_overlaps(spark, docs, texts):
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_overlaps_whatever_case_and_punctuation(spark):
+    """The items and texts are made up for the test."""
+    item = "L'été dernier, nous avons trouvé une œuvre étrange dans la forêt près du château; elle était signée."
+    rows = [
+        (1, "un deux " + item.upper() + " trois"),
+        (2, "un - deux " + item.replace(",", " ,").replace(";", " ;").replace(".", " .")),
+        (3, item.replace("été", "«été»").replace(",", "").replace(";", "")),
+        (4, "rien de tout cela ici , vraiment rien du tout , à aucun endroit de ce texte"),
+        (5, "QUE FONT ( 2 + 2 ) ?"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    benchmark = spark.createDataFrame([(1, item), (2, "que font ( 2 + 2 ) ?")], "item_id LONG, text STRING")
+    found = {(r.doc_id, r.item_id): (r.begin, r.n_words, r.n_equal) for r in benchmark_overlaps(docs, benchmark).collect()}
+    assert found == {(1, 1): (2, 17, 17), (2, 1): (3, 19, 17), (3, 1): (0, 17, 17), (5, 2): (0, 8, 8)}
+
+
 def test_mixing(spark):
     rnd = random.Random(7)
     rows = [(k, "x " * rnd.randrange(30), ["a", "b", "c", None][min(3, rnd.randrange(6))], k) for k in range(3000)]
