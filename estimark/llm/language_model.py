@@ -1,45 +1,33 @@
-"""Scoring texts with a language model that mixes bit predictors.
-
-A text is its words in lower case and one end. Training words are ranked by
-frequency; a word's rank is written in bits, and the model predicts each bit.
-Three predictors keep counts of zeros and ones for each place in the code: one
-for that place alone, one together with the word before, and one together with
-the last very common word, which tells the language. The latter two are hashed
-tables. Their predictions are added in the logistic domain with weights chosen
-by the bit's position (the gate), and a table of what such predictions came to
-refines the result.
-
-Words beyond the ranked ones share one code. Which of them it is follows from
-its own count, looked up in the full table of word counts, which stays
-distributed. A word that training never had is one more word there.
+"""Scoring texts with a language model that counts words in context.
+
+A text is its words in lower case and one end. Training counts every word alone,
+after the word before it, and after the last very common word, which tells the
+language. A word's probability after the word before it leans on that in its
+language, and this one on that of the word alone, the more the fewer words
+training has in the same context.
+
+All counts are exact and kept for every context, so they grow with the training
+texts and stay distributed. Texts are dealt out to pieces and keys of counts to
+shards: each piece sends its keys to their shards, which add up what all pieces
+have and send the sums back.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estimark.llm.words import Words, mix, pieces, split_bytes, text_bytes, word_hashes
-from estimark.session import checkpointed, ship_package
-
-RANKED = (1 << 16) - 2
-SLOT_BITS = 21
-SLOTS = 1 << SLOT_BITS
-TUNING_DOCS = 2000
-BUCKET_BITS = 5
-GATES = BUCKET_BITS + 16
-COMMON = 64
-STEPS = 24  # of the refining table
+from estimark.llm.words import Words, mix, pieces, seeds, split_bytes, text_bytes, word_hashes
+from estimark.session import ship_package
+
+COMMON = 62
+PIECE_BYTES = 6 << 20
 END = np.uint64(0x0123456789ABCDEF)
-_BLOCK = 1 << 16
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+KEY_BITS = ~np.uint64(0xFF)  # 56 bits tell keys apart; the others take no space when packed
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -54,232 +42,159 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
     return out, words.first + np.arange(len(words.first)), words
 
 
-def _bits(token: np.ndarray, first: np.ndarray, ranked: np.ndarray, rank: np.ndarray):
-    """Every bit of the codes of ``token`` by position: (gate, which tokens,
-    bit, place in each of the three tables).
-
-    Rank 0 stands for all unranked words. A code first tells how many bits the
-    rank + 1 has, then those after its leading one."""
-    found = np.minimum(np.searchsorted(ranked, token), len(ranked) - 1)
-    value = np.where(ranked[found] == token, rank[found] + 2, 1)
-    starts = np.zeros(len(token), dtype=bool)
-    starts[first[:-1]] = True
-    before = np.append(0, value[:-1])
-    before[starts] = 0
-    here = np.arange(len(token))
-    common = np.maximum.accumulate(np.where((value > 1) & (value < COMMON), here + 1, 0))
-    common = np.append(0, common[:-1])
-    begin = np.repeat(first[:-1], np.diff(first))
-    language = np.where(common > begin, value[common - 1], 0)
-    contexts = [before.astype(np.uint64) * _A, (language + (1 << 20)).astype(np.uint64) * _A]
-    size = np.frexp(value.astype(np.float64))[1].astype(np.int64) - 1  # bits after the leading one
-
-    def places(node: np.ndarray, of: np.ndarray | slice) -> tuple[np.ndarray, ...]:
-        by = node.view(np.uint64) * _B
-        return node, *(((c[of] ^ by) * _A >> np.uint64(64 - SLOT_BITS)).view(np.int64) for c in contexts)
-
-    for k in range(BUCKET_BITS):
-        node = (1 << k) + (size >> (BUCKET_BITS - k))
-        yield k, slice(None), (size >> (BUCKET_BITS - 1 - k)) & 1, places(node, slice(None))
-    rest = here
-    for k in range(16):
-        rest = rest[size[rest] > k]
-        if not len(rest):
-            return
-        left = size[rest] - k
-        node = 32 + (1 << size[rest]) + (value[rest] >> left)
-        yield BUCKET_BITS + k, rest, (value[rest] >> (left - 1)) & 1, places(node, rest)
-
-
-def _stretch(counts: np.ndarray) -> np.ndarray:
-    """Log odds of a one, from counts of zeros and ones."""
-    return np.log((counts[..., 1] + 0.4) / (counts[..., 0] + 0.4))
-
-
-@dataclass
-class BitModel:
-    """``tables``: log odds by place; ``weights``: by gate; ``refined``: log odds
-    that predictions of each step came to, by gate."""
-
-    ranked: np.ndarray
-    rank: np.ndarray
-    counts: np.ndarray  # of the ranked words
-    tables: list[np.ndarray]
-    weights: np.ndarray
-    refined: np.ndarray
-
-    def log_odds(self, gate: int, odds: list[np.ndarray]) -> np.ndarray:
-        mixed = sum(w * o for w, o in zip(self.weights[gate], odds))
-        return (mixed + self.refined[gate][_step(mixed)]) / 2
-
-
-def _step(odds: np.ndarray) -> np.ndarray:
-    return np.clip(odds + STEPS / 2, 0, STEPS - 1).astype(np.int64)
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, limit=8 << 20):
         word, n = np.unique(_tokens(piece.column("text"))[0], return_counts=True)
         yield pa.record_batch({"word": word.view(np.int64), "n": n})
 
 
-def _count_bits(ranked: np.ndarray, rank: np.ndarray):
-    """Each task's counts of zeros and ones, as blocks of the three tables."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [np.zeros(2 * SLOTS, dtype=np.int32) for _ in range(3)]
-        for piece in pieces(batches, limit=2 << 20):
-            token, first, _ = _tokens(piece.column("text"))
-            found = zip(*([(2 * place + bit).astype(np.int32) for place in places] for _, _, bit, places in _bits(token, first, ranked, rank)))
-            for table, places in zip(tables, found):
-                table += np.bincount(np.concatenate(places), minlength=len(table)).astype(np.int32)
-        for k, table in enumerate(tables):
-            for begin in range(0, len(table), _BLOCK):
-                block = table[begin : begin + _BLOCK]
-                if block.any():
-                    yield pa.record_batch({"block": [k * len(table) + begin], "counts": pa.array([block.astype(np.float32).tobytes()], pa.binary())})
+def _most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``COMMON`` most frequent words of a task's (word, c), and a row without
+    a word that has the sum of all counts and how many words there are."""
+    word, c, total, distinct = np.zeros(0, np.int64), np.zeros(0, np.int64), 0, 0
+    for batch in batches:
+        more = batch.column("c").to_numpy()
+        total, distinct = total + int(more.sum()), distinct + len(more)
+        word, c = np.append(word, batch.column("word").to_numpy()), np.append(c, more)
+        best = np.lexsort((word, -c))[:COMMON]
+        word, c = word[best], c[best]
+    yield pa.record_batch({"word": pa.array([*word.tolist(), None], pa.int64()), "c": np.append(c, total), "distinct": np.append(np.zeros(len(c), np.int64), distinct)})
+
+
+def _keys(token: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct keys of the tokens, sorted, and which of them each token has:
+    a row each for the word, its language, the word in its language, and the word
+    after the one before it."""
+    here, begin = np.arange(len(token)), np.repeat(first[:-1], np.diff(first))
+    last = np.append(0, np.maximum.accumulate(np.where(np.isin(token, common), here + 1, 0))[:-1])
+    language = np.where(last > begin, token[last - 1], np.uint64(0))
+    by = seeds(4, 900)
+    every = [token * by[0], language * by[1] + by[0], language * by[1] + token * by[2], _before(token, first, END) * by[3] + token * by[1]]
+    found = []
+    while every:  # one at a time, to take less memory
+        own, at = np.unique(mix(every.pop(0)) & KEY_BITS, return_inverse=True)
+        found.append((own, at.astype(np.int32)))
+    keys, place = np.unique(np.concatenate([own for own, _ in found]), return_inverse=True)
+    places = np.split(place.astype(np.int32), np.cumsum([len(own) for own, _ in found])[:-1])
+    return keys, np.stack([own[at] for own, (_, at) in zip(places, found)])
+
+
+def _before(values: np.ndarray, first: np.ndarray, start) -> np.ndarray:
+    """The value of the token before each one, ``start`` for a text's first."""
+    out = np.roll(values, 1)
+    out[first[:-1]] = start
+    return out
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """First bytes of all values, then second bytes and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
+    raw = np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(raw.T).view(kind).ravel()
+
+
+def _ask(common: np.ndarray, shards: int):
+    """The keys of a piece for each shard, with their counts in its training texts."""
+
+    def run(piece: pa.Table) -> pa.Table:
+        token, first, _ = _tokens(piece.column("text").combine_chunks())
+        keys, which = _keys(token, first, common)
+        training = np.repeat(~piece.column("held_out").to_numpy(), np.diff(first))
+        counts = np.bincount(which[:, training].ravel(), minlength=len(keys))
+        shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        some, begin = np.unique(shard, return_index=True)
+        parts = [slice(*x) for x in zip(begin, np.append(begin[1:], len(keys)))]
+        return pa.table(
+            {
+                "shard": some.astype(np.int64),
+                "piece": np.full(len(some), piece.column("piece")[0].as_py()),
+                "keys": pa.array([_packed(keys[x]) for x in parts], pa.binary()),
+                "counts": pa.array([_packed(counts[x]) for x in parts], pa.binary()),
+            }
+        )
 
     return run
 
 
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-            more = np.frombuffer(counts.as_buffer(), dtype=np.float32)
-            total[block] = total[block] + more if block in total else more.copy()
-    for block, counts in total.items():
-        yield pa.record_batch({"block": [block], "counts": pa.array([counts.tobytes()], pa.binary())})
-
-
-def _tune(model: BitModel, counts: list[np.ndarray], texts: list[str]) -> None:
-    """Learn weights and the refining table online, text by text. The texts are
-    in the counts, so each bit is first taken out of them."""
-    moved = np.full(model.weights.shape, 1e-2)
-    seen = np.stack([1 / (1 + np.exp(np.arange(STEPS) - STEPS / 2 + 0.5)), 1 / (1 + np.exp(STEPS / 2 - 0.5 - np.arange(STEPS)))], axis=1)
-    seen = np.repeat(seen[None] * 20, GATES, axis=0)
-    for begin in range(0, len(texts), 8):
-        token, first, _ = _tokens(pa.array(texts[begin : begin + 8], pa.string()))
-        for gate, _, bit, places in _bits(token, first, model.ranked, model.rank):
-            odds = []
-            for table, place in zip(counts, places):
-                own = table[place].astype(np.float64)
-                own[np.arange(len(bit)), bit] -= 1
-                odds.append(_stretch(np.maximum(own, 0)))
-            mixed = sum(w * o for w, o in zip(model.weights[gate], odds))
-            np.add.at(seen[gate], (_step(mixed), bit), 1)
-            error = bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
-            slope = np.array([(error * o).mean() for o in odds])
-            moved[gate] += slope**2
-            model.weights[gate] += 0.05 * slope / np.sqrt(moved[gate])
-    model.refined = np.log(seen[..., 1] / seen[..., 0]).astype(np.float32)
-
-
-def _score(shared):
-    """A row with each document's sums over its ranked words (``word`` is null),
-    and a row for each unranked word."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: BitModel = shared.value
-        for piece in pieces(batches, limit=2 << 20):
-            token, first, words = _tokens(piece.column("text"))
-            cost = np.zeros(len(token))
-            for gate, which, bit, places in _bits(token, first, model.ranked, model.rank):
-                odds = model.log_odds(gate, [t[p] for t, p in zip(model.tables, places)])
-                cost[which] += np.log1p(np.exp(np.where(bit == 1, -odds, odds)))
-            found = np.minimum(np.searchsorted(model.ranked, token), len(model.ranked) - 1)
-            known = model.ranked[found] == token
-            base = np.where(known, np.log10(model.counts[found] + 1), 0)
-            size = np.add.reduceat(np.append(words.end - words.start, 0), words.first[:-1]) * (words.counts > 0)
-            owner = np.repeat(np.arange(piece.num_rows), np.diff(first))[~known]
-            order = np.lexsort((token[~known], owner))
-            rare, owner = token[~known][order], owner[order]
-            new = np.ones(len(rare), dtype=bool)
-            new[1:] = (rare[1:] != rare[:-1]) | (owner[1:] != owner[:-1])
-            head = np.flatnonzero(new)
-            tail = piece.num_rows, len(head)
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.concat_arrays([piece.column("doc_id"), piece.column("doc_id").take(pa.array(owner[head]))]),
-                    "held_out": pa.concat_arrays([piece.column("held_out"), piece.column("held_out").take(pa.array(owner[head]))]),
-                    "word": pa.array(np.append(np.zeros(tail[0], np.int64), rare[head].view(np.int64)), mask=np.arange(sum(tail)) < tail[0]),
-                    "n": np.append(np.diff(first), np.diff(np.append(head, len(rare)))),
-                    "known": np.append(np.add.reduceat(known, first[:-1], dtype=np.int64), np.zeros(tail[1], np.int64)),
-                    "n_bytes": np.append(size + np.diff(first), np.zeros(tail[1], np.int64)),
-                    "base": np.append(np.add.reduceat(base, first[:-1]), np.zeros(tail[1])),
-                    "score": np.append(-np.add.reduceat(cost, first[:-1]) / math.log(10), np.zeros(tail[1])),
-                }
-            )
+def _answer(asked: pa.Table) -> pa.Table:
+    """For each piece that asked a shard, the counts of its keys in all pieces."""
+    keys = [_unpacked(x, np.uint64) for x in asked.column("keys")]
+    counts = np.concatenate([_unpacked(x, np.int64) for x in asked.column("counts")])
+    which = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    total = np.bincount(which, weights=counts).astype(np.int64)[which]
+    sums = np.split(total, np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({"piece": asked.column("piece"), "shard": asked.column("shard"), "counts": pa.array([_packed(x) for x in sums], pa.binary())})
+
+
+def _lean(count: np.ndarray, context: np.ndarray, wider: np.ndarray) -> np.ndarray:
+    """The probability of words seen ``count`` times in a context seen ``context``
+    times, given their probability in a wider one."""
+    strength = 4 * np.maximum(context, 1) ** 0.7
+    return (count + strength * wider) / (context + strength)
+
+
+def _score(common: np.ndarray, total: int, distinct: int):
+    """Sums over each text of a piece, given the counts of the piece's keys."""
+
+    def run(piece: pa.Table, answers: pa.Table) -> pa.Table:
+        token, first, words = _tokens(piece.column("text").combine_chunks())
+        _, which = _keys(token, first, common)
+        # Shards are ranges of keys.
+        counts = np.concatenate([_unpacked(x, np.int64) for x in answers.sort_by("shard").column("counts")])
+        word, language, in_language, after = counts[which]
+        # Every word is followed by one token, and there is an end for each start.
+        before = _before(word, first, word[first[1] - 1])
+        own = np.repeat(~piece.column("held_out").to_numpy(), np.diff(first)).astype(np.int64)
+        alone = (word - own + 1) / (total - own + distinct + 1)
+        chance = _lean(after - own, before - own, _lean(in_language - own, language - own, alone))
+        size = np.add.reduceat(np.append(words.end - words.start, 0), words.first[:-1]) * (words.counts > 0)
+        return pa.table(
+            {
+                "doc_id": piece.column("doc_id"),
+                "held_out": piece.column("held_out"),
+                "n_tokens": np.diff(first),
+                "n_known": np.add.reduceat(word > 0, first[:-1], dtype=np.int64),
+                "n_bytes": size + np.diff(first),
+                "base_score": np.add.reduceat(np.log10((word + 1) / (total + distinct + 1)), first[:-1]),
+                "score": np.add.reduceat(np.log10(chance), first[:-1]),
+            }
+        )
 
     return run
 
 
-def _most_frequent(counts: DataFrame, n: int) -> pd.DataFrame:
-    """The ``n`` words of largest count, ties by hash. Only words about as
-    frequent as the last of them are sorted, not each task's best ``n``."""
-    level = F.floor(8 * F.log2("c"))
-    levels = counts.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
-    enough = levels["level"][levels["count"].cumsum() >= n]
-    some = counts.filter(level >= int(enough.iloc[0])) if len(enough) else counts
-    return some.orderBy(F.desc("c"), "word").limit(n).toPandas()
-
-
-def score_texts(docs: DataFrame, held_out, tuning_docs: int = TUNING_DOCS) -> DataFrame:
+def score_texts(docs: DataFrame, held_out) -> DataFrame:
     """Score all ``docs`` (doc_id, text) with a model of those not ``held_out``.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens that training has),
     train_tokens, base_score (log10 probability by add-one word frequencies),
     score (log10 probability by the model) and bits_per_byte. A null text is
     empty, a null ``held_out`` false. Rows of one doc_id are scored as one
-    document. Weights are tuned on ``tuning_docs`` training documents, those that
-    hash lowest; all counts are over all training documents.
+    document. For ``score``, each token of a training document is first taken
+    out of the counts, so that it compares with those held out.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = docs.filter("NOT held_out").select("doc_id", "text")
-    counts = checkpointed(training.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("c")))
-    total, distinct = (x or 0 for x in counts.agg(F.sum("c"), F.count("*")).first())
-    top = _most_frequent(counts, RANKED)
-    if top.empty:  # nothing to learn from: every word is unknown
-        top.loc[0] = [int(END.view(np.int64)), 0]
-    ranked, order = np.sort(top["word"].to_numpy(np.int64).view(np.uint64)), np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))
-
-    blocks = training.select("text").mapInArrow(_count_bits(ranked, order), "block long, counts binary")
-    # Two turns, so that no task reads a block from every other one.
-    for keys in ((F.col("block"), F.spark_partition_id() % 16), (F.col("block"),)):
-        blocks = blocks.repartition(*keys).mapInArrow(_add_blocks, "block long, counts binary")
-    bits = np.zeros(6 * SLOTS, dtype=np.float32)
-    for row in blocks.toLocalIterator():
-        block = np.frombuffer(row["counts"], dtype=np.float32)
-        bits[row["block"] : row["block"] + len(block)] = block
-    tables = list(bits.reshape(3, SLOTS, 2))
-    model = BitModel(
-        ranked, order, top["c"].to_numpy()[order], [_stretch(t).astype(np.float32) for t in tables],
-        np.full((GATES, 3), 0.35), np.zeros((GATES, STEPS), np.float32),
-    )
-    # Only ids are sorted, so that no task sends texts that are not chosen.
-    chosen = training.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(tuning_docs)
-    sample = training.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text").toPandas()["text"]
-    _tune(model, tables, [t or "" for t in sample])
-
-    found = docs.mapInArrow(
-        _score(spark.sparkContext.broadcast(model)), "doc_id long, held_out boolean, word long, n long, known long, n_bytes long, base double, score double"
-    )
-    rare, rare_types = total - int(top["c"].sum()), distinct - len(top)
-    c = F.coalesce("c", F.lit(0))
-    is_word = F.col("word").isNotNull()
-    each = found.join(counts, "word", "left").select(
-        "doc_id", "held_out",
-        F.when(~is_word, F.col("n")).otherwise(0).alias("n_tokens"),
-        F.when(is_word & (c > 0), F.col("n")).otherwise(F.col("known")).alias("n_known"),
-        "n_bytes",
-        F.when(is_word, F.col("n") * F.log10(c + 1)).otherwise(F.col("base")).alias("base"),
-        F.when(is_word, F.col("n") * (F.log10(c + 1) - math.log10(rare + max(rare_types, 0) + 1))).otherwise(F.col("score")).alias("score"),
+    training = docs.filter("NOT held_out").select("text")
+    counts = training.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("c"))
+    top = counts.mapInArrow(_most_frequent, "word long, c long, distinct long").collect()
+    total, distinct = (sum(r[k] for r in top if r["word"] is None) for k in ("c", "distinct"))
+    best = sorted((-r["c"], r["word"]) for r in top if r["word"] is not None)[:COMMON]
+    common = np.setdiff1d(np.array([w for _, w in best], np.int64).view(np.uint64), [END])
+
+    n = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PIECE_BYTES
+    dealt = docs.withColumn("piece", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)))
+    asked = dealt.groupBy("piece").applyInArrow(_ask(common, n), "shard long, piece long, keys binary, counts binary")
+    answers = asked.groupBy("shard").applyInArrow(_answer, "piece long, shard long, counts binary")
+    each = dealt.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(
+        _score(common, total, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, n_bytes long, base_score double, score double"
     )
-    sums = each.groupBy("doc_id").agg(F.max("held_out").alias("held_out"), *[F.sum(x).alias(x) for x in ("n_tokens", "n_known", "n_bytes", "base", "score")])
+    sums = each.groupBy("doc_id").agg(F.max("held_out").alias("held_out"), *[F.sum(x).alias(x) for x in ("n_tokens", "n_known", "n_bytes", "base_score", "score")])
     return sums.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"), "score",
-        (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",
+        (-F.col("score") * np.log2(10).item() / F.col("n_bytes")).alias("bits_per_byte"),
     )

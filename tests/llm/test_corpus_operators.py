@@ -146,7 +146,7 @@ def test_top_k_products(spark):
 
 def test_language_model(docs, texts):
     held_out = F.col("doc_id") % 7 == 2
-    got = {r.doc_id: r for r in score_texts(docs, held_out, tuning_docs=20).collect()}
+    got = {r.doc_id: r for r in score_texts(docs, held_out).collect()}
     split = {t[0]: [*(t[1] or "").lower().split(), None] for t in texts}
     count = collections.Counter(w for k, ws in split.items() if k is None or k % 7 != 2 for w in ws)
     n, v = sum(count.values()), len(count)
@@ -157,6 +157,30 @@ def test_language_model(docs, texts):
     assert score_texts(docs.limit(0), held_out).count() == 0
 
 
+def test_language_model_counts_every_context(spark, monkeypatch):
+    rnd = random.Random(10)
+    split = {k: [*words(rnd, rnd.randrange(200), 90), None] for k in range(60)}
+    training = [k for k in split if k % 5]
+    single = collections.Counter(w for k in training for w in split[k])
+    monkeypatch.setattr("estimark.llm.language_model.COMMON", 0)
+    monkeypatch.setattr("estimark.llm.language_model.PIECE_BYTES", 5000)
+    after = collections.Counter(x for k in training for x in zip([None, *split[k]], split[k]))
+    n, v = sum(single.values()), len(single)
+
+    def lean(count, context, wider):
+        strength = 4 * max(context, 1) ** 0.7
+        return (count + strength * wider) / (context + strength)
+
+    def chance(before, w, own):
+        alone = (single[w] - own + 1) / (n - own + v + 1)
+        return lean(after[before, w] - own, single[before] - own, lean(single[w] - own, n - own, alone))
+
+    docs = spark.createDataFrame([(k, " ".join(ws[:-1])) for k, ws in split.items()], "doc_id LONG, text STRING").repartition(4)
+    for r in score_texts(docs, F.col("doc_id") % 5 == 0).collect():
+        ws = split[r.doc_id]
+        assert r.score == pytest.approx(sum(math.log10(chance(b, w, r.doc_id % 5 > 0)) for b, w in zip([None, *ws], ws)))
+
+
 def test_quality(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
