@@ -4,7 +4,7 @@ Each distinct text is a set of five-word shingles, each labelled with how many
 times it occurred before in that text. A sketch takes the ``PICKS`` labelled
 shingles of least hash and keeps them in text order, so it agrees between texts
 that have the same passages in the same order. Texts that share a sketch are
-candidates, and a banded alignment of their words decides.
+candidates, and an alignment of their words decides.
 
 A large group of texts with one sketch is first compared with a few central
 texts. That joins near copies of one text. What such a group still holds of
@@ -17,6 +17,7 @@ shingles are in both (Jaccard) and the aligned words make up that share too.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,36 +90,60 @@ def distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"doc_id": piece.column("doc_id").take(pa.array(text)), "shingle": shingle.view(np.int64), "size": size})
 
 
-def aligned_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
-    """Words of ``a`` matched in order with words of ``b``, no further than
-    ``band`` positions off; after a difference the nearest pair of equal words
-    that are followed by equal words takes up the match again."""
+def aligned_words(a: np.ndarray, b: np.ndarray) -> int:
+    """Words of ``a`` matched in order with words of ``b``; after a difference the
+    nearest pair of equal words that are followed by equal words takes up the
+    match again."""
     i = j = total = 0
+    pairs_a, pairs_b = shingle_hashes(a, 2), shingle_hashes(b, 2)
     while i < len(a) and j < len(b):
         n = min(len(a) - i, len(b) - j)
         differ = a[i : i + n] != b[j : j + n]
         same = int(differ.argmax()) if differ.any() else n
         total += same
         i, j = i + same, j + same
-        if i >= len(a) or j >= len(b):
-            break
-        x, y = a[i : i + band + 1], b[j : j + band + 1]
-        best = None
-        for reach in (8, 64, band + 1):
-            # Two equal words in a row make an anchor.
-            p, q = x[: reach + 1], y[: reach + 1]
-            hit = (p[:-1, None] == q[None, :-1]) & (p[1:, None] == q[None, 1:])
-            if hit.any():
-                u, v = np.nonzero(hit)
-                k = int(np.argmin(u + v))
-                best = int(u[k]), int(v[k])
-                break
-        if best is None:
-            break
-        i, j = i + best[0], j + best[1]
+        reach, u = 8, np.zeros(0, np.int64)
+        while not len(u):
+            x, y = pairs_a[i : i + reach], pairs_b[j : j + reach]
+            if reach <= 64:
+                u, v = np.nonzero(x[:, None] == y[None, :])
+            else:
+                _, u, v = np.intersect1d(x, y, return_indices=True)  # where each comes first
+            if not len(u) and reach >= max(len(pairs_a) - i, len(pairs_b) - j):
+                return total
+            reach *= 8
+        k = int(np.argmin(u + v))
+        i, j = i + int(u[k]), j + int(v[k])
     return total
 
 
+def words_in_order(a: np.ndarray, b: np.ndarray) -> int:
+    """Words of ``a`` and ``b`` in the longest chain of shingles that both have in
+    the same order. Unlike the nearest match, it is not led astray by common
+    words in a long passage that only one of them has."""
+    labelled = []
+    for words in (a, b):
+        shingle = shingle_hashes(words, SHINGLE)
+        labelled.append(mix(shingle + _occurrence_labels(np.zeros(len(shingle), np.int64), shingle) * seeds(1, 7)[0]))
+    _, p, q = np.intersect1d(*labelled, assume_unique=True, return_indices=True)
+    order = np.argsort(p)
+    p, q = p[order], q[order].tolist()
+    ends: list[int] = []  # the least last place in b of a chain of each length
+    last: list[int] = []  # which shingle that is
+    previous = []
+    for k, at in enumerate(q):
+        length = bisect_left(ends, at)
+        previous.append(last[length - 1] if length else -1)
+        ends[length : length + 1], last[length : length + 1] = [at], [k]
+    if not last:
+        return 0
+    chain = [last[-1]]
+    while previous[chain[-1]] >= 0:
+        chain.append(previous[chain[-1]])
+    steps = np.minimum(-np.diff(p[chain]), -np.diff(np.array(q)[chain]))
+    return SHINGLE + int(np.minimum(steps, SHINGLE).sum())
+
+
 def _verify(similarity: float):
     def similar(a: np.ndarray, b: np.ndarray) -> bool:
         x, y = (np.unique(shingle_hashes(w, SHINGLE)) for w in (a, b))
@@ -127,9 +152,8 @@ def _verify(similarity: float):
         both = len(np.intersect1d(x, y, assume_unique=True))
         if both < similarity * (len(x) + len(y) - both):
             return False
-        lost = len(x) + len(y) - 2 * both
-        band = abs(len(a) - len(b)) + min(lost + SHINGLE, 512)
-        return 2 * aligned_words(a, b, band) >= similarity * (len(a) + len(b))
+        enough = similarity * (len(a) + len(b)) / 2
+        return aligned_words(a, b) >= enough or words_in_order(a, b) >= enough
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text_a", 1 << 20):

@@ -86,6 +86,16 @@ def test_near_duplicates_among_texts_that_quote_one_passage(spark):
     assert {r.doc_id: r.class_id for r in got.collect()} == want
 
 
+def test_near_duplicates_with_long_passages_added_in_different_places(spark):
+    rnd, rows = random.Random(11), []
+    for k, vocabulary in enumerate((5000, 100)):  # few words also meet by chance
+        both = words(rnd, 6000, vocabulary)
+        for n, at in enumerate((500, 5500)):
+            rows.append((2 * k + n, " ".join(both[:at] + words(rnd, 600, vocabulary) + both[at:])))
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 def test_benchmark_overlaps(spark, docs, texts):
     rnd = random.Random(6)
     item = dict((t[0], t[1]) for t in texts)[7].split()[60:90]
