@@ -211,6 +211,21 @@ def test_licences(spark):
     assert got == {(1, "MIT"), (2, "GPL-3.0")}
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    notices = [
+        ("GPL-2.0", gnu.format("program", "General", "2")), ("GPL-3.0", gnu.format("program", "General", "3")),
+        ("LGPL-2.1", gnu.format("library", "Lesser General", "2.1")), ("LGPL-3.0", gnu.format("library", "Lesser General", "3")),
+        ("AGPL-3.0", gnu.format("program", "Affero General", "3")), ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+        ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."), ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+        ("CC-BY-4.0", cc.format("")), ("CC-BY-ND-4.0", cc.format("-NoDerivatives")), ("CC-BY-NC-4.0", cc.format("-NonCommercial")),
+        ("CC-BY-NC-SA-4.0", cc.format("-NonCommercial-ShareAlike")), ("CC-BY-NC-ND-4.0", cc.format("-NonCommercial-NoDerivatives")),
+    ]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(notices)], "doc_id LONG, text STRING")
+    assert sorted((r.doc_id, r.licence) for r in licence_notices(docs).collect()) == [(k, name) for k, (name, _) in enumerate(notices)]
+
+
 def test_token_counts_follow_edits(spark):
     counter, rnd = TokenCounter(read_vocabulary()), random.Random(9)
     pieces = ["a", "Word", "  ", "\n", " ", "'s", "12", "é", "!", "foo bar", " \t x", "   "]
