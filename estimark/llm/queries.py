@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from estimark.llm.mixing import mixing_report
 from estimark.llm.near_duplicates import near_duplicate_classes
 from estimark.llm.nearest import top_k_products
 from estimark.llm.passages import remove_repeated_passages
+from estimark.llm.phrases import collocations
 from estimark.llm.quality import fit_quality, score_quality
+from estimark.llm.token_files import read_token_files, write_token_files
 from estimark.llm.warc import read_archives, write_archives
 from estimark.llm.words import SPACES
 from estimark.session import new_output_dir
@@ -74,3 +78,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_output_dir(spark, "page-archives")
     write_archives(read_table(spark, tables_dir, "pages"), path)
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "bundle", "frame", "offset")
+
+
+def token_files_of_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, each ended by id 2, read them back and
+    give each document's place, length and checksum. The tokenizer's folder
+    defaults to ``TOKENIZER_DIR``."""
+    path = new_output_dir(spark, "token-files")
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_file, end_id=2)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrases_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases that hold together best."""
+    return collocations(read_table(spark, tables_dir, "documents"))

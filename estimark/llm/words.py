@@ -92,6 +92,29 @@ def split_bytes(data: np.ndarray, at: np.ndarray) -> Words:
     return Words(data, start, end, np.searchsorted(start, at))
 
 
+def packed_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words as bytes with one space between those of a text, and where each
+    word begins in them; a last number is their length."""
+    last = np.zeros(len(words) + 1, dtype=bool)
+    last[words.first[1:][words.counts > 0] - 1] = True
+    space = words.end[~last[:-1]]
+    edge = np.zeros(len(words.data) + 1, dtype=np.int32)
+    edge[words.start] += 1
+    edge[words.end] -= 1
+    kept = np.cumsum(edge[:-1]) > 0
+    kept[space] = True
+    data = words.data.copy()
+    data[space] = 32
+    return data[kept], np.append(0, np.cumsum(words.end - words.start + ~last[:-1]))
+
+
+def joined_words(words: Words) -> pa.Array:
+    """Each text's words with one space between them; texts are valid UTF-8."""
+    data, begin = packed_words(words)
+    offsets = begin[words.first].astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes, eight bytes at a time."""
     length = words.end - words.start
