@@ -20,9 +20,10 @@ import os
 import re
 import uuid
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ class TextEncoder:
         rules = json.loads(self.tokenizer.to_str())
         split = rules["pre_tokenizer"] or {}
         plain = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
-        self.cut = re.compile(r"(?= \w)") if plain and not rules["normalizer"] else None
+        self.cut = re.compile(r"(?= \w)") if plain and not rules["normalizer"] and not rules["post_processor"] else None
         self.kept = kept
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -63,10 +64,21 @@ class TextEncoder:
         """The ids of different ``parts``, as 32-bit numbers."""
         known = [self.recent.get(p) or self.older.get(p) for p in parts]
         new = [k for k, ids in enumerate(known) if ids is None]
-        for begin in range(0, len(new), 10_000):
-            some = new[begin : begin + 10_000]
+        # Parts that begin with a space and a letter can follow any other.
+        joined = [k for k in new if self.cut and self.cut.match(parts[k])]
+        alone = [k for k in new if not self.cut or not self.cut.match(parts[k])]
+        for begin in range(0, len(alone), 10_000):
+            some = alone[begin : begin + 10_000]
             for k, e in zip(some, self.tokenizer.encode_batch_fast([parts[k] for k in some], add_special_tokens=False)):
                 known[k] = array("I", e.ids).tobytes()
+        for begin in range(0, len(joined), 200):
+            some = joined[begin : begin + 200]
+            e = self.tokenizer.encode("".join([parts[k] for k in some]), add_special_tokens=False)
+            ids, start = array("I", e.ids).tobytes(), [o[0] for o in e.offsets]
+            ends = accumulate(len(parts[k]) for k in some)
+            cuts = [0, *(4 * bisect_left(start, x) for x in ends)]
+            for k, at, stop in zip(some, cuts, cuts[1:]):
+                known[k] = ids[at:stop]
         if self.cut:
             if len(self.recent) > self.kept:
                 self.recent, self.older = {}, self.recent
