@@ -32,9 +32,11 @@ LONGEST = 4
 # Frequent pairs are known to the tasks by a bit each in a table of this many bits.
 # Where two pairs share a bit, some rare suffixes travel too; counts stay exact.
 FILTER_BITS = 1 << 26
-# A pair is hot above this count and this share of all words, so there are no more
-# hot pairs than the share says.
-HOT_COUNT, HOT_SHARE = 20_000, 1 << 20
+# A pair is hot if it is more than this part of all words or stands in more places
+# than a task should hold; of the latter there are a million at most.
+HOT_PART, HOT_PLACES, MOST_HOT = 1 / 4096, 10_000_000, 1 << 20
+# Bytes of text that a task handles at once.
+PIECE = 2 << 20
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
@@ -84,7 +86,7 @@ def _added_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of a batch: words by (lang, phrase), all words by (lang) and pairs by
     their hash."""
-    for piece in pieces(batches):
+    for piece in pieces(batches, limit=PIECE):
         places = _Places(piece)
         if not len(places.words):
             continue
@@ -105,7 +107,7 @@ def _suffixes(filter_: Broadcast, hot: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = filter_.value
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             places = _Places(piece)
             at = np.flatnonzero(places.room)
             pair = places.phrase(2, at)
@@ -126,7 +128,7 @@ def _hot_phrases(hot: np.ndarray):
     """(lang, phrase, n): phrases of a batch that begin with a hot pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             places = _Places(piece)
             at = np.flatnonzero(places.room)
             at = at[np.isin(places.phrase(2, at), hot)]
@@ -185,7 +187,7 @@ def _sorted_suffixes(least: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for piece in pieces(batches, "phrase"):
+        for piece in pieces(batches, "phrase", PIECE):
             pair = piece.column("pair").to_numpy()
             cut = int(np.searchsorted(pair, pair[-1]))  # the last pair may go on
             if cut or (held and pair[0] != held[-1].column("pair")[-1].as_py()):
@@ -221,7 +223,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 30) -> tuple[DataFrame, Data
     for k, block in bits.collect():
         frequent[(k - 1) * 4096 : k * 4096] = np.frombuffer(block, np.uint8)
     words = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    most = max(HOT_COUNT, words // HOT_SHARE)
+    most = max(min(words * HOT_PART, HOT_PLACES), words / MOST_HOT)
     hot = np.array([r[0] for r in pairs.filter(F.col("n") > most).select("pair").collect()], np.int64).view(np.uint64)
 
     filter_ = docs.sparkSession.sparkContext.broadcast(frequent)

@@ -53,9 +53,9 @@ def rows():
     return [*out, ("en", None, None, None), ("de", "", "x", 1), ("en", "of the end of the day " * 200, "x", 1)]
 
 
-@pytest.mark.parametrize("hot", [20_000, 40])
+@pytest.mark.parametrize("hot", [1, 1 / 400])
 def test_collocations(spark, rows, monkeypatch, hot):
-    monkeypatch.setattr(phrases, "HOT_COUNT", hot)
+    monkeypatch.setattr(phrases, "HOT_PART", hot)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
     got = collocations(docs, min_count=5, top=40)
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
