@@ -29,6 +29,7 @@ from estimark.session import ship_package
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
 SAMPLE_DOCS = 20_000
+SAMPLE_SLOTS = 1 << 20
 
 # Plain English insults by kind.
 INSULTS = {
@@ -236,6 +237,12 @@ def _votes_of(code: np.ndarray, labellers: int) -> np.ndarray:
     return code[:, None] >> np.arange(labellers) & 1
 
 
+def sampled_slots(n_docs: int, sample_docs: int) -> int:
+    """How many of the ``SAMPLE_SLOTS`` groups of documents to learn from: one at
+    least, whatever the number of documents."""
+    return max(1, int(min(1.0, sample_docs / max(n_docs, 1)) * SAMPLE_SLOTS))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> QualityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
@@ -259,9 +266,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DO
 
     texts = docs.select("text")
     counted = texts.mapInArrow(votes, "junk long, abuse long").groupBy("junk", "abuse").count().toPandas()
-    part = min(1.0, sample_docs / max(int(counted["count"].sum()), 1))
-    chosen = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(part * (1 << 20))).limit(2 * sample_docs)
+    n_docs = int(counted["count"].sum())
+    chosen = texts.filter(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_SLOTS)) < sampled_slots(n_docs, sample_docs)).limit(2 * sample_docs)
     rows = chosen.mapInArrow(examples, "junk long, abuse long, features array<int>").toArrow()
+    if n_docs and not rows.num_rows:  # very few different texts, none of them chosen
+        rows = texts.limit(sample_docs).mapInArrow(examples, "junk long, abuse long, features array<int>").toArrow()
     weights = np.zeros((2, FEATURES), dtype=np.float32)
     if rows.num_rows:
         for k, (name, labellers, false_alarms) in enumerate((("junk", len(JUNK_LABELLERS), 0.001), ("abuse", len(ABUSE_LABELLERS), 0.01))):

@@ -18,7 +18,7 @@ from estimark.llm.mixing import mix_sources, mixing_report
 from estimark.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
 from estimark.llm.nearest import top_k_products
 from estimark.llm.passages import remove_repeated_passages
-from estimark.llm.quality import fit_quality, score_quality
+from estimark.llm.quality import fit_quality, sampled_slots, score_quality
 from estimark.llm.token_counts import SegmentTree, TokenCounter, apply_edit, count_tokens_after_edits, read_vocabulary
 from estimark.llm.warc import read_archives, read_record, write_archives
 
@@ -257,3 +257,9 @@ def test_archives_round_trip(spark, out_dir):
     with open(one.bundle.removeprefix("file:"), "rb") as file:
         block = read_record(file.read(), one.frame, one.offset)[1]
     assert hashlib.sha1(block.partition(b"\r\n\r\n")[2]).digest() == hashlib.sha1(rows[4][2].encode()).digest()
+
+
+def test_quality_learns_from_some_documents_at_any_size():
+    for n_docs in (0, 1, 20_000, 10**6, 50 * 10**9, 10**13):
+        assert 1 <= sampled_slots(n_docs, 20_000) <= 1 << 20
+    assert sampled_slots(10**6, 20_000) == (1 << 20) // 50
