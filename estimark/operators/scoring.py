@@ -3,11 +3,11 @@
 The user gives a ``SuppliedModel``, which loads a base and attaches adapters to
 it, or one function ``make_predict_fn(base_model_id, adapter_id)``. Both end in
 ``predict(input_ids, attention_mask) -> scores`` on NumPy arrays of shape
-``(rows, max_len)``. Rows stay in their partitions (no grouping by project,
-which would cap parallelism at the project count and hold a whole project in
-one task); each Arrow batch is split by model, in ``batch_size`` chunks. The
-predict functions are cached per Python worker, so a shared base loads once
-per worker and adapters load on first use.
+``(rows, max_len)``. Rows of one adapter are placed in as few partitions as
+their number needs (``place_by_adapter``), so an adapter is loaded where its rows
+are and not by every worker, while a large project still spreads over many tasks.
+Each Arrow batch is split by model, in ``batch_size`` chunks. The predict
+functions are cached per Python worker, so a shared base loads once per worker.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estimark.operators.joins import small_side_join
-from estimark.session import ship_package
+from estimark.session import checkpointed, ship_package
 
 PredictFn = Callable[[np.ndarray, np.ndarray], np.ndarray]
 MakePredictFn = Callable[[str, str], PredictFn]
@@ -77,6 +77,32 @@ def _loaded(key: str, model: SuppliedModel) -> _Loaded:
     return _WORKER_MODELS[key]
 
 
+def place_by_adapter(encoded: DataFrame, spread_by: list[str], least_rows: int = 256) -> DataFrame:
+    """``encoded`` with the rows of each (``base_model_id``, ``adapter_id``) next
+    to each other, in partitions of about equal size.
+
+    All rows are thought of in one line, adapter after adapter, which is cut into
+    one part per shuffle partition, but none under ``least_rows``. An adapter with
+    a third of the rows so takes a third of the partitions, and small ones share
+    one. Within its stretch a row's place follows from a hash of ``spread_by``.
+    Rows of a single adapter stay where they are.
+    """
+    model = ["base_model_id", "adapter_id"]
+    # One row per adapter, so one task can add them up.
+    before = Window.orderBy(*model).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = encoded.groupBy(*model).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = checkpointed(sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    adapters, rows = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("_n"), F.lit(0))).first()
+    if adapters < 2:
+        return encoded
+    wanted = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_rows = max(least_rows, -(-rows // wanted))
+    place = F.col("_before") + F.pmod(F.xxhash64(*spread_by), F.col("_n"))
+    part = F.coalesce(F.floor(place / part_rows), F.lit(0)).cast("int")  # a row without a model has no place
+    placed = small_side_join(encoded, sizes, model, how="left", known_rows=adapters).withColumn("_part", part)
+    return placed.repartitionById(-(-rows // part_rows), "_part").sortWithinPartitions(*model).select(*encoded.columns)
+
+
 def score_batches(
     encoded: DataFrame,
     model: SuppliedModel | MakePredictFn,
@@ -87,7 +113,8 @@ def score_batches(
     ``adapter_id``, ``input_ids`` and ``attention_mask``.
 
     ``model`` is a ``SuppliedModel`` or a ``make_predict_fn``. The score of a row
-    does not depend on the batch size or partitioning.
+    does not depend on the batch size or partitioning; a row without a model gets
+    a null.
     """
     ship_package(encoded.sparkSession)
     if not isinstance(model, SuppliedModel):
@@ -96,7 +123,7 @@ def score_batches(
     # Made here once per call: functions that are unpickled have no identity.
     key = uuid.uuid4().hex
     cols = [*key_cols, "base_model_id", "adapter_id", "input_ids", "attention_mask"]
-    src = encoded.select(*cols)
+    src = place_by_adapter(encoded.select(*dict.fromkeys(cols)), key_cols)
     out_schema = T.StructType([*[src.schema[c] for c in key_cols], T.StructField("y_pred", T.DoubleType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,7 +131,7 @@ def score_batches(
         for pdf in batches:
             if pdf.empty:
                 continue
-            preds = np.empty(len(pdf), dtype=np.float64)
+            preds = np.full(len(pdf), np.nan)
             for (base, adapter), idx in pdf.groupby(["base_model_id", "adapter_id"], sort=False).indices.items():
                 fn = loaded.predict_fn(base, adapter)
                 ids = np.stack(pdf["input_ids"].iloc[idx].to_numpy()).astype(np.int64)
