@@ -23,6 +23,8 @@ from estimark.config import EXPORT_COLUMNS, ID_CANDIDATES, MISSING_VALUE_WORDS
 from estimark.functions.text import project_from_filename
 from estimark.operators.guards import ValidationError, fail_if_empty
 from estimark.operators.joins import small_side_join
+from estimark.session import checkpointed
+from estimark.sources.csv_records import read_csv_records
 
 # Cells per row that the raw CSV reader starts with; wider files double it.
 EXPORT_COLUMNS_READ = 64
@@ -146,14 +148,34 @@ def by_header(name: str):
     return F.when(pos > 0, F.element_at("_cells", pos))
 
 
-def read_export_csvs(spark: SparkSession, paths: list[str] | str) -> tuple[DataFrame, DataFrame]:
+def read_export_csvs(
+    spark: SparkSession, paths: list[str] | str, unfinished: list[str] | None = None, width: int = EXPORT_COLUMNS_READ
+) -> tuple[DataFrame, DataFrame]:
     """Read raw headered export CSVs into ``(issue_files, tracker_issues)``,
-    each line's cells bound by its own file's header names."""
-    headers, data = read_headered_csvs(spark, paths, what="export file")
-    lines = data.select(
+    each line's cells bound by its own file's header names.
+
+    A large file is read by many tasks (see ``csv_records``). A file that ends
+    within quotes fails the read, or is left out and listed in ``unfinished``.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if not paths:
+        raise ValidationError("no export file given")
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+    cells = F.from_csv("text", schema, {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"})
+    records = read_csv_records(spark, paths, "export file", unfinished)
+    rows = records.select("path", "record", F.array(*[cells[f"_c{i}"] for i in range(width)]).alias("_cells"))
+    first = rows.filter("record = 0")
+    if not first.filter(F.col("_cells")[width - 1].isNotNull()).isEmpty():  # a header may be wider
+        return read_export_csvs(spark, paths, None if unfinished is None else [], 2 * width)
+    named = F.transform("_cells", lambda c, i: F.when(F.trim(c) != "", i + 1).otherwise(0))
+    header = F.transform(F.slice("_cells", F.lit(1), F.array_max(named)), lambda c: F.coalesce(c, F.lit("")))
+    found = spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"), F.col("modificationTime").alias("modified_at"))
+    headers = checkpointed(first.select("path", header.alias("header")).join(found, "path"))
+    fail_if_empty(headers, f"no export file matches {paths}")
+    lines = small_side_join(rows.filter("record > 0"), headers, "path").select(
         "file_name",
-        "line_no",
+        F.col("record").alias("line_no"),
         *[by_header(c).alias(c) for c in EXPORT_COLUMNS if c != "storypoint"],
         F.when(~by_header("storypoint").isin(*MISSING_VALUE_WORDS), by_header("storypoint")).cast("double").alias("storypoint"),
-    ).select("file_name", "line_no", *EXPORT_COLUMNS)
-    return headers, lines
+    )
+    return headers.select("file_name", "header", "modified_at"), lines.select("file_name", "line_no", *EXPORT_COLUMNS)
