@@ -332,6 +332,18 @@ def evaluate_supplied_scores(
     return EV.evaluate_run(inputs, _run(inputs, run_id), out, generated_at)
 
 
+def export_recorded_results(
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, out_dir: str | None = None,
+    generated_at: str | None = None,
+) -> DataFrame:
+    """Evaluate one run and write its results folder as plain files: predictions
+    per project, metrics and summary; returns the predictions read back."""
+    inputs = _inputs(spark, tables_dir)
+    return EV.export_recorded_results(
+        inputs, _run(inputs, run_id), out_dir or new_output_dir(spark, "export_recorded_results"), generated_at
+    )
+
+
 def write_predictions(
     spark: SparkSession, tables_dir: str, run_id: int | None = None, out_dir: str | None = None
 ) -> DataFrame:

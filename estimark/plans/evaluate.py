@@ -26,7 +26,7 @@ from estimark.operators.evidence import (
 )
 from estimark.operators.guards import ValidationError, fail_if_any
 from estimark.operators.metrics import mae_per_project
-from estimark.operators.prepare import filter_test_split, head_per_project
+from estimark.operators.prepare import file_id_columns, filter_test_split, head_per_project
 from estimark.operators.ranking import PARTIAL_LIMIT_MAX_N, first_n_per_group, rank_within_groups
 from estimark.operators.validation import raise_on_report, validate_issue_files
 from estimark.plans.inputs import Inputs
@@ -39,8 +39,10 @@ from estimark.sinks.writers import (
     read_project_metrics,
     write_predictions,
     write_project_metrics,
+    write_recorded_results,
     write_run_summary,
 )
+from estimark.sources.prediction_files import read_recorded_lines
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -131,6 +133,23 @@ def validated_evidence(inputs: Inputs, run_id: int) -> DataFrame:
     return prediction_evidence(scored)
 
 
+def project_id_columns(inputs: Inputs) -> DataFrame:
+    """``project, id_column``: the source name of each project's issue id."""
+    return file_id_columns(inputs.issue_files).select("project", "id_column").distinct()
+
+
+def export_recorded_results(inputs: Inputs, run_id: int, out_dir: str, generated_at: str | None = None) -> DataFrame:
+    """Evaluate a run like ``evaluate_run`` and write its results as plain files
+    straight into ``out_dir``, the layout of a recorded results folder. Returns
+    the lines of this run's predictions files, read back."""
+    evidence = checkpointed(validated_evidence(inputs, run_id))
+    metrics = checkpointed(mae_per_project(evidence))
+    summary = run_summary(inputs, run_id, metrics.count(), generated_at or now_text())
+    write_recorded_results(evidence, project_id_columns(inputs), metrics, summary, out_dir)
+    written = metrics.select(F.concat(F.lit("predictions_"), F.col("project"), F.lit(".csv")).alias("file_name"))
+    return read_recorded_lines(inputs.spark, out_dir).join(written, "file_name", "left_semi")
+
+
 def evaluate_run(
     inputs: Inputs, run_id: int, out_dir: str, generated_at: str | None = None
 ) -> DataFrame:

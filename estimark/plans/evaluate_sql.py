@@ -4,7 +4,7 @@ registered as views. Single-run statements use the earliest recorded run."""
 from __future__ import annotations
 
 from estimark.operators.metrics_sql import EVIDENCE_CTE, MAE_PER_PROJECT_SQL
-from estimark.operators.prepare_sql import COERCED_CTE, TEST_RANKED_CTE
+from estimark.operators.prepare_sql import COERCED_CTE, LINES_CTE, TEST_RANKED_CTE
 
 EVALUATE_SUPPLIED_SCORES_SQL = MAE_PER_PROJECT_SQL
 
@@ -42,3 +42,11 @@ b AS (SELECT * FROM run_metrics WHERE run_id = (SELECT run_id FROM ids WHERE k =
 SELECT a.project, a.test_size AS test_size_a, a.mae AS mae_a, b.test_size AS test_size_b, b.mae AS mae_b,
        b.mae - a.mae AS mae_diff
 FROM a JOIN b USING (project) ORDER BY project"""
+
+EXPORT_RECORDED_RESULTS_SQL = f"""WITH {EVIDENCE_CTE},
+ids AS (WITH {LINES_CTE} SELECT DISTINCT project, id_column FROM files)
+SELECT 'predictions_' || project || '.csv' AS file_name,
+       row_number() OVER (PARTITION BY project ORDER BY row_ord) AS position, id_column,
+       CASE WHEN id_column IS NOT NULL THEN coalesce(nullif(issue_id, ''), 'nan') END AS issue_id,
+       project, title, y_true, y_pred, abs_error
+FROM evidence JOIN ids USING (project)"""

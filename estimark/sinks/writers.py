@@ -7,11 +7,13 @@ written as "" and null as an empty field, so both survive a round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estimark.config import PREDICTION_COLUMNS
+from estimark.operators.joins import small_side_join
+from estimark.sinks.shared_files import write_text_files
 
 # Partition column naming each project's predictions folder; the file itself
 # keeps its own ``project`` column.
@@ -148,5 +150,38 @@ def write_issues_table(issues: DataFrame, path: str, mode: str = "overwrite") ->
     )
 
 
+def recorded_prediction_lines(evidence: DataFrame, id_columns: DataFrame) -> DataFrame:
+    """``file, place, line`` of one flat ``predictions_<project>.csv`` per project
+    of ``evidence``, lines in ``row_ord`` order under a header.
+
+    ``id_columns`` (project, id_column) names the id column of each project; it is
+    left out where that is null. A null or empty id is written as 'nan'.
+    """
+    columns = list(PREDICTION_COLUMNS[1:])
+    rows = small_side_join(evidence, id_columns, "project")
+    issue_id = F.when(F.col("issue_id") != "", F.col("issue_id")).otherwise("nan").alias("issue_id")
+    with_id, without = (F.to_csv(F.struct(*x), CSV_WRITE_OPTIONS) for x in ([issue_id, *columns], columns))
+    file = F.concat(F.lit("predictions_"), F.col("project"), F.lit(".csv")).alias("file")
+    lines = rows.select(file, F.col("row_ord").alias("place"), F.when(F.col("id_column").isNull(), without).otherwise(with_id).alias("line"))
+    projects = small_side_join(evidence.select("project").distinct(), id_columns, "project")
+    headers = projects.select(file, F.lit(-(1 << 62)).alias("place"), F.concat_ws(",", "id_column", *map(F.lit, columns)).alias("line"))
+    return lines.unionByName(headers)
+
+
+def write_recorded_results(evidence: DataFrame, id_columns: DataFrame, metrics: DataFrame, summary: DataFrame, out_dir: str) -> None:
+    """A run's results as plain files straight in ``out_dir``: a predictions file
+    per project (see ``recorded_prediction_lines``), ``mae_per_project.csv`` sorted
+    by project and ``summary.json``. They appear only once all are written."""
+    metrics_file = F.lit("mae_per_project.csv").alias("file")
+    # One row per project.
+    rank = F.row_number().over(Window.orderBy("project")).cast("long")
+    rows = metrics.select(metrics_file, rank.alias("place"), F.to_csv(F.struct("project", "test_size", "mae"), CSV_WRITE_OPTIONS).alias("line"))
+    header = evidence.sparkSession.range(1).select(metrics_file, F.lit(0).cast("long").alias("place"), F.lit("project,test_size,mae").alias("line"))
+    one = F.to_json(F.struct(*summary.columns), {"ignoreNullFields": "false"})
+    described = summary.select(F.lit("summary.json").alias("file"), F.lit(0).cast("long").alias("place"), one.alias("line"))
+    lines = recorded_prediction_lines(evidence, id_columns)
+    write_text_files(lines.unionByName(header).unionByName(rows).unionByName(described), out_dir)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)

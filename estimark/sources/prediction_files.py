@@ -31,12 +31,12 @@ def read_prediction_files(spark: SparkSession, predictions_dir: str) -> DataFram
     )
 
 
-def read_recorded_results(spark: SparkSession, results_dir: str) -> DataFrame:
-    """All ``predictions_<project>.csv`` files of a results folder as one table.
+def read_recorded_lines(spark: SparkSession, results_dir: str) -> DataFrame:
+    """Each line of the ``predictions_<project>.csv`` files of a results folder.
 
-    ``project, id_column, issue_id, title, y_true, y_pred, abs_error``. Each
-    file's columns are bound by its own header, in which the id column keeps
-    its source name or is absent. An id written as 'nan' or empty is null.
+    ``file_name, position`` (from 1), ``id_column, issue_id, project, title,
+    y_true, y_pred, abs_error``. Each file's columns are bound by its own header,
+    in which the id column keeps its source name or is absent; ids are as written.
     Other files of the folder are not read; a folder without predictions fails.
     """
     options = _HEADERED | {"pathGlobFilter": "predictions_*.csv"}
@@ -44,14 +44,24 @@ def read_recorded_results(spark: SparkSession, results_dir: str) -> DataFrame:
     rows = rows.withColumn("id_column", id_column_of("header"))
     issue_id = F.element_at("_cells", F.array_position("header", F.col("id_column")).cast("int"))
     return rows.select(
-        by_header("project").alias("project"),
+        "file_name",
+        F.col("line_no").alias("position"),
         "id_column",
-        F.when(F.col("id_column").isNotNull() & ~issue_id.isin("nan", ""), issue_id).alias("issue_id"),
+        F.when(F.col("id_column").isNotNull(), issue_id).alias("issue_id"),
+        by_header("project").alias("project"),
         F.coalesce(by_header("title"), F.lit("")).alias("title"),
         *[by_header(c).cast("double").alias(c) for c in ("y_true", "y_pred", "abs_error")],
     )
 
 
+def read_recorded_results(spark: SparkSession, results_dir: str) -> DataFrame:
+    """``read_recorded_lines`` as one evidence table: ``project, id_column,
+    issue_id, title, y_true, y_pred, abs_error``. An id written as 'nan' or empty
+    is null."""
+    issue_id = F.when(~F.col("issue_id").isin("nan", ""), F.col("issue_id")).alias("issue_id")
+    return read_recorded_lines(spark, results_dir).select("project", "id_column", issue_id, "title", "y_true", "y_pred", "abs_error")
+
+
 def metrics_from_prediction_files(spark: SparkSession, predictions_dir: str, metrics_path: str) -> DataFrame:
     """``project, test_size, mae, mae_recorded, agree`` per prediction file.
 

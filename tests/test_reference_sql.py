@@ -50,6 +50,7 @@ CASES = {
     "evaluate_supplied_scores": (jobs.evaluate_supplied_scores, esql.EVALUATE_SUPPLIED_SCORES_SQL),
     "write_predictions": (jobs.write_predictions, esql.WRITE_PREDICTIONS_SQL),
     "write_project_metrics": (jobs.write_project_metrics, esql.WRITE_PROJECT_METRICS_SQL),
+    "export_recorded_results": (jobs.export_recorded_results, esql.EXPORT_RECORDED_RESULTS_SQL),
     "evaluate_all_runs": (jobs.evaluate_all_runs, esql.EVALUATE_ALL_RUNS_SQL),
     "stream_evaluate_scores": (stream_jobs.stream_evaluate_scores, ssql.STREAM_EVALUATE_SCORES_SQL),
     "best_run_per_project": (jobs.best_run_per_project, esql.BEST_RUN_PER_PROJECT_SQL),
@@ -75,7 +76,7 @@ STOPS_ON_ODD = {
     "prediction_evidence", "mae_per_project", "rmse_per_project", "accuracy_within", "mdae_per_project",
     "error_metrics_per_project", "overall_error_metrics", "error_by_true_points", "suggestion_error_metrics",
     "worst_predictions_per_project", "suggestion_calibration", "evaluate_supplied_scores", "write_predictions", "write_project_metrics",
-    "evaluate_all_runs", "best_run_per_project", "compare_run_maes", "evaluate_default_model", "evaluate_supplied_model",
+    "export_recorded_results", "evaluate_all_runs", "best_run_per_project", "compare_run_maes", "evaluate_default_model", "evaluate_supplied_model",
     "evaluate_mean_label_baseline", "cross_project_errors", "stream_evaluate_scores",
 }
 
