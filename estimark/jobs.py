@@ -29,6 +29,8 @@ from estimark.operators.adapters import check_scoring_adapters as check_adapters
 from estimark.operators.encode import encode_fixed_length as encode_op
 from estimark.operators.evidence import route_project_model as route_op
 from estimark.operators.guards import ValidationError, fail_if_any
+from estimark.operators.intervals import mae_intervals
+from estimark.operators.edited_copies import link_edited_copies as link_copies_op
 from estimark.operators.prepare import canonical_issues, filter_test_split as filter_test_op
 from estimark.operators.prepare import head_per_project as head_op
 from estimark.operators.ranking import first_n_per_group
@@ -174,6 +176,12 @@ def ingest_issue_variants(spark: SparkSession, tables_dir: str, out_dir: str | N
     )
 
 
+def link_edited_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each copied line with the original line it came from, edited or not."""
+    copies = canonical_variants(Tables(spark, tables_dir).issue_variants)
+    return link_copies_op(copies, _inputs(spark, tables_dir).coerced)
+
+
 # --- text and encoding ------------------------------------------------------
 
 
@@ -403,6 +411,17 @@ def compare_run_maes(
     return EV.compare_run_maes(EV.all_run_metrics(EV.all_runs_evidence(inputs, sorted({a, b}))), a, b)
 
 
+def mae_confidence_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded run's MAE per project with its 95% interval."""
+    return mae_intervals(EV.all_runs_evidence(_inputs(spark, tables_dir)))
+
+
+def error_by_training_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run's error by how closely an issue resembles the training issues."""
+    inputs = _inputs(spark, tables_dir)
+    return DM.error_by_training_similarity(inputs, EV.all_runs_evidence(inputs))
+
+
 # --- the default estimator --------------------------------------------------
 
 
@@ -472,6 +491,17 @@ def cross_project_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DM.cross_project_errors(_inputs(spark, tables_dir), new_output_dir(spark, "cross_project_errors"))
 
 
+def evaluate_joint_model(spark: SparkSession, tables_dir: str, penalty: float = 1.0, out_dir: str | None = None) -> DataFrame:
+    """Validation error of shared and per-project weights fitted together, next to
+    the default fit's."""
+    return DM.evaluate_joint_model(_inputs(spark, tables_dir), out_dir or new_output_dir(spark, "evaluate_joint_model"), penalty)
+
+
+def estimate_backlog_ranges(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A range of story points for every distinct request, by past errors."""
+    return DM.estimate_backlog_ranges(_inputs(spark, tables_dir), out_dir or new_output_dir(spark, "estimate_backlog_ranges"))
+
+
 def similar_past_issues(spark: SparkSession, tables_dir: str, k: int = 5, min_similarity: float = 0.3) -> DataFrame:
     """For each distinct request, the labelled issues of its project with the
     most similar titles."""

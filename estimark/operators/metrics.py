@@ -8,7 +8,9 @@ values in one task; see its docstring.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estimark.operators.guards import require_number
@@ -70,30 +72,29 @@ MAX_BAND_ROWS = 1_000_000
 BAND_PARTS = 4096
 
 
-def exact_median(
+def values_at_ranks(
     df: DataFrame,
-    group_cols: list[str],
+    keys: list[str],
     value_col: str,
-    out_col: str = "median",
+    ranks: Callable[[Column], Column],
     max_band_rows: int = MAX_BAND_ROWS,
 ) -> DataFrame:
-    """Exact median of ``value_col`` per group: the middle value for odd n,
-    the mean of the two middle values for even n.
+    """``keys, _which, _v``: the values of ``value_col`` at some ranks of each
+    group. ``ranks`` turns a group's size into an array of ranks from 1;
+    ``_which`` counts that array's places from 0.
 
     Values are counted first, so a value costs one row however often it occurs.
     Where a group has more than ``max_band_rows`` distinct values, their range is
     cut into equal parts, and the counts of the parts tell which one holds the
-    middle rank; that part is cut again until it is small enough. The values
+    wanted rank; that part is cut again until it is small enough. The values
     left are ranked by running counts.
     """
-    keys = list(group_cols) or ["_all"]
-    data = (df if group_cols else df.withColumn("_all", F.lit(0))).select(*keys, F.col(value_col).alias("_v"))
+    data = df.select(*keys, F.col(value_col).alias("_v"))
     counts = checkpointed(data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    # One row for each of the two middle ranks: ``_k`` counts within the band.
-    middle = F.array(F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)
+    # One row for each wanted rank: ``_k`` counts within the band.
     state = counts.groupBy(*keys).agg(
         F.sum("_c").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_m")
-    ).select(*keys, F.posexplode(middle).alias("_which", "_k"), "_lo", "_hi", "_m")
+    ).select(*keys, F.posexplode(ranks(F.col("_n"))).alias("_which", "_k"), "_lo", "_hi", "_m")
     state = checkpointed(state)
     each = [*keys, "_which"]
     while True:
@@ -113,7 +114,21 @@ def exact_median(
             .select(*each, (F.col("_k") - F.col("_upto") + F.col("_in")).alias("_k"), "_lo", "_hi", "_m")
         )
     upto = F.sum("_c").over(Window.partitionBy(*each).orderBy("_v"))
-    found = band.withColumn("_upto", upto).filter("_upto >= _k AND _upto - _c < _k")
+    return band.withColumn("_upto", upto).filter("_upto >= _k AND _upto - _c < _k").select(*each, "_v")
+
+
+def exact_median(
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    out_col: str = "median",
+    max_band_rows: int = MAX_BAND_ROWS,
+) -> DataFrame:
+    """Exact median of ``value_col`` per group: the middle value for odd n,
+    the mean of the two middle values for even n."""
+    keys = list(group_cols) or ["_all"]
+    data = df if group_cols else df.withColumn("_all", F.lit(0))
+    found = values_at_ranks(data, keys, value_col, lambda n: F.array(F.floor((n + 1) / 2), F.floor(n / 2) + 1), max_band_rows)
     picked = found.groupBy(*keys).agg(F.avg("_v").alias(out_col))
     return picked if group_cols else picked.drop("_all")
 

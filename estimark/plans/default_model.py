@@ -22,7 +22,8 @@ from estimark.operators.encode import encode_fixed_length
 from estimark.operators.evidence import prediction_evidence
 from estimark.operators.guards import ValidationError, fail_if_any
 from estimark.operators.joins import small_side_join
-from estimark.operators.metrics import mae_per_project
+from estimark.operators.joint_model import fit_joint_weights
+from estimark.operators.metrics import mae_per_project, values_at_ranks
 from estimark.operators.model import (
     fit_project_models,
     score_ids,
@@ -33,6 +34,7 @@ from estimark.operators.model import (
 )
 from estimark.operators.prepare import filter_test_split
 from estimark.operators.scoring import WeightTableModel, cross_model_errors
+from estimark.operators.similar import similar_past_issues
 from estimark.plans.evaluate import (
     all_run_metrics,
     evaluated_lines,
@@ -297,3 +299,79 @@ def encoded_test_lines(inputs: Inputs, cfg: ModelConfig = ModelConfig()) -> Data
     )
     text = compose_eval_text("title", "description", cfg.use_description)
     return encode_fixed_length(test, text, ["project", "storypoint"], cfg.max_len, cfg.vocab_size)
+
+
+def validation_lines(coerced: DataFrame) -> DataFrame:
+    """Lines marked as validation with a usable label."""
+    return coerced.filter(is_validation_mark("split_mark") & is_usable_label("storypoint"))
+
+
+def evaluate_joint_model(inputs: Inputs, out_dir: str, penalty: float = 1.0, cfg: ModelConfig = ModelConfig()) -> DataFrame:
+    """``project, n, joint_mae, default_mae``: the validation error of weights
+    fitted together next to that of the default fit, for each project with
+    training and validation lines. Both weight tables are written."""
+    default = fit_and_write_weights(inputs, cfg, os.path.join(out_dir, "weights-default"))
+    path = os.path.join(out_dir, "weights-joint")
+    write_parquet(fit_joint_weights(inputs.coerced, default.filter(F.col("component") == "bias"), penalty, cfg), path)
+    fits = {"joint": inputs.spark.read.parquet(path), "default": default}
+    weights = None
+    for name, table in fits.items():
+        named = table.withColumn("fit", F.lit(name))
+        weights = named if weights is None else weights.unionByName(named)
+    rows = with_token_ids(validation_lines(inputs.coerced), cfg).select(*LINE_KEYS, "project", "storypoint", "ids")
+    rows = rows.withColumn("fit", F.explode(F.array(*map(F.lit, fits))))
+    preds = score_ids(rows.select(*LINE_KEYS, "fit", "project", "ids"), weights, LINE_KEYS, cfg.vocab_size, ["fit"])
+    scored = rows.join(preds.select(*LINE_KEYS, "fit", "y_pred"), [*LINE_KEYS, "fit"]).filter(F.col("y_pred").isNotNull())
+    error = F.abs(F.col("storypoint") - F.col("y_pred"))
+    return scored.groupBy("project").agg(
+        F.count_if(F.col("fit") == "joint").alias("n"), *[F.avg(F.when(F.col("fit") == f, error)).alias(f"{f}_mae") for f in fits]
+    )
+
+
+def past_error_bounds(inputs: Inputs, weights: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
+    """``project, below, above``: of the default model's errors on the project's
+    validation lines (true less predicted), the least that a tenth of them don't
+    exceed and the least that nine tenths don't exceed."""
+    lines = validation_lines(inputs.coerced)
+    preds = score_default_model(inputs, weights, cfg, lines).filter(F.col("y_pred").isNotNull())
+    errors = lines.select(*LINE_KEYS, "storypoint").join(preds, LINE_KEYS).select("project", (F.col("storypoint") - F.col("y_pred")).alias("error"))
+    found = values_at_ranks(errors, ["project"], "error", lambda n: F.array(F.ceil(n / 10), F.ceil(n * 9 / 10)))
+    return found.groupBy("project").agg(F.min("_v").alias("below"), F.max("_v").alias("above"))
+
+
+def with_range(scored: DataFrame, bounds: DataFrame, raw: str) -> DataFrame:
+    """Adds ``low`` and ``high``: ``raw`` plus its project's past errors, 0 at least."""
+    ends = {n: F.when(F.col(raw) + F.col(e) < 0, 0.0).otherwise(F.col(raw) + F.col(e)) for n, e in (("low", "below"), ("high", "above"))}
+    return small_side_join(scored, bounds, "project", how="left").withColumns(ends).drop("below", "above")
+
+
+def estimate_backlog_ranges(inputs: Inputs, out_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
+    """``request_id, project, raw, low, high``: each distinct request's estimate
+    with the range that held four in five of its project's past true values.
+
+    Writes the weights, the ranges and ``coverage``: per project the number of
+    test lines and the share whose true value lies within its range."""
+    weights = fit_and_write_weights(inputs, cfg, os.path.join(out_dir, "weights"))
+    bounds = checkpointed(past_error_bounds(inputs, weights, cfg))
+    ranges = os.path.join(out_dir, "ranges")
+    raw = estimate_requests(inputs.estimate_requests, weights, cfg).select("request_id", "project", "raw")
+    write_parquet(with_range(raw, bounds, "raw"), ranges)
+    test = filter_test_split(inputs.coerced).filter(is_usable_label("storypoint"))
+    preds = score_default_model(inputs, weights, cfg, test)
+    tested = with_range(test.select(*LINE_KEYS, "storypoint").join(preds, LINE_KEYS), bounds, "y_pred")
+    held = F.avg(F.col("storypoint").between(F.col("low"), F.col("high")).cast("double"))
+    write_parquet(tested.groupBy("project").agg(F.count(F.lit(1)).alias("n"), held.alias("within")), os.path.join(out_dir, "coverage"))
+    return inputs.spark.read.parquet(ranges).select("request_id", "project", "raw", "low", "high")
+
+
+def error_by_training_similarity(inputs: Inputs, evidence: DataFrame) -> DataFrame:
+    """``run_id, project, nearest, n, mae``: errors by how much an evaluated
+    line's title resembles the most similar training title of its project.
+
+    ``nearest`` is the share of common words in whole tenths, and 0 below 0.3."""
+    lines = evidence.select(F.struct("project", "row_ord").alias("request_id"), "project", "title").distinct()
+    found = similar_past_issues(lines, training_lines(inputs.coerced), k=1, min_similarity=0.3)
+    # The tiny amount makes up for rounding; no fraction of words is that close.
+    tenths = found.select(F.col("request_id.*"), F.floor(F.col("similarity") * 10 + 1e-9).cast("int").alias("nearest"))
+    rows = evidence.join(tenths, ["project", "row_ord"], "left").withColumn("nearest", F.coalesce("nearest", F.lit(0)))
+    return rows.groupBy("run_id", "project", "nearest").agg(F.count(F.lit(1)).alias("n"), F.avg("abs_error").alias("mae"))
