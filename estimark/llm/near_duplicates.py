@@ -11,8 +11,10 @@ texts. That joins near copies of one text. What such a group still holds of
 different classes, as when unrelated texts quote one passage, is compared
 wherever two texts share one of their rarest shingles, as all near duplicates do.
 
-Texts are near duplicates when at least ``similarity`` of all their distinct
-shingles are in both (Jaccard) and the aligned words make up that share too.
+Texts are near duplicates when the aligned words, each counted once, are at least
+``similarity`` of all their words. At 0.8 this allows one word in nine to differ,
+wherever it stands; comparing sets of shingles would allow far fewer, as each
+changed word spoils five of them.
 """
 
 from __future__ import annotations
@@ -146,13 +148,9 @@ def words_in_order(a: np.ndarray, b: np.ndarray) -> int:
 
 def _verify(similarity: float):
     def similar(a: np.ndarray, b: np.ndarray) -> bool:
-        x, y = (np.unique(shingle_hashes(w, SHINGLE)) for w in (a, b))
-        if min(len(x), len(y)) < similarity * max(len(x), len(y)):
+        enough = similarity / (1 + similarity) * (len(a) + len(b)) - 1e-6
+        if min(len(a), len(b)) < enough:
             return False
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        if both < similarity * (len(x) + len(y) - both):
-            return False
-        enough = similarity * (len(a) + len(b)) / 2
         return aligned_words(a, b) >= enough or words_in_order(a, b) >= enough
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -263,3 +263,14 @@ def test_quality_learns_from_some_documents_at_any_size():
     for n_docs in (0, 1, 20_000, 10**6, 50 * 10**9, 10**13):
         assert 1 <= sampled_slots(n_docs, 20_000) <= 1 << 20
     assert sampled_slots(10**6, 20_000) == (1 << 20) // 50
+
+
+def test_near_duplicates_with_words_changed_all_over(spark):
+    """Pairs of texts of which every n-th word differs."""
+    rnd, rows, want = random.Random(12), [], {}
+    for k, (n, step) in enumerate([(100, 33), (200, 20), (1000, 15), (300, 6), (200, 4)]):
+        text = words(rnd, n)
+        rows += [(2 * k, " ".join(text)), (2 * k + 1, " ".join("other" if at % step == step // 2 else w for at, w in enumerate(text)))]
+        want |= {2 * k: 2 * k, 2 * k + 1: 2 * k + (step < 9)}
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == want
