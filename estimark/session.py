@@ -53,7 +53,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files``
     would), for jobs whose Python functions refer to it. Done once per
-    session; a zip of the package goes to the shared folder."""
+    session."""
     import zipfile
 
     import estimark
@@ -63,14 +63,13 @@ def ship_package(spark: SparkSession) -> None:
     if sc.getLocalProperty(flag) == "1" or spark.conf.get(flag, "0") == "1":
         return
     root = os.path.dirname(os.path.abspath(estimark.__file__))
-    target = os.path.join(shared_dir(spark), f"estimark-{uuid.uuid4().hex[:8]}.zip")
-    if "://" not in target:
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        with zipfile.ZipFile(target, "w") as zf:
-            for folder, _, files in os.walk(root):
-                for name in files:
-                    if name.endswith(".py"):
-                        full = os.path.join(folder, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-        sc.addPyFile(target)
+    # Spark sends the file on to the executors, so the driver's own disk will do.
+    target = os.path.join(tempfile.mkdtemp(prefix="estimark-"), "estimark.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
     spark.conf.set(flag, "1")

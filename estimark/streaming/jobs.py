@@ -40,10 +40,11 @@ ISSUE_COLUMNS = ("project", "row_ord", "issue_id", "title", "description", "stor
 SUGGESTION_COLUMNS = ("request_id", "project", "raw", "estimate", "raw_text", "estimate_text")
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: folders as they are, a single file
     through a glob that matches only that file."""
-    if os.path.isfile(path):
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(at).isFile():
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
@@ -53,7 +54,7 @@ def read_stream(spark: SparkSession, path: str, like: DataFrame, max_files_per_t
     reader = spark.readStream.schema(like.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
