@@ -176,12 +176,20 @@ def _central_pairs(shared: DataFrame) -> DataFrame:
         .filter(F.col("place") <= PIVOTS)
         .select("sketch", F.col("doc_id").alias("pivot"))
     )
-    return (
-        shared.join(pivots, "sketch")
-        .filter("doc_id <> pivot")
-        .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
-        .distinct()
-    )
+    met = shared.join(pivots, "sketch").filter("doc_id <> pivot")
+    # Each pair once, ``a`` being the text that the other is central for.
+    pair = met.groupBy(F.least("doc_id", "pivot").alias("low"), F.greatest("doc_id", "pivot").alias("high")).agg(F.min("doc_id").alias("a"))
+    return pair.select("a", (F.col("low") + F.col("high") - F.col("a")).alias("b"))
+
+
+def _chained(links: DataFrame) -> DataFrame:
+    """Fewer links with the same classes, from those of ``_central_pairs``: a text
+    is linked to the first of its central texts, and these to one another in turn.
+    Near copies have the same central texts, so most such links are equal. A text
+    has ``SKETCHES * PIVOTS`` central texts at most."""
+    line = links.groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("b")).select(F.concat(F.array("a"), "b").alias("line"))
+    steps = F.expr("transform(sequence(1, size(line) - 1), k -> struct(line[k - 1] AS a, line[k] AS b))")
+    return line.select(F.explode(steps).alias("step")).select(F.least("step.a", "step.b").alias("a"), F.greatest("step.a", "step.b").alias("b")).distinct()
 
 
 def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -221,9 +229,9 @@ def _pairs_between_classes(rows: DataFrame, similarity: float) -> DataFrame:
 
 
 def near_duplicate_links(docs: DataFrame, distinct: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(a, b), a < b: verified links among the ``docs`` (doc_id, text) listed in
-    ``distinct`` (doc_id), whose texts should all differ. Texts that are linked
-    through others need no link of their own.
+    """(a, b), a < b: links among the ``docs`` (doc_id, text) listed in ``distinct``
+    (doc_id), whose texts should all differ. They connect near duplicates; two
+    linked texts may be so through a third.
 
     Groups of up to ``PIVOTS`` + 1 texts with one sketch are compared in full.
     """
@@ -237,7 +245,7 @@ def near_duplicate_links(docs: DataFrame, distinct: DataFrame, similarity: float
     found = checkpointed(text.mapInArrow(sketches, "doc_id long, sketch long").join(distinct, "doc_id", "left_semi"))
     sizes = found.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1")
     shared = checkpointed(found.join(sizes, "sketch"))
-    links = verified(_central_pairs(shared))
+    links = checkpointed(_chained(verified(_central_pairs(shared))))
 
     large = checkpointed(_with_class(shared.filter(F.col("n") > PIVOTS + 1), links))
     mixed = large.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
