@@ -1,15 +1,21 @@
-"""Scoring texts with a language model that counts words in context.
-
-A text is its words in lower case and one end. Training counts every word alone,
-after the word before it, and after the last very common word, which tells the
-language. A word's probability after the word before it leans on that in its
-language, and this one on that of the word alone, the more the fewer words
-training has in the same context.
+"""Scoring texts with a language model that mixes bit predictors.
+
+A text is its words in lower case and one end. Each word has a code of 16 bits
+from its hash, and the model predicts one bit after another. Three predictors
+know how often training went on with a one from the same place in the code: one
+from that place alone, one together with the last very common word, which tells
+the language, and one together with the word before. Their predictions are added
+in the logistic domain. A gate chooses the weights by how much training has on
+the bit after the word before, and each text refines its weights as it is read:
+after every ``BLOCK`` tokens they follow the errors made in these. Words that
+share a code are told apart by their frequency.
 
 All counts are exact and kept for every context, so they grow with the training
-texts and stay distributed. Texts are dealt out to pieces and keys of counts to
-shards: each piece sends its keys to their shards, which add up what all pieces
-have and send the sums back.
+texts and stay distributed. Texts are dealt out to pieces and contexts to
+shards: each piece sends the codes it has in a context to the context's shard,
+which adds up what all pieces have and sends back its predictions. The two bytes
+of a code are counted apart, so that a piece has at most 256 entries in a context
+however common it is.
 """
 
 from __future__ import annotations
@@ -18,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +34,16 @@ from estimark.session import ship_package
 COMMON = 62
 PIECE_BYTES = 6 << 20
 END = np.uint64(0x0123456789ABCDEF)
-KEY_BITS = ~np.uint64(0xFF)  # 56 bits tell keys apart; the others take no space when packed
+GROUP = ~np.uint64(0xFF)
+UNSEEN = 0.4  # added to the counts of zeros and of ones
+SCALE = 13
+BLOCK = 64
+GATES = 16
+INERTIA = 1000.0  # the more, the slower a text's weights leave the first ones
+# First weights of the three predictors by gate: the word before counts for more,
+# the more training has after it.
+_TRUST = np.arange(GATES) / (np.arange(GATES) + 1)
+START = np.stack([0 * _TRUST, 1 - _TRUST, _TRUST]).astype(np.float32)
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -61,22 +77,35 @@ def _most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"word": pa.array([*word.tolist(), None], pa.int64()), "c": np.append(c, total), "distinct": np.append(np.zeros(len(c), np.int64), distinct)})
 
 
-def _keys(token: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All distinct keys of the tokens, sorted, and which of them each token has:
-    a row each for the word, its language, the word in its language, and the word
-    after the one before it."""
+def _keys(token: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The keys that the tokens are counted under. A key is a context's hash with
+    a byte of the code in its last eight bits.
+
+    Returns two lists, for pairs of a token with the word before and with its
+    language: which distinct pair each token is, and the keys of each distinct
+    pair, a row for each kind of key. Kinds come in twos, for the code's first
+    byte and its second. Those of the language are followed by two without a
+    context and one for the word itself.
+    """
     here, begin = np.arange(len(token)), np.repeat(first[:-1], np.diff(first))
     last = np.append(0, np.maximum.accumulate(np.where(np.isin(token, common), here + 1, 0))[:-1])
     language = np.where(last > begin, token[last - 1], np.uint64(0))
-    by = seeds(4, 900)
-    every = [token * by[0], language * by[1] + by[0], language * by[1] + token * by[2], _before(token, first, END) * by[3] + token * by[1]]
-    found = []
-    while every:  # one at a time, to take less memory
-        own, at = np.unique(mix(every.pop(0)) & KEY_BITS, return_inverse=True)
-        found.append((own, at.astype(np.int32)))
-    keys, place = np.unique(np.concatenate([own for own, _ in found]), return_inverse=True)
-    places = np.split(place.astype(np.int32), np.cumsum([len(own) for own, _ in found])[:-1])
-    return keys, np.stack([own[at] for own, (_, at) in zip(places, found)])
+    by = seeds(5, 900)
+
+    def both(context, of):
+        high, low = of >> np.uint64(56), of >> np.uint64(48) & np.uint64(255)
+        return [mix(context) & GROUP | high, mix(context + (high + np.uint64(1)) * by[0]) & GROUP | low]
+
+    which, keys = [], []
+    for kind, context in enumerate((_before(token, first, END) * by[1], language * by[2] + by[1])):
+        _, some, pair = np.unique(mix(context + token * by[3]), return_index=True, return_inverse=True)
+        of = token[some]
+        found = both(context[some], of)
+        if kind:
+            found += both(np.full(len(of), by[4]), of) + [mix(of * by[4]) & GROUP]
+        which.append(pair.astype(np.int32))
+        keys.append(np.stack(found))
+    return which, keys
 
 
 def _before(values: np.ndarray, first: np.ndarray, start) -> np.ndarray:
@@ -87,12 +116,12 @@ def _before(values: np.ndarray, first: np.ndarray, start) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """First bytes of all values, then second bytes and so on, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """First bytes of all values, then second bytes and so on, compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
 def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
-    raw = np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    raw = np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(raw.T).view(kind).ravel()
 
 
@@ -101,9 +130,11 @@ def _ask(common: np.ndarray, shards: int):
 
     def run(piece: pa.Table) -> pa.Table:
         token, first, _ = _tokens(piece.column("text").combine_chunks())
-        keys, which = _keys(token, first, common)
+        which, kinds = _keys(token, first, common)
         training = np.repeat(~piece.column("held_out").to_numpy(), np.diff(first))
-        counts = np.bincount(which[:, training].ravel(), minlength=len(keys))
+        times = [np.tile(np.bincount(pair[training], minlength=own.shape[1]), len(own)) for pair, own in zip(which, kinds)]
+        keys, place = np.unique(np.concatenate([own.ravel() for own in kinds]), return_inverse=True)
+        counts = np.bincount(place, weights=np.concatenate(times), minlength=len(keys)).astype(np.int64)
         shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
         some, begin = np.unique(shard, return_index=True)
         parts = [slice(*x) for x in zip(begin, np.append(begin[1:], len(keys)))]
@@ -111,7 +142,7 @@ def _ask(common: np.ndarray, shards: int):
             {
                 "shard": some.astype(np.int64),
                 "piece": np.full(len(some), piece.column("piece")[0].as_py()),
-                "keys": pa.array([_packed(keys[x]) for x in parts], pa.binary()),
+                "keys": pa.array([_packed(np.diff(keys[x], prepend=np.uint64(0))) for x in parts], pa.binary()),
                 "counts": pa.array([_packed(counts[x]) for x in parts], pa.binary()),
             }
         )
@@ -119,37 +150,89 @@ def _ask(common: np.ndarray, shards: int):
     return run
 
 
+def _predictions(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each bit of a key's byte a row with the prediction of a one, as whole
+    ``SCALE``ths of its logit, and then for each bit a row with how many binary
+    digits the number of times has that training was there. Keys are sorted."""
+    out = np.empty((16, len(keys)), np.uint8)
+    for bit in range(8):
+        begin = np.flatnonzero(np.diff(keys >> np.uint64(8 - bit), prepend=~keys[:1]))
+        one = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
+        n, ones = np.add.reduceat(counts, begin), np.add.reduceat(counts * one, begin)
+        logit = np.log(((ones + UNSEEN) / (n - ones + UNSEEN)).astype(np.float32))
+        size = np.diff(np.append(begin, len(keys)))
+        out[bit] = np.repeat(np.rint(np.clip(logit * SCALE, -127, 127)) + 127, size)
+        out[8 + bit] = np.repeat(np.minimum(np.frexp(n)[1], GATES - 1), size)
+    return out
+
+
 def _answer(asked: pa.Table) -> pa.Table:
-    """For each piece that asked a shard, the counts of its keys in all pieces."""
-    keys = [_unpacked(x, np.uint64) for x in asked.column("keys")]
+    """For each piece that asked a shard, its keys' counts in all pieces and what
+    these predict."""
+    keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in asked.column("keys")]
     counts = np.concatenate([_unpacked(x, np.int64) for x in asked.column("counts")])
-    which = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    total = np.bincount(which, weights=counts).astype(np.int64)[which]
-    sums = np.split(total, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"piece": asked.column("piece"), "shard": asked.column("shard"), "counts": pa.array([_packed(x) for x in sums], pa.binary())})
+    every, which = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(which, weights=counts).astype(np.int64)
+    bits = _predictions(every, total)
+    places = np.split(which, np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table(
+        {
+            "piece": asked.column("piece"),
+            "shard": asked.column("shard"),
+            "counts": pa.array([_packed(total[x]) for x in places], pa.binary()),
+            "bits": pa.array([zstandard.compress(bits[:, x].tobytes(), 1) for x in places], pa.binary()),
+        }
+    )
 
 
-def _lean(count: np.ndarray, context: np.ndarray, wider: np.ndarray) -> np.ndarray:
-    """The probability of words seen ``count`` times in a context seen ``context``
-    times, given their probability in a wider one."""
-    strength = 4 * np.maximum(context, 1) ** 0.7
-    return (count + strength * wider) / (context + strength)
+def _mixed(token: np.ndarray, first: np.ndarray, inputs) -> np.ndarray:
+    """The log probability of each token's code. ``inputs`` gives, for some tokens,
+    the logits of the three predictors for all 16 bits, and their gates."""
+    step = (np.arange(len(token)) - np.repeat(first[:-1], np.diff(first))) // BLOCK
+    order = np.argsort(step, kind="stable")
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    weights = np.repeat(START[:, None], len(first) - 1, axis=1)
+    energy = np.full(weights.shape[1:], INERTIA, np.float32)
+    bits = np.arange(63, 47, -1, dtype=np.uint64)
+    out = np.empty(len(token))
+    for now in np.split(order, np.cumsum(np.bincount(step))[:-1]):
+        own = np.cumsum(np.diff(text[now], prepend=text[now[:1]]) > 0)
+        active = text[now][np.diff(own, prepend=-1) > 0]
+        logits, gate = inputs(now)
+        at = (own[:, None] * GATES + gate).ravel()
+        mine = np.ascontiguousarray(weights[:, active]).reshape(3, -1)
+        sign = ((token[now, None] >> bits & np.uint64(1)).astype(np.float32) * 2 - 1).ravel()
+        right = sign * sum(x * w[at] for x, w in zip(logits, mine))
+        right = 1 / (1 + np.exp(-np.maximum(right, -50)))
+        out[now] = np.log(right).reshape(-1, 16).sum(axis=1, dtype=np.float64)
+        error = sign * (1 - right)
+        shape = (len(active), GATES)
+        energy[active] += np.bincount(at, sum(x * x for x in logits), mine.shape[1]).reshape(shape)
+        for i, x in enumerate(logits):
+            weights[i, active] += np.bincount(at, error * x, mine.shape[1]).reshape(shape) / energy[active]
+    return out
 
 
 def _score(common: np.ndarray, total: int, distinct: int):
-    """Sums over each text of a piece, given the counts of the piece's keys."""
+    """Sums over each text of a piece, given what shards know of the piece's keys."""
 
     def run(piece: pa.Table, answers: pa.Table) -> pa.Table:
         token, first, words = _tokens(piece.column("text").combine_chunks())
-        _, which = _keys(token, first, common)
-        # Shards are ranges of keys.
-        counts = np.concatenate([_unpacked(x, np.int64) for x in answers.sort_by("shard").column("counts")])
-        word, language, in_language, after = counts[which]
-        # Every word is followed by one token, and there is an end for each start.
-        before = _before(word, first, word[first[1] - 1])
-        own = np.repeat(~piece.column("held_out").to_numpy(), np.diff(first)).astype(np.int64)
-        alone = (word - own + 1) / (total - own + distinct + 1)
-        chance = _lean(after - own, before - own, _lean(in_language - own, language - own, alone))
+        (after, spoken), kinds = _keys(token, first, common)
+        place = np.unique(np.concatenate([own.ravel() for own in kinds]), return_inverse=True)[1].astype(np.int32)
+        after_keys, spoken_keys = (x.reshape(own.shape) for x, own in zip(np.split(place, [kinds[0].size]), kinds))
+        answers = answers.sort_by("shard")  # shards are ranges of keys
+        counts = np.concatenate([_unpacked(x, np.int64) for x in answers.column("counts")])
+        bits = np.concatenate([_unpacked(x, np.dtype("V16")) for x in answers.column("bits")])
+        ones, seen = np.ascontiguousarray(bits.view(np.uint64).reshape(-1, 2).T)  # eight bits of a byte each
+
+        def inputs(now):
+            pairs = [spoken_keys[2:4, spoken[now]], spoken_keys[:2, spoken[now]], after_keys[:, after[now]]]
+            known = [ones[at.T].view(np.uint8).ravel().astype(np.float32) for at in pairs]
+            return [(x - 127) / SCALE for x in known], seen[pairs[2].T].view(np.uint8)
+
+        word, same_code = counts[spoken_keys[4]][spoken], counts[spoken_keys[3]][spoken]
+        chance = _mixed(token, first, inputs) / np.log(10) + np.log10(np.maximum(word, 1) / (same_code + 1))
         size = np.add.reduceat(np.append(words.end - words.start, 0), words.first[:-1]) * (words.counts > 0)
         return pa.table(
             {
@@ -159,7 +242,7 @@ def _score(common: np.ndarray, total: int, distinct: int):
                 "n_known": np.add.reduceat(word > 0, first[:-1], dtype=np.int64),
                 "n_bytes": size + np.diff(first),
                 "base_score": np.add.reduceat(np.log10((word + 1) / (total + distinct + 1)), first[:-1]),
-                "score": np.add.reduceat(np.log10(chance), first[:-1]),
+                "score": np.add.reduceat(chance, first[:-1]),
             }
         )
 
@@ -172,9 +255,8 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known (tokens that training has),
     train_tokens, base_score (log10 probability by add-one word frequencies),
     score (log10 probability by the model) and bits_per_byte. A null text is
-    empty, a null ``held_out`` false. Rows of one doc_id are scored as one
-    document. For ``score``, each token of a training document is first taken
-    out of the counts, so that it compares with those held out.
+    empty, a null ``held_out`` false. The scores of rows that share a doc_id are
+    added. One model scores all texts, so those it learned from score higher.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -189,7 +271,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     n = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PIECE_BYTES
     dealt = docs.withColumn("piece", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)))
     asked = dealt.groupBy("piece").applyInArrow(_ask(common, n), "shard long, piece long, keys binary, counts binary")
-    answers = asked.groupBy("shard").applyInArrow(_answer, "piece long, shard long, counts binary")
+    answers = asked.groupBy("shard").applyInArrow(_answer, "piece long, shard long, counts binary, bits binary")
     each = dealt.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(
         _score(common, total, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, n_bytes long, base_score double, score double"
     )

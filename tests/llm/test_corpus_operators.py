@@ -8,9 +8,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from estimark.llm import language_model
 from estimark.llm.decontamination import benchmark_overlaps
 from estimark.llm.language_model import score_texts
 from estimark.llm.licences import licence_notices
@@ -21,6 +23,7 @@ from estimark.llm.passages import remove_repeated_passages
 from estimark.llm.quality import fit_quality, sampled_slots, score_quality
 from estimark.llm.token_counts import SegmentTree, TokenCounter, apply_edit, count_tokens_after_edits, read_vocabulary
 from estimark.llm.warc import read_archives, read_record, write_archives
+from estimark.llm.words import split_words, word_hashes
 
 DOCS = "doc_id LONG, text STRING, source STRING, size INT"
 
@@ -167,28 +170,54 @@ def test_language_model(docs, texts):
     assert score_texts(docs.limit(0), held_out).count() == 0
 
 
-def test_language_model_counts_every_context(spark, monkeypatch):
+def test_language_model_mixes_bit_predictors(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 3)
+    monkeypatch.setattr(language_model, "PIECE_BYTES", 5000)
     rnd = random.Random(10)
-    split = {k: [*words(rnd, rnd.randrange(200), 90), None] for k in range(60)}
-    training = [k for k in split if k % 5]
-    single = collections.Counter(w for k in training for w in split[k])
-    monkeypatch.setattr("estimark.llm.language_model.COMMON", 0)
-    monkeypatch.setattr("estimark.llm.language_model.PIECE_BYTES", 5000)
-    after = collections.Counter(x for k in training for x in zip([None, *split[k]], split[k]))
-    n, v = sum(single.values()), len(single)
-
-    def lean(count, context, wider):
-        strength = 4 * max(context, 1) ** 0.7
-        return (count + strength * wider) / (context + strength)
-
-    def chance(before, w, own):
-        alone = (single[w] - own + 1) / (n - own + v + 1)
-        return lean(after[before, w] - own, single[before] - own, lean(single[w] - own, n - own, alone))
-
-    docs = spark.createDataFrame([(k, " ".join(ws[:-1])) for k, ws in split.items()], "doc_id LONG, text STRING").repartition(4)
+    split = {k: words(rnd, rnd.randrange(300), 90) for k in range(60)}
+    code = {w: int(word_hashes(split_words(pa.array([w])))[0]) for ws in split.values() for w in ws} | {None: int(language_model.END)}
+    texts = {k: [*ws, None] for k, ws in split.items()}
+    single = collections.Counter(w for k, ws in texts.items() if k % 5 for w in ws)
+    signed = {w: h - (h >> 63 << 64) for w, h in code.items()}
+    common = set(sorted(single, key=lambda w: (-single[w], signed[w]))[:3]) - {None}
+
+    def contexts(ws):
+        language = "start"
+        for before, w in zip([None, *ws], ws):
+            yield (("any",), ("language", language), ("before", before)), w, f"{code[w] >> 48:016b}"
+            language = w if w in common else language
+
+    seen = collections.Counter(
+        (c, bits[:n]) for k, ws in texts.items() if k % 5 for three, _, bits in contexts(ws) for c in three for n in range(17)
+    )
+    same_code = collections.Counter()
+    for w, n in single.items():
+        same_code[code[w] >> 48] += n
+
+    def score(ws):
+        total, tokens = 0.0, list(contexts(ws))
+        weights = {g: [float(x) for x in language_model.START[:, g]] for g in range(16)}
+        energy = dict.fromkeys(range(16), language_model.INERTIA)
+        for begin in range(0, len(tokens), language_model.BLOCK):
+            slope = collections.Counter()
+            for three, w, bits in tokens[begin : begin + language_model.BLOCK]:
+                total += math.log(max(single[w], 1) / (same_code[code[w] >> 48] + 1))
+                for n, bit in enumerate(bits):
+                    zeros, ones = ([seen[c, bits[:n] + b] + 0.4 for c in three] for b in "01")
+                    logits = [max(-127, min(127, round(13 * math.log(o / z)))) / 13 for z, o in zip(zeros, ones)]
+                    gate = min(15, seen[three[2], bits[:n]].bit_length())
+                    p = 1 / (1 + math.exp(-sum(x * y for x, y in zip(logits, weights[gate]))))
+                    total += math.log(p if bit == "1" else 1 - p)
+                    energy[gate] += sum(x * x for x in logits)
+                    for i, x in enumerate(logits):
+                        slope[gate, i] += (int(bit) - p) * x
+            for (gate, i), x in slope.items():
+                weights[gate][i] += x / energy[gate]
+        return total / math.log(10)
+
+    docs = spark.createDataFrame([(k, " ".join(ws)) for k, ws in split.items()], "doc_id LONG, text STRING").repartition(4)
     for r in score_texts(docs, F.col("doc_id") % 5 == 0).collect():
-        ws = split[r.doc_id]
-        assert r.score == pytest.approx(sum(math.log10(chance(b, w, r.doc_id % 5 > 0)) for b, w in zip([None, *ws], ws)))
+        assert r.score == pytest.approx(score(texts[r.doc_id]), rel=1e-3)
 
 
 def test_quality(spark, data_root):
