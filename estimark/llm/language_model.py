@@ -13,14 +13,15 @@ share a code are told apart by their frequency.
 All counts are exact and kept for every context, so they grow with the training
 texts and stay distributed. Texts are dealt out to pieces and contexts to
 shards: each piece sends the codes it has in a context to the context's shard,
-which adds up what all pieces have and sends back its predictions. The two bytes
-of a code are counted apart, so that a piece has at most 256 entries in a context
-however common it is.
+which adds up what all pieces have and sends the sums back. In common contexts the
+two bytes of a code are counted apart, the second together with the first as its
+context, so that a piece has at most 256 entries in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,8 @@ from estimark.session import ship_package
 COMMON = 62
 PIECE_BYTES = 6 << 20
 END = np.uint64(0x0123456789ABCDEF)
-GROUP = ~np.uint64(0xFF)
+HASH = ~np.uint64(0xFFFFFF)  # 40 bits tell contexts apart
 UNSEEN = 0.4  # added to the counts of zeros and of ones
-SCALE = 13
 BLOCK = 64
 GATES = 16
 INERTIA = 1000.0  # the more, the slower a text's weights leave the first ones
@@ -78,31 +78,37 @@ def _most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _keys(token: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The keys that the tokens are counted under. A key is a context's hash with
-    a byte of the code in its last eight bits.
+    """The keys that the tokens are counted under. A key is a context's hash
+    and the code.
 
     Returns two lists, for pairs of a token with the word before and with its
     language: which distinct pair each token is, and the keys of each distinct
-    pair, a row for each kind of key. Kinds come in twos, for the code's first
-    byte and its second. Those of the language are followed by two without a
-    context and one for the word itself.
+    pair. Two rows of keys belong to a context, for the code's first byte and its
+    second; they are the same unless the context is common. Rows of the language
+    are followed by two without a context and one for the word itself.
     """
     here, begin = np.arange(len(token)), np.repeat(first[:-1], np.diff(first))
     last = np.append(0, np.maximum.accumulate(np.where(np.isin(token, common), here + 1, 0))[:-1])
     language = np.where(last > begin, token[last - 1], np.uint64(0))
+    before = _before(token, first, END)
     by = seeds(5, 900)
 
-    def both(context, of):
-        high, low = of >> np.uint64(56), of >> np.uint64(48) & np.uint64(255)
-        return [mix(context) & GROUP | high, mix(context + (high + np.uint64(1)) * by[0]) & GROUP | low]
+    def both(context, of, often):
+        code = of >> np.uint64(48)
+        high, low = code & np.uint64(0xFF00), mix(context + (code >> np.uint64(8)) * by[0] + by[4])
+        whole = mix(context) & HASH
+        return [whole | np.where(often, high, code), np.where(often, low & HASH, whole) | code]
 
     which, keys = [], []
-    for kind, context in enumerate((_before(token, first, END) * by[1], language * by[2] + by[1])):
-        _, some, pair = np.unique(mix(context + token * by[3]), return_index=True, return_inverse=True)
-        of = token[some]
-        found = both(context[some], of)
-        if kind:
-            found += both(np.full(len(of), by[4]), of) + [mix(of * by[4]) & GROUP]
+    for context in (before, language):
+        _, some, pair = np.unique(mix(context * by[1] + token * by[3]), return_index=True, return_inverse=True)
+        of, own = token[some], context[some]
+        if context is before:
+            found = both(own * by[1], of, np.isin(own, np.append(common, END)))
+        else:
+            found = both(own * by[2] + by[1], of, True)
+            found += both(np.full(len(of), by[4]), of, True)
+            found += [mix(of * by[4]) & ~np.uint64(0xFFFF) | of >> np.uint64(48)]
         which.append(pair.astype(np.int32))
         keys.append(np.stack(found))
     return which, keys
@@ -120,8 +126,8 @@ def _packed(values: np.ndarray) -> bytes:
     return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
-def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
-    raw = np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(raw.T).view(kind).ravel()
 
 
@@ -132,9 +138,10 @@ def _ask(common: np.ndarray, shards: int):
         token, first, _ = _tokens(piece.column("text").combine_chunks())
         which, kinds = _keys(token, first, common)
         training = np.repeat(~piece.column("held_out").to_numpy(), np.diff(first))
-        times = [np.tile(np.bincount(pair[training], minlength=own.shape[1]), len(own)) for pair, own in zip(which, kinds)]
+        times = [np.tile(np.bincount(pair[training], minlength=own.shape[1]), (len(own), 1)) for pair, own in zip(which, kinds)]
+        times[0][0, kinds[0][0] == kinds[0][1]] = 0  # one key in both rows counts once
         keys, place = np.unique(np.concatenate([own.ravel() for own in kinds]), return_inverse=True)
-        counts = np.bincount(place, weights=np.concatenate(times), minlength=len(keys)).astype(np.int64)
+        counts = np.bincount(place, weights=np.concatenate([n.ravel() for n in times]), minlength=len(keys)).astype(np.int64)
         shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
         some, begin = np.unique(shard, return_index=True)
         parts = [slice(*x) for x in zip(begin, np.append(begin[1:], len(keys)))]
@@ -150,66 +157,72 @@ def _ask(common: np.ndarray, shards: int):
     return run
 
 
-def _predictions(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each bit of a key's byte a row with the prediction of a one, as whole
-    ``SCALE``ths of its logit, and then for each bit a row with how many binary
-    digits the number of times has that training was there. Keys are sorted."""
-    out = np.empty((16, len(keys)), np.uint8)
-    for bit in range(8):
-        begin = np.flatnonzero(np.diff(keys >> np.uint64(8 - bit), prepend=~keys[:1]))
-        one = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
-        n, ones = np.add.reduceat(counts, begin), np.add.reduceat(counts * one, begin)
-        logit = np.log(((ones + UNSEEN) / (n - ones + UNSEEN)).astype(np.float32))
-        size = np.diff(np.append(begin, len(keys)))
-        out[bit] = np.repeat(np.rint(np.clip(logit * SCALE, -127, 127)) + 127, size)
-        out[8 + bit] = np.repeat(np.minimum(np.frexp(n)[1], GATES - 1), size)
-    return out
+def _other_ways(keys: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """For each bit of a key's code, how often training had the same context and
+    earlier bits but not this one. Keys are sorted."""
+    above = None
+    for bit in range(17):
+        begin = np.flatnonzero(np.diff(keys >> np.uint64(16 - bit), prepend=~keys[:1]))
+        here = np.repeat(np.add.reduceat(counts, begin), np.diff(np.append(begin, len(keys))))
+        if bit:
+            yield above - here
+        above = here
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """For each piece that asked a shard, its keys' counts in all pieces and what
-    these predict."""
-    keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in asked.column("keys")]
-    counts = np.concatenate([_unpacked(x, np.int64) for x in asked.column("counts")])
+    """For each piece that asked a shard, what all pieces have of its keys: a block
+    for each bit of the code and one with the counts. Most numbers are 0."""
+    keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in asked.column("keys").to_pylist()]
+    counts = np.concatenate([_unpacked(x, np.int64) for x in asked.column("counts").to_pylist()])
     every, which = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(which, weights=counts).astype(np.int64)
-    bits = _predictions(every, total)
     places = np.split(which, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table(
-        {
-            "piece": asked.column("piece"),
-            "shard": asked.column("shard"),
-            "counts": pa.array([_packed(total[x]) for x in places], pa.binary()),
-            "bits": pa.array([zstandard.compress(bits[:, x].tobytes(), 1) for x in places], pa.binary()),
-        }
-    )
+    blocks = [[_packed(x[at]) for at in places] for x in chain(_other_ways(every, total), [total])]
+    return pa.table({"piece": asked.column("piece"), "shard": asked.column("shard"), "counts": pa.array(list(zip(*blocks)), pa.list_(pa.binary()))})
+
+
+def _predictions(answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of a piece's keys, the logit of each bit of their codes being as it
+    is, and the gate of each bit: how many binary digits the number of times has
+    that training was there."""
+    shards = answers.sort_by("shard").column("counts").to_pylist()  # shards are ranges of keys
+
+    def block(number):
+        return np.concatenate([_unpacked(blocks[number], np.int64) for blocks in shards])
+
+    counts = block(16)
+    logits, gates = np.empty((len(counts), 16), np.float32), np.empty((len(counts), 16), np.uint8)
+    here = counts
+    for bit in range(15, -1, -1):
+        other = block(bit)
+        logits[:, bit] = np.log(((here + UNSEEN) / (other + UNSEEN)).astype(np.float32))
+        here = here + other
+        gates[:, bit] = np.minimum(np.frexp(here.astype(np.float32))[1], GATES - 1)
+    return counts, logits, gates
 
 
-def _mixed(token: np.ndarray, first: np.ndarray, inputs) -> np.ndarray:
+def _mixed(first: np.ndarray, inputs) -> np.ndarray:
     """The log probability of each token's code. ``inputs`` gives, for some tokens,
-    the logits of the three predictors for all 16 bits, and their gates."""
-    step = (np.arange(len(token)) - np.repeat(first[:-1], np.diff(first))) // BLOCK
+    the three predictors' logits that each of the 16 bits is as it is, and gates."""
+    step = (np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))) // BLOCK
     order = np.argsort(step, kind="stable")
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     weights = np.repeat(START[:, None], len(first) - 1, axis=1)
     energy = np.full(weights.shape[1:], INERTIA, np.float32)
-    bits = np.arange(63, 47, -1, dtype=np.uint64)
-    out = np.empty(len(token))
+    out = np.empty(first[-1])
     for now in np.split(order, np.cumsum(np.bincount(step))[:-1]):
         own = np.cumsum(np.diff(text[now], prepend=text[now[:1]]) > 0)
         active = text[now][np.diff(own, prepend=-1) > 0]
         logits, gate = inputs(now)
         at = (own[:, None] * GATES + gate).ravel()
         mine = np.ascontiguousarray(weights[:, active]).reshape(3, -1)
-        sign = ((token[now, None] >> bits & np.uint64(1)).astype(np.float32) * 2 - 1).ravel()
-        right = sign * sum(x * w[at] for x, w in zip(logits, mine))
+        right = sum(x * w[at] for x, w in zip(logits, mine))
         right = 1 / (1 + np.exp(-np.maximum(right, -50)))
         out[now] = np.log(right).reshape(-1, 16).sum(axis=1, dtype=np.float64)
-        error = sign * (1 - right)
         shape = (len(active), GATES)
         energy[active] += np.bincount(at, sum(x * x for x in logits), mine.shape[1]).reshape(shape)
         for i, x in enumerate(logits):
-            weights[i, active] += np.bincount(at, error * x, mine.shape[1]).reshape(shape) / energy[active]
+            weights[i, active] += np.bincount(at, (1 - right) * x, mine.shape[1]).reshape(shape) / energy[active]
     return out
 
 
@@ -221,18 +234,16 @@ def _score(common: np.ndarray, total: int, distinct: int):
         (after, spoken), kinds = _keys(token, first, common)
         place = np.unique(np.concatenate([own.ravel() for own in kinds]), return_inverse=True)[1].astype(np.int32)
         after_keys, spoken_keys = (x.reshape(own.shape) for x, own in zip(np.split(place, [kinds[0].size]), kinds))
-        answers = answers.sort_by("shard")  # shards are ranges of keys
-        counts = np.concatenate([_unpacked(x, np.int64) for x in answers.column("counts")])
-        bits = np.concatenate([_unpacked(x, np.dtype("V16")) for x in answers.column("bits")])
-        ones, seen = np.ascontiguousarray(bits.view(np.uint64).reshape(-1, 2).T)  # eight bits of a byte each
+        counts, logits, gates = _predictions(answers)
+        logits, gates = (x.reshape(-1, 2, 8) for x in (logits, gates))
+        two = np.arange(2)  # bytes of the code
 
         def inputs(now):
-            pairs = [spoken_keys[2:4, spoken[now]], spoken_keys[:2, spoken[now]], after_keys[:, after[now]]]
-            known = [ones[at.T].view(np.uint8).ravel().astype(np.float32) for at in pairs]
-            return [(x - 127) / SCALE for x in known], seen[pairs[2].T].view(np.uint8)
+            pairs = [spoken_keys[2:4, spoken[now]].T, spoken_keys[:2, spoken[now]].T, after_keys[:, after[now]].T]
+            return [logits[at, two].ravel() for at in pairs], gates[pairs[2], two].reshape(-1, 16)
 
         word, same_code = counts[spoken_keys[4]][spoken], counts[spoken_keys[3]][spoken]
-        chance = _mixed(token, first, inputs) / np.log(10) + np.log10(np.maximum(word, 1) / (same_code + 1))
+        chance = _mixed(first, inputs) / np.log(10) + np.log10(np.maximum(word, 1) / (same_code + 1))
         size = np.add.reduceat(np.append(words.end - words.start, 0), words.first[:-1]) * (words.counts > 0)
         return pa.table(
             {
@@ -271,7 +282,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     n = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PIECE_BYTES
     dealt = docs.withColumn("piece", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)))
     asked = dealt.groupBy("piece").applyInArrow(_ask(common, n), "shard long, piece long, keys binary, counts binary")
-    answers = asked.groupBy("shard").applyInArrow(_answer, "piece long, shard long, counts binary, bits binary")
+    answers = asked.groupBy("shard").applyInArrow(_answer, "piece long, shard long, counts array<binary>")
     each = dealt.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(
         _score(common, total, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, n_bytes long, base_score double, score double"
     )

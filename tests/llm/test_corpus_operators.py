@@ -204,7 +204,7 @@ def test_language_model_mixes_bit_predictors(spark, monkeypatch):
                 total += math.log(max(single[w], 1) / (same_code[code[w] >> 48] + 1))
                 for n, bit in enumerate(bits):
                     zeros, ones = ([seen[c, bits[:n] + b] + 0.4 for c in three] for b in "01")
-                    logits = [max(-127, min(127, round(13 * math.log(o / z)))) / 13 for z, o in zip(zeros, ones)]
+                    logits = [math.log(o / z) for z, o in zip(zeros, ones)]
                     gate = min(15, seen[three[2], bits[:n]].bit_length())
                     p = 1 / (1 + math.exp(-sum(x * y for x, y in zip(logits, weights[gate]))))
                     total += math.log(p if bit == "1" else 1 - p)
@@ -217,7 +217,7 @@ def test_language_model_mixes_bit_predictors(spark, monkeypatch):
 
     docs = spark.createDataFrame([(k, " ".join(ws)) for k, ws in split.items()], "doc_id LONG, text STRING").repartition(4)
     for r in score_texts(docs, F.col("doc_id") % 5 == 0).collect():
-        assert r.score == pytest.approx(score(texts[r.doc_id]), rel=1e-3)
+        assert r.score == pytest.approx(score(texts[r.doc_id]), rel=1e-5)
 
 
 def test_quality(spark, data_root):
