@@ -26,11 +26,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estimark.llm.words import Words, mix, pieces, seeds, split_bytes, text_bytes, word_hashes
-from estimark.session import ship_package
+from estimark.session import checkpointed, ship_package
 
 COMMON = 62
 PIECE_BYTES = 6 << 20
@@ -131,10 +132,28 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(raw.T).view(kind).ravel()
 
 
+def _deal(limit: int):
+    """Each task's texts in pieces of about ``limit`` bytes, compressed whole."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
+        for number, piece in enumerate(pieces(batches, limit=limit)):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, piece.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(piece)
+            yield pa.record_batch({"piece": [task + number], "texts": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    return run
+
+
+def _texts(packed: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_buffer()).read_all()
+
+
 def _ask(common: np.ndarray, shards: int):
-    """The keys of a piece for each shard, with their counts in its training texts."""
+    """The keys of each piece for each shard, with their counts in its training texts."""
 
-    def run(piece: pa.Table) -> pa.Table:
+    def keys_of(number: int, piece: pa.Table) -> pa.RecordBatch:
         token, first, _ = _tokens(piece.column("text").combine_chunks())
         which, kinds = _keys(token, first, common)
         training = np.repeat(~piece.column("held_out").to_numpy(), np.diff(first))
@@ -145,15 +164,20 @@ def _ask(common: np.ndarray, shards: int):
         shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
         some, begin = np.unique(shard, return_index=True)
         parts = [slice(*x) for x in zip(begin, np.append(begin[1:], len(keys)))]
-        return pa.table(
+        return pa.record_batch(
             {
                 "shard": some.astype(np.int64),
-                "piece": np.full(len(some), piece.column("piece")[0].as_py()),
+                "piece": np.full(len(some), number),
                 "keys": pa.array([_packed(np.diff(keys[x], prepend=np.uint64(0))) for x in parts], pa.binary()),
                 "counts": pa.array([_packed(counts[x]) for x in parts], pa.binary()),
             }
         )
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, packed in zip(batch.column("piece").to_pylist(), batch.column("texts")):
+                yield keys_of(number, _texts(packed))
+
     return run
 
 
@@ -229,7 +253,8 @@ def _mixed(first: np.ndarray, inputs) -> np.ndarray:
 def _score(common: np.ndarray, total: int, distinct: int):
     """Sums over each text of a piece, given what shards know of the piece's keys."""
 
-    def run(piece: pa.Table, answers: pa.Table) -> pa.Table:
+    def run(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        piece = _texts(packed.column("texts")[0])
         token, first, words = _tokens(piece.column("text").combine_chunks())
         (after, spoken), kinds = _keys(token, first, common)
         place = np.unique(np.concatenate([own.ravel() for own in kinds]), return_inverse=True)[1].astype(np.int32)
@@ -280,8 +305,9 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     common = np.setdiff1d(np.array([w for _, w in best], np.int64).view(np.uint64), [END])
 
     n = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PIECE_BYTES
-    dealt = docs.withColumn("piece", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)))
-    asked = dealt.groupBy("piece").applyInArrow(_ask(common, n), "shard long, piece long, keys binary, counts binary")
+    # Written once, as the answers to a piece only fit the same texts in the same order.
+    dealt = checkpointed(docs.mapInArrow(_deal(PIECE_BYTES), "piece long, texts binary"))
+    asked = dealt.mapInArrow(_ask(common, n), "shard long, piece long, keys binary, counts binary")
     answers = asked.groupBy("shard").applyInArrow(_answer, "piece long, shard long, counts array<binary>")
     each = dealt.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(
         _score(common, total, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, n_bytes long, base_score double, score double"
