@@ -254,25 +254,58 @@ def near_duplicate_links(docs: DataFrame, distinct: DataFrame, similarity: float
     return links.union(verified(_pairs_between_classes(checkpointed(rare.join(unsettled, "doc_id")), similarity)))
 
 
+def _ids_repeat(docs: DataFrame) -> bool:
+    return not docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").isEmpty()
+
+
+def _classes_of_texts(docs: DataFrame, similarity: float) -> DataFrame:
+    """(digest, doc_id, class_id, is_first) for each distinct text of ``docs``
+    (doc_id, text), whose ids may repeat: its least id, the least id of its class,
+    and whether it stands for the class. The texts are compared under numbers of
+    their own, which moves each of them once more."""
+    texts = docs.groupBy(F.md5("text").alias("digest")).agg(F.min("doc_id").alias("doc_id"), F.any_value("text").alias("text"))
+    texts = checkpointed(texts.withColumn("number", F.monotonically_increasing_id()))
+    numbered = texts.select(F.col("number").alias("doc_id"), "text")
+    classes = connected_components(near_duplicate_links(numbered, numbered.select("doc_id"), similarity))
+    named = checkpointed(
+        texts.join(classes, texts["number"] == classes["id"], "left").select("digest", "doc_id", F.coalesce("component", "number").alias("component"))
+    )
+    least = named.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.min(F.struct("doc_id", "digest")).alias("first"))
+    return named.join(least, "component").select("digest", "doc_id", "class_id", (F.struct("doc_id", "digest") == F.col("first")).alias("is_first"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, class_id) for every row of ``docs`` (doc_id, text): documents
     linked directly or through others share a class, named by its least id.
 
     Equal texts always share a class, null counting as empty; texts under five
     words have no other near duplicates. A row without doc_id gets no class
-    (null) and links nothing. Other columns are ignored.
+    (null) and links nothing. Rows that repeat a doc_id are classed by their own
+    texts. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     known = docs.filter("doc_id IS NOT NULL")
     digests = docs.select("doc_id", F.md5("text").alias("digest"))
-    first = checkpointed(digests.filter("doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first")))
-    classes = connected_components(near_duplicate_links(known, first.select(F.col("first").alias("doc_id")), similarity))
-    named = first.join(classes, first["first"] == classes["id"], "left").select("digest", F.coalesce("component", "first").alias("class_id"))
+    if _ids_repeat(docs):
+        named = _classes_of_texts(known, similarity).select("digest", "class_id")
+    else:
+        first = checkpointed(digests.filter("doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first")))
+        classes = connected_components(near_duplicate_links(known, first.select(F.col("first").alias("doc_id")), similarity))
+        named = first.join(classes, first["first"] == classes["id"], "left").select("digest", F.coalesce("component", "first").alias("class_id"))
     return digests.join(named, "digest", "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
 
 
 def keep_one_per_class(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that are their class's first; rows without doc_id
-    stay. All columns are kept."""
-    others = near_duplicate_classes(docs, similarity).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each class, that with the least id; rows without
+    doc_id stay. All columns are kept. Where several texts have that id, that of
+    least digest stays, and one of the rows that repeat both id and text."""
+    if not _ids_repeat(docs):
+        others = near_duplicate_classes(docs, similarity).filter("doc_id <> class_id").select("doc_id")
+        return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    text = F.coalesce("text", F.lit(""))
+    known = docs.filter("doc_id IS NOT NULL")
+    texts = _classes_of_texts(known.select(F.col("doc_id").cast("long"), text.alias("text")), similarity)
+    first = texts.filter("is_first").select(F.col("doc_id").alias("_first"), F.col("digest").alias("_digest"))
+    same = (known["doc_id"] == first["_first"]) & (F.md5(text) == first["_digest"])
+    kept = known.join(first, same).dropDuplicates(["_first", "_digest"]).select(*(known[c] for c in docs.columns))
+    return kept.union(docs.filter("doc_id IS NULL"))

@@ -19,7 +19,7 @@ neighbouring windows with one minimiser form a super-k-mer:
    result.
 
 Of documents with the same text only the first takes part: every window of the
-others stands in it.
+others stands in it. A hash of the text goes with each id, as ids may repeat.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _minimisers(size: int):
-    """(doc_id, minimiser, start, windows): the super-k-mers of each text."""
+    """(doc_id, text_hash, minimiser, start, windows): the super-k-mers of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -66,6 +66,7 @@ def _minimisers(size: int):
             yield pa.record_batch(
                 {
                     "doc_id": piece.column("doc_id").take(pa.array(text[head])),
+                    "text_hash": piece.column("text_hash").take(pa.array(text[head])),
                     "minimiser": least[head].view(np.int64),
                     "start": (at[head] - words.first[text[head]]).astype(np.int32),
                     "windows": np.diff(np.append(head, len(at))).astype(np.int32),
@@ -92,6 +93,7 @@ def _packed(size: int):
                     "minimiser": part["minimiser"],
                     "common": part["common"],
                     "doc_id": piece.column("doc_id").take(pa.array(doc)),
+                    "text_hash": piece.column("text_hash").take(pa.array(doc)),
                     "start": part["start"],
                     "text": pa.array([raw[a:b].decode() for a, b in zip(words.start[begin], words.end[stop])], pa.string()),
                 }
@@ -115,13 +117,14 @@ def _digests(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return at, halves[0], halves[1]
 
 
-def _runs(doc: np.ndarray, start: np.ndarray, size: int) -> pa.RecordBatch:
+def _runs(doc: np.ndarray, text: np.ndarray, start: np.ndarray, size: int) -> pa.RecordBatch:
     """Word ranges covered by windows, given in order, with overlaps merged."""
     new = np.ones(len(doc), dtype=bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)
+    new[1:] = (doc[1:] != doc[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
     head = np.flatnonzero(new)
     last = np.append(head[1:], len(doc)) - 1 if len(doc) else head
-    return pa.record_batch({"doc_id": doc[head], "begin": start[head].astype(np.int32), "end": (start[last] + size).astype(np.int32)})
+    begin, end = start[head].astype(np.int32), (start[last] + size).astype(np.int32)
+    return pa.record_batch({"doc_id": doc[head], "text_hash": text[head], "begin": begin, "end": end})
 
 
 def _sorted_buckets(size: int):
@@ -131,7 +134,7 @@ def _sorted_buckets(size: int):
         words = split_words(rows.column("text").combine_chunks())
         at, high, low = _digests(words, size)
         row = words.text[at]
-        doc = rows.column("doc_id").to_numpy()[row]
+        doc, text = (rows.column(n).to_numpy()[row] for n in ("doc_id", "text_hash"))
         start = rows.column("start").to_numpy()[row] + at - words.first[row]
         order = np.lexsort((doc, low, high))
         new = np.ones(len(order), dtype=bool)
@@ -139,7 +142,7 @@ def _sorted_buckets(size: int):
         first = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
         repeated = np.zeros(len(order), dtype=bool)
         repeated[order] = doc[order] > first
-        return _runs(doc[repeated], start[repeated], size)
+        return _runs(doc[repeated], text[repeated], start[repeated], size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -159,7 +162,7 @@ def _sorted_buckets(size: int):
 
 
 def _windows(size: int):
-    """(high, low, doc_id, begin) of every window of the packed strings."""
+    """(high, low, doc_id, text_hash, begin) of every window of the packed strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, limit=1 << 20):
@@ -171,6 +174,7 @@ def _windows(size: int):
                     "high": high.view(np.int64),
                     "low": low.view(np.int64),
                     "doc_id": piece.column("doc_id").take(pa.array(row)),
+                    "text_hash": piece.column("text_hash").take(pa.array(row)),
                     "begin": (piece.column("start").to_numpy()[row] + at - words.first[row]).astype(np.int32),
                 }
             )
@@ -179,18 +183,21 @@ def _windows(size: int):
 
 
 def repeated_ranges(docs: DataFrame, size: int = 50, max_bucket: int = 1000) -> DataFrame:
-    """(doc_id, begin, end): word ranges of ``docs`` (doc_id, text) that are
-    covered by windows also found in a document with a smaller id. Ranges may
-    overlap."""
+    """(doc_id, text_hash, begin, end): word ranges of ``docs`` (doc_id, text) that
+    are covered by windows also found in a document with a smaller id. Ranges may
+    overlap. ``text_hash`` tells apart texts that share an id."""
     if size < MINIMISER_WORDS:
         raise ValueError(f"a window has {MINIMISER_WORDS} words at least")
-    docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").filter("doc_id IS NOT NULL")
     ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", F.md5("text").alias("digest"))
-    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    copies = checkpointed(texts.join(first, "digest").filter("doc_id > first").select("doc_id", "first"))
+    key = ["doc_id", "text_hash"]
+    texts = docs.select(*key, F.md5("text").alias("digest"))
+    # Written first, as are the windows below, so that the join deals both sides
+    # itself and can split a text or window that a large part of the rows has.
+    first = checkpointed(texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    copies = checkpointed(texts.join(first, "digest").filter("doc_id > first").select(*key))
     parts = checkpointed(
-        docs.mapInArrow(_minimisers(size), "doc_id long, minimiser long, start int, windows int").join(copies.select("doc_id"), "doc_id", "left_anti")
+        docs.mapInArrow(_minimisers(size), "doc_id long, text_hash long, minimiser long, start int, windows int").join(copies, key, "left_anti")
     )
     shared = (
         parts.groupBy("minimiser")
@@ -198,28 +205,26 @@ def repeated_ranges(docs: DataFrame, size: int = 50, max_bucket: int = 1000) ->
         .filter("a < b")
         .select("minimiser", (F.col("n") > max_bucket).alias("common"))
     )
-    wanted = parts.join(shared, "minimiser").groupBy("doc_id").agg(F.collect_list(F.struct("minimiser", "start", "windows", "common")).alias("parts"))
+    # A set, as rows may be repeated whole.
+    wanted = parts.join(shared, "minimiser").groupBy(*key).agg(F.collect_set(F.struct("minimiser", "start", "windows", "common")).alias("parts"))
     packed = checkpointed(
-        docs.join(wanted, "doc_id")
-        .select("doc_id", "text", "parts")
-        .mapInArrow(_packed(size), "minimiser long, common boolean, doc_id long, start int, text string")
+        docs.join(wanted, key)
+        .select(*key, "text", "parts")
+        .mapInArrow(_packed(size), "minimiser long, common boolean, doc_id long, text_hash long, start int, text string")
     )
-    ranges = "doc_id long, begin int, end int"
     usual = (
         packed.filter("NOT common")
-        .select("minimiser", "doc_id", "start", "text")
+        .select("minimiser", *key, "start", "text")
         .repartition("minimiser")
         .sortWithinPartitions("minimiser")
-        .mapInArrow(_sorted_buckets(size), ranges)
+        .mapInArrow(_sorted_buckets(size), "doc_id long, text_hash long, begin int, end int")
     )
-    windows = packed.filter("common").select("doc_id", "start", "text").mapInArrow(_windows(size), "high long, low long, doc_id long, begin int")
-    # Written first, so that the join deals both sides itself and can split a
-    # window that a large part of the rows has.
+    windows = packed.filter("common").select(*key, "start", "text").mapInArrow(_windows(size), "high long, low long, doc_id long, text_hash long, begin int")
     firsts = checkpointed(
         windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last")
     )
-    common = windows.join(firsts, ["high", "low"]).filter("doc_id > first").select("doc_id", "begin", (F.col("begin") + size).alias("end"))
-    whole = copies.select("doc_id", F.lit(0).alias("begin"), F.lit(None).cast("int").alias("end"))
+    common = windows.join(firsts, ["high", "low"]).filter("doc_id > first").select(*key, "begin", (F.col("begin") + size).alias("end"))
+    whole = copies.select(*key, F.lit(0).alias("begin"), F.lit(None).cast("int").alias("end"))
     return usual.unionByName(common).unionByName(whole)
 
 
@@ -265,9 +270,15 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50, max_bucket: int =
 
     Documents without such words keep their text as it is, null texts too. A
     row whose doc_id is null keeps its text and causes no removal. Rows that
-    repeat a doc_id are one document to this rule: they don't cut each other.
+    repeat a doc_id don't cut each other; each is cut by its own text.
     """
     docs = docs.drop("n_words", "n_removed")
-    ranges = repeated_ranges(docs, size, max_bucket).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("begin", "end")).alias("_ranges"))
+    ranges = (
+        repeated_ranges(docs, size, max_bucket)
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set(F.struct("begin", "end")).alias("_ranges"))
+    )
     schema = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return docs.join(ranges, docs["doc_id"] == ranges["_id"], "left").drop("_id").mapInArrow(_cut(size), schema)
+    same = (docs["doc_id"] == ranges["doc_id"]) & (F.xxhash64(docs["text"]) == ranges["text_hash"])
+    rows = docs.join(ranges, same, "left").select(*(docs[c] for c in docs.columns), "_ranges")
+    return rows.mapInArrow(_cut(size), schema)

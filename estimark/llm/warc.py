@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estimark.session import ship_package
+from estimark.session import checkpointed, ship_package
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 32 << 20
@@ -122,17 +122,21 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write ``pages`` (page_id, url, html) as bundles into the new folder ``path``.
 
     A null html is an empty payload. Of pages with equal payloads that with the
-    largest id is the response; a page without id is always a response. Spark's
-    text writer stores the bundles, one row to a file, so they reach any file
-    system that Spark does and a failed task leaves no partial file. Its line
+    largest id is the response; a page without id is always a response. Each row
+    gives one record, also where ids or whole rows repeat.
+
+    Spark's text writer stores the bundles, one row to a file, so they reach any
+    file system that Spark does and a failed task leaves no partial file. Its line
     end is set to the last bytes of the seek table.
     """
     ship_package(pages.sparkSession)
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    digests = pages.filter("page_id IS NOT NULL").select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
-    full = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    revisits = digests.join(full, "digest").filter("page_id < refers_to").select("page_id", "refers_to")
-    rows = pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    digest = F.sha1(F.coalesce("html", F.lit(""))).alias("digest")
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html", digest)
+    digests = pages.filter("page_id IS NOT NULL").select("page_id", "digest")
+    # Written first, so that the join can split a payload that many pages have.
+    full = checkpointed(digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    revisits = digests.join(full, "digest").filter("page_id < refers_to").distinct()
+    rows = pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     (
         rows.mapInArrow(_bundles, "bundle binary")
         .select(F.col("bundle").cast("string"))
