@@ -186,17 +186,22 @@ def request_stream(
     )
 
 
-def stream_estimate_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate requests as they arrive, each request exactly once."""
-    inputs = Inputs.from_tables(spark, tables_dir)
-    out = out_dir or new_output_dir(spark, "stream_estimate_requests")
-    path = os.path.join(out, "weights")
-    try:  # a restarted stream goes on with the model it began with
-        weights = spark.read.parquet(path)
+def fitted_weights(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The weights in ``out_dir``, fitted on the first run: a restarted stream
+    goes on with the model it began with."""
+    path = os.path.join(out_dir, "weights")
+    try:
+        return spark.read.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-        weights = DM.fit_and_write_weights(inputs, ModelConfig(), path)
+        return DM.fit_and_write_weights(Inputs.from_tables(spark, tables_dir), ModelConfig(), path)
+
+
+def stream_estimate_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimate requests as they arrive, each request exactly once."""
+    out = out_dir or new_output_dir(spark, "stream_estimate_requests")
+    weights = fitted_weights(spark, tables_dir, out)
     _drain(request_stream(spark, weights, Tables(spark, tables_dir).path("estimate_requests"), out))
     return read_suggestions(spark, out)
 

@@ -10,6 +10,7 @@ from estimark.operators import prepare_sql as psql
 from estimark.plans import default_model_sql as dsql
 from estimark.plans import evaluate_sql as esql
 from estimark.streaming import jobs_sql as ssql
+from estimark.streaming import request_filter
 
 CASES = {
     "scan_issue_files": (jobs.scan_issue_files, psql.SCAN_ISSUE_FILES_SQL),
@@ -63,6 +64,7 @@ CASES = {
     "tune_shrinkage_on_validation": (jobs.tune_shrinkage_on_validation, dsql.TUNE_SHRINKAGE_ON_VALIDATION_SQL),
     "estimate_backlog_requests": (jobs.estimate_backlog_requests, dsql.ESTIMATE_BACKLOG_REQUESTS_SQL),
     "stream_estimate_requests": (stream_jobs.stream_estimate_requests, ssql.STREAM_ESTIMATE_REQUESTS_SQL),
+    "stream_requests_without_growing_state": (request_filter.stream_requests_without_growing_state, ssql.STREAM_ESTIMATE_REQUESTS_SQL),
     "score_requests": (jobs.score_requests, dsql.SCORE_REQUESTS_SQL),
     "ingest_issue_variants": (jobs.ingest_issue_variants, psql.INGEST_ISSUE_VARIANTS_SQL),
     "check_scoring_adapters": (jobs.check_scoring_adapters, psql.CHECK_SCORING_ADAPTERS_SQL),
