@@ -26,6 +26,10 @@ from estimark.session import checkpointed, ship_package
 # 13 words of which any two were replaced.
 MASKS = ("110111", "11010011")
 PASSAGE = 13
+# With these also every item of 6 to 12 words of which a fifth was replaced. They
+# meet by chance more often, so only such items are looked up by them.
+SHORT_MASKS = ("1111", "11011")
+LEAST = 6
 
 
 def _readings(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
@@ -78,8 +82,13 @@ def _search(items: list[tuple[int, str]], similarity: float):
         known = []
         for tests, test_hashes, _ in _readings(pa.array([t for _, t in items], pa.string())):
             tables = []
-            for mask in MASKS:
+            short = (tests.counts >= LEAST) & (tests.counts < PASSAGE)
+            for mask in (*MASKS, *SHORT_MASKS):
                 at, seed = _seeds(tests, test_hashes, mask)
+                if mask in SHORT_MASKS:
+                    at, seed = at[short[tests.text[at]]], seed[short[tests.text[at]]]
+                if not len(at):
+                    continue
                 order = np.argsort(seed)
                 sieve = np.zeros(1 << 22, dtype=bool)
                 sieve[seed >> np.uint64(42)] = True
@@ -99,7 +108,7 @@ def _search(items: list[tuple[int, str]], similarity: float):
                     at = np.repeat(at, many)
                     doc, item = doc_of[at], item_of[place]
                     found.append(np.stack([doc, item, (at - words.first[doc]) - (place - tests.first[item])], axis=1))
-                for doc, item, shift in np.unique(np.concatenate(found), axis=0).tolist():
+                for doc, item, shift in np.unique(np.concatenate(found), axis=0).tolist() if found else ():
                     whole = slice(words.first[doc], words.first[doc + 1])
                     test = test_hashes[tests.first[item] : tests.first[item + 1]]
                     hit = _overlap(hashes[whole], test, shift, similarity)
