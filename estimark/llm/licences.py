@@ -2,9 +2,10 @@
 
 Texts and templates are compared as sets of word bigrams, in lower case and
 without punctuation, by the Dice coefficient. Each line, each paragraph and the
-whole text is compared. A part can only reach the threshold with a template of
-similar size, and only if enough of its bigrams are in any template at all;
-these two bounds settle nearly all parts before a template is looked at.
+whole text is compared, and each stretch of bigrams that templates have, which is
+how a notice inside a line stands out. A part can only reach the threshold with a
+template of similar size, and only if enough of its bigrams are in any template at
+all; these two bounds settle nearly all parts before a template is looked at.
 """
 
 from __future__ import annotations
@@ -59,6 +60,8 @@ TEMPLATES = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 )
 
+TEMPLATES += tuple((name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in TEMPLATES}))
+
 _NORMAL = np.full(256, 32, dtype=np.uint8)
 _NORMAL[[*range(48, 58), *range(97, 123), *range(128, 256)]] = [*range(48, 58), *range(97, 123), *range(128, 256)]
 _NORMAL[65:91] = range(97, 123)
@@ -69,6 +72,16 @@ def _bigrams(text: str) -> frozenset[int]:
     return frozenset(shingle_hashes(word_hashes(words), 2).tolist())
 
 
+def _stretches(hit: np.ndarray, text: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches of hits begin and end, over ``gap`` others in between at
+    most; each stretch is in one text."""
+    at = np.flatnonzero(hit)
+    new = np.ones(len(at) + 1, dtype=bool)
+    new[1:-1] = (np.diff(at) > gap + 1) | (text[at[1:]] != text[at[:-1]])
+    edge = np.flatnonzero(new)
+    return at[edge[:-1]], at[edge[1:] - 1] + 1
+
+
 def licence_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.85) -> DataFrame:
     """(doc_id, licence, dice, notice): the licences named in each document.
 
@@ -91,15 +104,21 @@ def licence_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
             data, at = text_bytes(piece.column("text"))
             words = split_bytes(_NORMAL[data], at)
             pairs = shingle_hashes(word_hashes(words), 2)
-            hits = np.append(0, np.cumsum(sieve[pairs >> np.uint64(44)]))
+            text = words.text
+            hit = sieve[pairs >> np.uint64(44)] & (text[1:] == text[:-1])
+            hits = np.append(0, np.cumsum(hit))
             lines = np.union1d(at, np.flatnonzero(data == 10))
             first = np.searchsorted(words.start, lines)
             # A line without words ends a paragraph.
             blank = np.union1d(at, lines[:-1][first[1:] == first[:-1]])
-            best: dict[tuple[int, str], tuple[float, int, int]] = {}
+            parts = []  # (begin, end) of their bigrams
             for bounds in (lines, blank, at):
                 word = np.searchsorted(words.start, bounds)
-                begin, end = word[:-1], word[1:] - 1  # of the part's bigrams
+                parts.append((word[:-1], word[1:] - 1))
+            # A changed word spoils two bigrams.
+            parts += [_stretches(hit, text, gap) for gap in (0, 2)]
+            best: dict[tuple[int, str], tuple[float, int, int]] = {}
+            for begin, end in parts:
                 some = np.flatnonzero(end > begin)
                 inside = hits[end[some]] - hits[begin[some]]
                 # Repeated bigrams count once in the end, so only the hits bound the part's size.
@@ -108,7 +127,7 @@ def licence_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
                     low, high = len(part) * least / (2 - least), len(part) * (2 - least) / least
                     near = known[bisect_left(sizes, low) : bisect_right(sizes, high)]
                     dice, name = max(((2 * len(part & b) / (len(part) + len(b)), name) for _, name, b in near), default=(0.0, ""))
-                    key = (int(np.searchsorted(at, bounds[k], side="right")) - 1, name)
+                    key = (int(text[begin[k]]), name)
                     if dice >= least and dice > best.get(key, (0.0,))[0]:
                         best[key] = (dice, int(words.start[begin[k]]), int(words.end[end[k]]))
             yield pa.record_batch(
