@@ -47,3 +47,11 @@ def test_compared_pairs_grow_no_faster_than_the_issues(spark, monkeypatch):
         asked = filed.filter("set % 10 = 0").select("group")
         compared.append(asked.join(filed, "group").count() / n)
     assert compared[1] < 3 * compared[0]
+
+
+def test_equal_titles_fill_the_places_by_line(spark):
+    """More equal titles than places, next to one that is less similar."""
+    issues = [("p", "f", line, "Fix login page", 1.0) for line in range(9, 0, -1)] + [("p", "f", 0, "fix login", 2.0)]
+    requests = spark.createDataFrame([(1, "p", "login page: fix"), (2, "q", "fix login")], "request_id LONG, project STRING, title STRING")
+    got = similar.similar_past_issues(requests, spark.createDataFrame(issues, ISSUES), 3).collect()
+    assert sorted((r.request_id, r.rank, r.line_no, r.similarity) for r in got) == [(1, 1, 1, 1.0), (1, 2, 2, 1.0), (1, 3, 3, 1.0)]
