@@ -75,20 +75,21 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _BLOCKS = pa.schema([("path", pa.string()), ("block", pa.int64()), *[(n, pa.int64()) for n in ("n0", "end0", "n1", "end1")]])
-_RECORDS = pa.schema([("path", pa.string()), ("record", pa.int64()), ("block", pa.int64()), ("text", pa.string()), ("part", pa.bool_())])
+_RECORDS = pa.schema([("path", pa.string()), ("record", pa.int64()), ("block", pa.int64()), ("text", pa.string())])
 
 
-def _records(begins: dict[tuple[str, int], tuple[int, bool]]):
-    """Records, and ``part``s of those that cross blocks. ``begins`` gives the
-    records before each block and whether it begins within quotes."""
+def _records(begins: dict[tuple[str, int], tuple[int, bool]], parts: bool):
+    """Records that lie in one block, or the ``parts`` of those that cross blocks.
+    ``begins`` gives the records before each block and whether it begins within
+    quotes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         key, held, number, quoted, part = None, [], 0, False, False
         for new, text in _lines(batches):
             if new != key:
-                if held:
-                    rows.append((key[0], number, key[1], "\n".join(held), True))
+                if held and parts:
+                    rows.append((key[0], number, key[1], "\n".join(held)))
                 key, held = new, []
                 number, quoted = begins[key]
                 number, part = number - 1, quoted
@@ -99,23 +100,37 @@ def _records(begins: dict[tuple[str, int], tuple[int, bool]]):
             held.append(text)
             quoted = ends_quoted(text, quoted) if '"' in text else quoted
             if not quoted:
-                rows.append((key[0], number, key[1], "\n".join(held), part))
+                if part == parts:
+                    rows.append((key[0], number, key[1], "\n".join(held)))
                 held, part = [], False
             if len(rows) >= 4096:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _RECORDS.types)], schema=_RECORDS)
                 rows = []
-        if held:
-            rows.append((key[0], number, key[1], "\n".join(held), True))
+        if held and parts:
+            rows.append((key[0], number, key[1], "\n".join(held)))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _RECORDS.types)], schema=_RECORDS)
 
     return run
 
 
-def read_csv_records(
+def _joined(lines: DataFrame, begins: dict[tuple[str, int], tuple[int, bool]]) -> DataFrame:
+    """``path, record, text`` of whole blocks of lines."""
+    columns = "path string, record long, block long, text string"
+    whole = lines.mapInArrow(_records(begins, False), columns).select("path", "record", "text")
+    if any(quoted for _, quoted in begins.values()):  # some record crosses blocks
+        parts = F.transform(F.sort_array(F.collect_list(F.struct("block", "text"))), lambda p: p["text"])
+        crossing = lines.mapInArrow(_records(begins, True), columns)
+        whole = whole.unionByName(crossing.groupBy("path", "record").agg(F.array_join(parts, "\n").alias("text")))
+    return whole.withColumn("text", F.regexp_replace("text", "\r$|^﻿", ""))
+
+
+def read_headed_records(
     spark: SparkSession, paths: list[str], what: str = "file", unfinished: list[str] | None = None
-) -> DataFrame:
-    """``path, record, text``: the records of CSV files, numbered from 0 in each.
+) -> tuple[DataFrame, DataFrame]:
+    """``(headers, records)``, both ``path, record, text``: the first record of each
+    CSV file, and all of them, numbered from 0 in each file. Headers are read from
+    the blocks that hold them, not from whole files.
 
     Empty lines between records don't count. A file that ends within quotes fails
     the read, as one stray quote could swallow all of it; if ``unfinished`` is
@@ -142,10 +157,11 @@ def read_csv_records(
     if broken:
         unfinished += broken
         lines = lines.filter(~F.col("path").isin(broken))
-    records = lines.mapInArrow(_records(begins), "path string, record long, block long, text string, part boolean")
-    whole = records.filter("NOT part").select("path", "record", "text")
-    if len(blocks) > len(last):  # some file has several blocks
-        parts = F.transform(F.sort_array(F.collect_list(F.struct("block", "text"))), lambda p: p["text"])
-        crossing = records.filter("part").groupBy("path", "record").agg(F.array_join(parts, "\n").alias("text"))
-        whole = whole.unionByName(crossing)
-    return whole.withColumn("text", F.regexp_replace("text", "\r$|^﻿", ""))
+    heads = {key: begin for key, begin in begins.items() if begin[0] == 0 or begin == (1, True)}
+    first = lines.join(F.broadcast(spark.createDataFrame(list(heads), "path string, block long")), BLOCK)
+    return _joined(first.select(*lines.columns), heads).filter("record = 0"), _joined(lines, begins)
+
+
+def read_csv_records(spark: SparkSession, paths: list[str], what: str = "file", unfinished: list[str] | None = None) -> DataFrame:
+    """All records of CSV files, as ``read_headed_records`` returns them."""
+    return read_headed_records(spark, paths, what, unfinished)[1]

@@ -24,7 +24,7 @@ from estimark.functions.text import project_from_filename
 from estimark.operators.guards import ValidationError, fail_if_empty
 from estimark.operators.joins import small_side_join
 from estimark.session import checkpointed
-from estimark.sources.csv_records import read_csv_records
+from estimark.sources.csv_records import read_headed_records
 
 # Cells per row that the raw CSV reader starts with; wider files double it.
 EXPORT_COLUMNS_READ = 64
@@ -162,9 +162,8 @@ def read_export_csvs(
         raise ValidationError("no export file given")
     schema = ", ".join(f"_c{i} string" for i in range(width))
     cells = F.from_csv("text", schema, {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"})
-    records = read_csv_records(spark, paths, "export file", unfinished)
-    rows = records.select("path", "record", F.array(*[cells[f"_c{i}"] for i in range(width)]).alias("_cells"))
-    first = rows.filter("record = 0")
+    columns = ["path", "record", F.array(*[cells[f"_c{i}"] for i in range(width)]).alias("_cells")]
+    first, rows = (records.select(*columns) for records in read_headed_records(spark, paths, "export file", unfinished))
     if not first.filter(F.col("_cells")[width - 1].isNotNull()).isEmpty():  # a header may be wider
         return read_export_csvs(spark, paths, None if unfinished is None else [], 2 * width)
     named = F.transform("_cells", lambda c, i: F.when(F.trim(c) != "", i + 1).otherwise(0))

@@ -7,7 +7,8 @@ import random
 import pytest
 
 from estimark.operators.guards import ValidationError
-from estimark.sources.csv_records import ends_quoted, read_csv_records
+from estimark.sources import csv_records
+from estimark.sources.csv_records import ends_quoted, read_csv_records, read_headed_records
 from estimark.sources.exports import read_export_csvs
 
 CELLS = ['say "hi"', "a,b", "two\nlines", "\r\nwindows\r\n", '"', '",\n"', "", " edge ", "back\\slash", "é🙂", "plain", '5" pipe', "\n\n\n"]
@@ -63,3 +64,15 @@ def test_a_quote_without_end(spark, tmp_path):
     assert [os.path.basename(p) for p in left_out] == ["bad.csv"]
     assert [f.header for f in files.collect()] == [["title", "storypoint"]]
     assert [(r.title, r.storypoint) for r in lines.collect()] == [('5" pipe', 1.0)]
+
+
+def test_headers_are_read_without_the_rest_of_the_file(spark, tmp_path, small_blocks, monkeypatch):
+    headers = {"plain.csv": "title,id", "long.csv": '"' + "long\n" * 900 + '",id'}  # the second spans several parts
+    for name, header in headers.items():
+        (tmp_path / name).write_text("\n\n" + header + "\n" + "a,1\n" * 9_000)
+    read, joined = [], csv_records._joined
+    monkeypatch.setattr(csv_records, "_joined", lambda lines, begins: read.append(lines.count()) or joined(lines, begins))
+    first, records = read_headed_records(spark, [str(tmp_path / name) for name in headers])
+    assert {os.path.basename(r.path): r.text for r in first.collect()} == headers
+    assert records.count() == 18_002
+    assert 5 * read[0] < read[1]
