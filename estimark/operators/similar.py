@@ -48,15 +48,17 @@ def _dictionary(sets: DataFrame) -> DataFrame:
 
 
 def _numbered(sets: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``set, size, ids, bits, enough`` of each set (set, project, words) with a known word."""
+    """``set, size, ids, bits, enough, marks`` of each set (set, project, words) with a known
+    word. ``marks`` has one of 64 bits set for each word."""
     words = sets.select("set", "project", F.size("words").alias("size"), F.explode("words").alias("word"))
     known = F.array_sort(F.collect_list(F.struct("id", "bits"))).alias("known")
-    rows = words.join(dictionary, ["project", "word"]).groupBy("set", "size").agg(known, F.max("enough").alias("enough"))
-    return checkpointed(rows.select("set", "size", F.col("known.id").alias("ids"), F.col("known.bits").alias("bits"), "enough"))
+    marks = F.bit_or(F.expr("shiftleft(1L, int(id % 64))")).alias("marks")
+    rows = words.join(dictionary, ["project", "word"]).groupBy("set", "size").agg(known, F.max("enough").alias("enough"), marks)
+    return checkpointed(rows.select("set", "size", F.col("known.id").alias("ids"), F.col("known.bits").alias("bits"), "enough", "marks"))
 
 
 def _groups(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """``set, size, ids, group, depth, wide``: the groups of ``depth`` words under
+    """``set, size, ids, marks, group, depth, wide``: the groups of ``depth`` words under
     which a set is filed. ``wide`` groups are those that get more words; they are
     kept for sets so small that these words alone can make them similar."""
     # A similar set has this many of the words, so the first of them are among the rarest.
@@ -71,7 +73,7 @@ def _groups(sets: DataFrame, min_similarity: float) -> DataFrame:
             "sum": F.col("sum") + F.element_at("bits", F.col("at")),
         })
         wide = (F.col("sum") < F.col("enough")) & F.lit(depth < GROUP_WORDS)
-        level = rows.select("set", "size", "ids", F.xxhash64("chosen").alias("group"), F.lit(depth).alias("depth"), wide.alias("wide"))
+        level = rows.select("set", "size", "ids", "marks", F.xxhash64("chosen").alias("group"), F.lit(depth).alias("depth"), wide.alias("wide"))
         levels.append(level.filter(~F.col("wide") | (F.col("size") * min_similarity <= depth + TINY)))
         rows = rows.filter(wide)
     return reduce(DataFrame.unionByName, levels)
@@ -81,17 +83,21 @@ def _similar_sets(asked: DataFrame, past: DataFrame, k: int, min_similarity: flo
     """``set, past, similarity``: for each set of ``asked`` the ``k`` most similar of
     ``past``, ties to the smaller number."""
     filed = _groups(past, min_similarity).select(
-        F.col("set").alias("past"), F.col("size").alias("past_size"), F.col("ids").alias("past_ids"), "group", "wide"
+        F.col("set").alias("past"), F.col("size").alias("past_size"), F.col("ids").alias("past_ids"), F.col("marks").alias("past_marks"), "group", "wide"
     )
     first = first_n_per_group(filed.filter("wide"), ["group", "past_size"], ["past"], k, "_place").drop("_place")
     filed = filed.filter("NOT wide").unionByName(first).drop("wide")
     both = F.array_intersect("ids", "past_ids")
     sizes = F.col("size") + F.col("past_size")
+    needed = sizes * (min_similarity / (1 + min_similarity)) - TINY
+    # A mark that only one set has stands for at least one word that the other lacks.
+    at_most = F.expr("least(size(ids) - bit_count(marks & ~past_marks), size(past_ids) - bit_count(past_marks & ~marks))")
     pairs = (
         _groups(asked, min_similarity)
         .join(filed, "group")
         .filter(F.least("size", "past_size") >= F.greatest("size", "past_size") * min_similarity - TINY)
-        .filter(F.size(both) >= sizes * (min_similarity / (1 + min_similarity)) - TINY)
+        .filter(at_most >= needed)
+        .filter(F.size(both) >= needed)
         # Each pair counts in the group of its rarest common words only.
         .filter((F.xxhash64(F.slice(both, F.lit(1), F.col("depth"))) == F.col("group")) & (~F.col("wide") | (F.size(both) == F.col("depth"))))
         .select("set", "past", (F.size(both) / (sizes - F.size(both))).alias("similarity"))

@@ -55,3 +55,12 @@ def test_equal_titles_fill_the_places_by_line(spark):
     requests = spark.createDataFrame([(1, "p", "login page: fix"), (2, "q", "fix login")], "request_id LONG, project STRING, title STRING")
     got = similar.similar_past_issues(requests, spark.createDataFrame(issues, ISSUES), 3).collect()
     assert sorted((r.request_id, r.rank, r.line_no, r.similarity) for r in got) == [(1, 1, 1, 1.0), (1, 2, 2, 1.0), (1, 3, 3, 1.0)]
+
+
+def test_words_are_compared_only_where_marks_allow_it(spark):
+    """Most pairs of a group have too few common words, which marks show at once."""
+    sets = spark.createDataFrame([(i, "p", sorted(set(t.split()))) for i, t in enumerate(titles(random.Random(5), 50))], "set LONG, project STRING, words ARRAY<STRING>")
+    numbered = similar._numbered(sets, similar._dictionary(sets))
+    plan = similar._similar_sets(numbered, numbered, 2, 0.3)._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert 0 < condition.index("bit_count") < condition.index("array_intersect")
